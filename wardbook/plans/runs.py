@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import datetime as _dt
+import uuid
 
 from wardbook.config import AS_OF
 from wardbook.operators import analytics, checks, history, metrics, payroll, prescribing, reports
@@ -22,6 +23,8 @@ from wardbook.plans.ward import requests as _requests
 from wardbook.session import work_root
 from wardbook.sources.feeds import Feeds
 from wardbook.sources.snapshots import SnapshotStore
+from wardbook.streaming import live
+from wardbook.streaming.feeds import read_feed_stream
 
 
 def doctors_below_average_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -399,3 +402,61 @@ def active_prescriptions_as_of(spark: SparkSession, folder: str, as_of=AS_OF) ->
 def ambiguous_names(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Drug and specialty names shared by several ids."""
     return analytics.ambiguous_names(accepted_ward(spark, folder, as_of))
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one stream run (its checkpoint and tables)."""
+    return f"{work_root(spark)}/wardbook/streams/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _run_stream(spark: SparkSession, folder: str, table: str, job, root: str, output: str | None = None) -> DataFrame:
+    stream = read_feed_stream(spark, folder, table, glob=f"{table}.parquet")
+    query = job.start(stream, f"{root}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return job.current(output)
+
+
+def ingest_visits_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Load the visit feed as a stream until all of it has arrived."""
+    root = _stream_root(spark, "visits")
+    job = live.visit_stream_job(spark, load(Feeds.read(spark, folder), as_of), root, as_of)
+    return _run_stream(spark, folder, "visits", job, root)
+
+
+def ingest_prescriptions_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Load the prescription feed as a stream until all of it has arrived."""
+    root = _stream_root(spark, "prescriptions")
+    job = live.prescription_stream_job(spark, load(Feeds.read(spark, folder), as_of), root)
+    return _run_stream(spark, folder, "prescriptions", job, root)
+
+
+def ingest_patients_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the patient feed as a stream until all of it has arrived."""
+    root = _stream_root(spark, "patients")
+    return _run_stream(spark, folder, "patients", live.patient_stream_job(spark, root), root)
+
+
+def _live_report(spark: SparkSession, folder: str, report: str, as_of=AS_OF) -> DataFrame:
+    root = _stream_root(spark, report)
+    job = live.visit_stream_job(spark, load(Feeds.read(spark, folder), as_of), root, as_of, (report,))
+    return _run_stream(spark, folder, "visits", job, root, report)
+
+
+def registrations_by_year_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Yearly registration counts kept current while visits stream in."""
+    return _live_report(spark, folder, "registrations_by_year", as_of)
+
+
+def visits_by_specialization_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Visit counts per specialty name kept current while visits stream in."""
+    return _live_report(spark, folder, "visits_by_specialization", as_of)
+
+
+def stay_by_specialization_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Mean stay per specialty kept current while visits stream in."""
+    return _live_report(spark, folder, "stay_by_specialization", as_of)
