@@ -54,7 +54,7 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
     source = _split_feed(spark, folder, "visits", f"{scratch_dir}/source", 4)
     ld = load(Feeds.read(spark, folder))
     root = f"{scratch_dir}/stream"
-    job = live.visit_stream_job(spark, ld, root, reports=("registrations_by_year",))
+    job = live.visit_stream_job(spark, runs.accepted_ward(spark, folder), root, reports=("registrations_by_year",))
     files = sorted(glob.glob(f"{source}/*/*.parquet"))
     stream_dir = f"{scratch_dir}/landing"
     os.makedirs(stream_dir)

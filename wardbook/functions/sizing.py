@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``limit`` rows.
 
-    The check counts at most ``limit + 1`` rows, so it stops early on a big
-    side and never pulls data to the driver.
+    ``rows`` is a known upper bound on the row count (for example the size
+    of the catalogue ``df`` was derived from, recorded when it was loaded);
+    without it the check counts at most ``limit + 1`` rows, so it stops
+    early on a big side and never pulls data to the driver.  Sides that are
+    neither catalogues nor bounded by one get no hint: the planner's
+    statistics and adaptive execution's measured shuffle sizes decide.
     """
-    n = df.limit(limit + 1).count()
+    n = rows if rows is not None else df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 
 from wardbook.config import AS_OF
 from wardbook.functions.dates import as_date, as_of_col, days_between, month_start
-from wardbook.functions.sizing import broadcast_if_small
 from wardbook.operators.reports import stay_days, visits_with_specialty
 from wardbook.plans.ward import Ward
 from wardbook.sources.feeds import Feeds
@@ -72,7 +71,7 @@ def active_prescriptions_as_of(ward: Ward, as_of=AS_OF) -> DataFrame:
     active = ward.prescriptions.where(
         (F.col("end_date") >= day) & (F.col("start_date").isNull() | (F.col("start_date") <= day))
     )
-    drugs = broadcast_if_small(ward.drugs.select("drug_id", "drug_name"))
+    drugs = ward.small("drugs", ward.drugs.select("drug_id", "drug_name"))
     return (
         active.join(ward.visits.select("visit_id", "patient_id"), "visit_id")
         .join(drugs, "drug_id")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.national_id import pad_patient_id
-from wardbook.functions.sizing import broadcast_if_small
 from wardbook.operators.reports import doctor_specialty
 from wardbook.plans.ward import Ward
 
@@ -66,7 +65,7 @@ def patient_history(ward: Ward, requests: DataFrame) -> DataFrame:
     """
     req = _padded(requests).where(F.col("patient_id").isNotNull())
     visits = ward.visits.join(req.select("patient_id").distinct(), "patient_id", "left_semi")
-    drugs = broadcast_if_small(ward.drugs.select("drug_id", "drug_name"))
+    drugs = ward.small("drugs", ward.drugs.select("drug_id", "drug_name"))
     lines = (
         visits.join(doctor_specialty(ward).select("doctor_id", "specialization_name"), "doctor_id")
         .join(

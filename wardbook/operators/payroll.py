@@ -1,7 +1,8 @@
 """Salary raises applied to whole specialties, for a batch of raise orders.
 
 A raise order names a specialty id and a percentage.  The batch is joined
-to the doctors once (orders are few and broadcast after a size check), the
+to the doctors once (the planner broadcasts the order table when its measured
+size is small), the
 new salary is computed in exact decimals and rounded to cents, and the
 specialty band clamps it, as the salary rule does on every write.
 
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import schema
-from wardbook.functions.sizing import broadcast_if_small
 from wardbook.operators.repairs import changed, clamp_salary
 from wardbook.plans.ward import Ward
 
@@ -51,7 +51,7 @@ def salary_raise_preview(ward: Ward, requests: DataFrame) -> DataFrame:
     Neither rounded nor clamped; NULL when salary or pct is NULL.  Orders
     that match no doctor give no rows.
     """
-    req = broadcast_if_small(requests.select("request_id", "specialization_id", "pct"))
+    req = requests.select("request_id", "specialization_id", "pct")
     d = ward.doctors.select("doctor_id", "specialization_id", "first_name", "last_name", "gender", "salary")
     return d.join(req, "specialization_id").select(
         "request_id",
@@ -65,8 +65,7 @@ def salary_raise_preview(ward: Ward, requests: DataFrame) -> DataFrame:
 
 
 def _valid_orders(requests: DataFrame) -> DataFrame:
-    valid = order_status(requests).where("valid").select("specialization_id", "pct")
-    return broadcast_if_small(valid)
+    return order_status(requests).where("valid").select("specialization_id", "pct")
 
 
 def salary_raise_apply(ward: Ward, requests: DataFrame, widen: bool = False) -> DataFrame:
@@ -77,8 +76,9 @@ def salary_raise_apply(ward: Ward, requests: DataFrame, widen: bool = False) ->
     :func:`salary_band_widen`).  Doctors of other specialties are unchanged.
     """
     bands = ward.specializations if not widen else salary_band_widen(ward, requests)
-    bands = broadcast_if_small(
-        bands.select("specialization_id", F.col("min_salary").alias("_lo"), F.col("max_salary").alias("_hi"))
+    bands = ward.small(
+        "specializations",
+        bands.select("specialization_id", F.col("min_salary").alias("_lo"), F.col("max_salary").alias("_hi")),
     )
     joined = ward.doctors.join(_valid_orders(requests), "specialization_id", "left").join(
         bands, "specialization_id", "left"
@@ -166,8 +166,8 @@ def raise_salary_sequence(ward: Ward, requests: DataFrame) -> DataFrame:
     Each doctor folds the ordered list of its specialty's percentages with
     ``aggregate``: round to cents, then clamp, at every step.  Orders with a
     NULL pct change nothing.  The order lists are built per specialty from
-    the order table and broadcast after a size check; no doctor data leaves
-    its partition.
+    the order table, which the planner broadcasts when small; no doctor data
+    leaves its partition.
     """
     seqs = (
         requests.where(F.col("pct").isNotNull())
@@ -177,7 +177,7 @@ def raise_salary_sequence(ward: Ward, requests: DataFrame) -> DataFrame:
     bands = ward.specializations.select(
         "specialization_id", F.col("min_salary").alias("_lo"), F.col("max_salary").alias("_hi")
     )
-    per_spec = broadcast_if_small(seqs.join(bands, "specialization_id", "left"))
+    per_spec = seqs.join(bands, "specialization_id", "left")
     joined = ward.doctors.join(per_spec, "specialization_id", "left")
 
     def step(acc, order):

@@ -26,7 +26,6 @@ from pyspark.sql.window import Window
 from wardbook import schema
 from wardbook.config import AS_OF
 from wardbook.functions.dates import as_of_col
-from wardbook.functions.sizing import broadcast_if_small
 from wardbook.operators.numbering import consecutive_rank
 from wardbook.plans.ward import Ward
 
@@ -41,8 +40,8 @@ def prescription_requests_check(ward: Ward, requests: DataFrame) -> DataFrame:
     names = ward.drugs.groupBy("drug_name").agg(
         F.count("*").alias("_drugs"), F.min("drug_id").alias("_drug_id")
     )
-    req = requests.join(broadcast_if_small(names), "drug_name", "left")
-    wanted = broadcast_if_small(requests.select("visit_id").distinct())
+    req = requests.join(ward.small("drugs", names), "drug_name", "left")
+    wanted = requests.select("visit_id").distinct()
     visits = ward.visits.select("visit_id", "patient_id").join(wanted, "visit_id", "left_semi")
     req = req.join(visits, "visit_id", "left")
     status = (
@@ -109,7 +108,7 @@ def _sequenced_orders(ward: Ward, checked: DataFrame, as_of) -> DataFrame:
 def _existing_active_pairs(ward: Ward, orders: DataFrame, as_of) -> DataFrame:
     """Active existing courses of the ordered (patient, drug) pairs."""
     pairs = orders.select("patient_id", "drug_id").distinct()
-    cand = broadcast_if_small(_candidate_visits(ward, pairs))
+    cand = _candidate_visits(ward, pairs)
     return _active(ward, as_of).select("prescription_id", "visit_id", "drug_id").join(cand, ["visit_id", "drug_id"])
 
 
@@ -117,7 +116,6 @@ def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame
     """The prescriptions table after applying every valid order in request order."""
     orders = _sequenced_orders(ward, checked, as_of)
     closing = _existing_active_pairs(ward, orders, as_of).select("prescription_id").withColumn("_close", F.lit(True))
-    closing = broadcast_if_small(closing)
     existing = ward.prescriptions.join(closing, "prescription_id", "left").select(
         "prescription_id",
         "drug_id",

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from wardbook.config import AS_OF
 from wardbook.functions.dates import age_years, days_between, year_range
-from wardbook.functions.sizing import broadcast_if_small
 from wardbook.plans.ward import Ward
 
 
 def doctor_specialty(ward: Ward) -> DataFrame:
     """doctor_id with its specialty id and name."""
-    specs = broadcast_if_small(ward.specializations.select("specialization_id", "specialization_name"))
+    specs = ward.small("specializations", ward.specializations.select("specialization_id", "specialization_name"))
     return ward.doctors.select("doctor_id", "specialization_id").join(specs, "specialization_id")
 
 
@@ -58,7 +57,7 @@ def patient_visits_in_year(ward: Ward, year: int = 2019) -> DataFrame:
 def prescription_totals(ward: Ward) -> DataFrame:
     """(end - start) days times the daily amount, for courses with both dates."""
     rx = ward.prescriptions.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-    drugs = broadcast_if_small(ward.drugs.select("drug_id", "drug_name"))
+    drugs = ward.small("drugs", ward.drugs.select("drug_id", "drug_name"))
     patient_of_visit = ward.visits.select("visit_id", "patient_id")
     total = (days_between(F.col("end_date"), F.col("start_date")).cast("bigint") * F.col("daily_amount")).cast(
         "bigint"
@@ -73,7 +72,7 @@ def prescription_totals(ward: Ward) -> DataFrame:
 
 def dose_by_doctor_gender(ward: Ward, drug_name: str = "Celvoxin") -> DataFrame:
     """Mean daily dose of the named drug(s) by the prescribing doctor's gender."""
-    wanted = broadcast_if_small(ward.drugs.where(F.col("drug_name") == drug_name).select("drug_id"))
+    wanted = ward.small("drugs", ward.drugs.where(F.col("drug_name") == drug_name).select("drug_id"))
     rx = ward.prescriptions.join(wanted, "drug_id", "left_semi").select("visit_id", "daily_amount")
     return (
         rx.join(ward.visits.select("visit_id", "doctor_id"), "visit_id")
@@ -123,7 +122,7 @@ def visits_by_specialization(ward: Ward) -> DataFrame:
 
 def salary_statistics(ward: Ward) -> DataFrame:
     """Max, min, sum and mean of doctors' salaries per specialty name."""
-    specs = broadcast_if_small(ward.specializations.select("specialization_id", "specialization_name"))
+    specs = ward.small("specializations", ward.specializations.select("specialization_id", "specialization_name"))
     return (
         ward.doctors.select("specialization_id", "salary")
         .join(specs, "specialization_id")
@@ -164,7 +163,8 @@ def busiest_weekday_patients(ward: Ward, ties: str = "error") -> DataFrame:
     """Patients of every visit registered on the busiest weekday."""
     days = busiest_weekdays(ward.visits, ties)
     v = ward.visits.withColumn("weekday", F.dayofweek("registration_date"))
-    chosen = v.join(broadcast_if_small(days, 7), "weekday", "left_semi")
+    # At most seven weekdays, so the broadcast side is bounded by construction.
+    chosen = v.join(F.broadcast(days), "weekday", "left_semi")
     p = ward.patients.select("patient_id", "first_name", "last_name", "gender")
     return (
         chosen.select("visit_id", "patient_id")

@@ -10,12 +10,13 @@ a lost executor recomputes from the stored files, not from the raw feeds.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook import schema
 from wardbook.config import AS_OF, KEYS, TABLES
 from wardbook.functions.dates import as_date
 from wardbook.operators import ingest as ing
@@ -30,36 +31,59 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+STATUS = "_status"
+
+
 @dataclass(frozen=True)
 class StoredLoad:
-    """Where a full load put its tables."""
+    """Where a full load put its tables.
+
+    Entity tables of a load are stored as their checked records,
+    partitioned by ``_status`` (``accepted`` or ``rejected``); reading a
+    table keeps the accepted partition (partition pruning skips the other)
+    and the stored columns (column pruning skips the rest).  Tables written
+    later by table changes are plain and are read as they are.
+    """
 
     store: SnapshotStore
     snapshot_id: str
+    sizes: dict = field(default_factory=dict, compare=False)
 
     def table(self, name: str) -> DataFrame:
-        return self.store.read(name, self.snapshot_id)
+        df = self.store.read(name, self.snapshot_id)
+        if STATUS in df.columns:
+            df = df.where(F.col(STATUS) == "accepted")
+        if name in schema.STORED:
+            df = df.select(*schema.STORED[name].fieldNames())
+        return df
 
     @property
     def ward(self) -> Ward:
-        return Ward(**{t: self.table(t) for t in TABLES})
+        return Ward(**{t: self.table(t) for t in TABLES}, sizes=dict(self.sizes))
 
 
 def _ingest_one(spark, store: SnapshotStore, sid: str, result: ing.Ingested) -> tuple:
-    """Store one feed's checked records and accepted table; return both re-read."""
-    checked_path = store.write(sid, f"_checked_{result.table}", result.checked)
-    stored = ing.Ingested(result.table, spark.read.parquet(checked_path), result.notice_rules)
-    accepted_path = store.write(sid, result.table, stored.accepted)
-    return stored, accepted_path
+    """Store one feed's checked records in one write, split by status.
+
+    Returns the re-read outcome and the stored path.  Accepted rows are then
+    read back from the stored files, so children are checked against stored
+    parents and nothing upstream is recomputed.
+    """
+    ok = (F.size(ing.REASONS) == 0) & F.col(result.key).isNotNull()
+    status = F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected"))
+    path = store.path(sid, result.table)
+    result.checked.withColumn(STATUS, status).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+    stored = ing.Ingested(result.table, spark.read.parquet(path).drop(STATUS), result.notice_rules)
+    return stored, path
 
 
 def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[StoredLoad, DataFrame]:
     """Load all six feeds parents first and publish them as one snapshot.
 
-    Writes the six accepted tables, one ``rejected`` table (table, key,
-    reasons) and one ``notices`` table, then commits.  Returns the stored
-    load and a per-table summary: input rows, current keys, accepted and
-    rejected keys.
+    Writes the six checked tables (accepted and rejected records side by
+    side), one ``rejected`` table (table, key, reasons) and one ``notices``
+    table, then commits.  Returns the stored load and a per-table summary:
+    input rows, current keys, accepted and rejected keys.
     """
     spark = store.spark
     sid = store.new_id()
@@ -69,7 +93,7 @@ def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[S
         stored, p = _ingest_one(spark, store, sid, result)
         paths[result.table] = p
         done[result.table] = stored
-        return spark.read.parquet(p)
+        return stored.accepted
 
     specs = run(ing.ingest_specializations(feeds.specializations))
     drugs = run(ing.ingest_drugs(feeds.drugs))
@@ -82,18 +106,18 @@ def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[S
     paths["notices"] = store.write(sid, "notices", _union([done[t].notices for t in TABLES]))
     store.commit(sid, paths)
 
+    sizes = {t: done[t].accepted.count() for t in ("specializations", "drugs")}
     summary = []
     for t in TABLES:
         key = F.col(KEYS[t])
         checked = done[t].checked
-        counts = checked.agg(
-            F.count_if(key.isNotNull()).alias("current_keys"),
-            F.count_if(key.isNotNull() & (F.size(ing.REASONS) == 0)).alias("accepted"),
-            F.count_if(key.isNotNull() & (F.size(ing.REASONS) > 0)).alias("rejected"),
-        )
         input_rows = feeds.table(t).select(F.count("*")).scalar()
         summary.append(
-            counts.select(
+            checked.agg(
+                F.count_if(key.isNotNull()).alias("current_keys"),
+                F.count_if(key.isNotNull() & (F.size(ing.REASONS) == 0)).alias("accepted"),
+                F.count_if(key.isNotNull() & (F.size(ing.REASONS) > 0)).alias("rejected"),
+            ).select(
                 F.lit(t).alias("table_name"),
                 input_rows.alias("input_rows"),
                 "current_keys",
@@ -101,7 +125,31 @@ def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[S
                 "rejected",
             )
         )
-    return StoredLoad(store, sid), _union(summary)
+    return StoredLoad(store, sid, sizes), _union(summary)
+
+
+# Loads already stored by this process, per (application, folder, as_of).
+_STORED_LOADS: dict = {}
+
+
+def stored_load(spark: SparkSession, folder: str, store: SnapshotStore, as_of=AS_OF, refresh: bool = False) -> StoredLoad:
+    """The accepted tables of ``folder``, loaded and stored once per application.
+
+    Reports over the same feeds then read the stored tables (with filter and
+    column pushdown) instead of re-running the load for every report.
+    ``refresh=True`` loads again, for feeds that changed.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), str(as_of), store.root)
+    if refresh or key not in _STORED_LOADS:
+        loaded, _ = ingest_all_feeds(Feeds.read(spark, folder), store, as_of)
+        _STORED_LOADS[key] = loaded
+    return _STORED_LOADS[key]
+
+
+def remember_load(spark: SparkSession, folder: str, loaded: StoredLoad, as_of=AS_OF) -> None:
+    """Record a load that was just stored, for later :func:`stored_load` calls."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), str(as_of), loaded.store.root)
+    _STORED_LOADS[key] = loaded
 
 
 # The thirteen standing reports with the parameters the ward uses.

@@ -18,7 +18,7 @@ from wardbook.operators import analytics, checks, history, metrics, payroll, pre
 from wardbook.operators import ingest as ing
 from wardbook.operators import repairs as rep
 from wardbook.plans import jobs
-from wardbook.plans.ward import accepted_ward, load
+from wardbook.plans.ward import load
 from wardbook.plans.ward import requests as _requests
 from wardbook.session import work_root
 from wardbook.sources.feeds import Feeds
@@ -27,6 +27,20 @@ from wardbook.streaming import live
 from wardbook.streaming.feeds import read_feed_stream
 
 
+def _store(spark: SparkSession, name: str) -> SnapshotStore:
+    """A snapshot store for job ``name`` under the session's shared folder."""
+    return SnapshotStore(spark, f"{work_root(spark)}/wardbook/{name}")
+
+
+def _stored(spark: SparkSession, folder: str, as_of=AS_OF) -> jobs.StoredLoad:
+    return jobs.stored_load(spark, folder, _store(spark, "ward"), as_of)
+
+
+def accepted_ward(spark: SparkSession, folder: str, as_of=AS_OF):
+    """Accepted tables of the feeds in ``folder``, loaded once and stored."""
+    return _stored(spark, folder, as_of).ward
+
+
 def doctors_below_average_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Doctors with fewer visits than the average doctor with visits."""
     return reports.doctors_below_average_load(accepted_ward(spark, folder, as_of))
@@ -89,11 +103,6 @@ def stay_by_specialization(spark: SparkSession, folder: str, as_of=AS_OF) -> Dat
     return reports.stay_by_specialization(accepted_ward(spark, folder, as_of))
 
 
-def _store(spark: SparkSession, name: str) -> SnapshotStore:
-    """A snapshot store for job ``name`` under the session's shared folder."""
-    return SnapshotStore(spark, f"{work_root(spark)}/wardbook/{name}")
-
-
 # --- routines answered for request tables ---------------------------------
 
 
@@ -172,8 +181,7 @@ def raise_salary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
     Writes under the session's shared folder; returns one outcome per order.
     """
-    stored, _ = jobs.ingest_all_feeds(Feeds.read(spark, folder), _store(spark, "ward"), as_of)
-    return jobs.raise_salary(stored, _requests(spark, folder, "raise_requests"))
+    return jobs.raise_salary(_stored(spark, folder, as_of), _requests(spark, folder, "raise_requests"))
 
 
 def prescription_requests_check(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -202,8 +210,7 @@ def visit_outcome(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
     Writes under the session's shared folder; returns one outcome per order.
     """
-    stored, _ = jobs.ingest_all_feeds(Feeds.read(spark, folder), _store(spark, "ward"), as_of)
-    return jobs.renew_prescriptions(stored, _requests(spark, folder, "renewal_requests"), as_of)
+    return jobs.renew_prescriptions(_stored(spark, folder, as_of), _requests(spark, folder, "renewal_requests"), as_of)
 
 
 # --- load jobs, checks and repairs ----------------------------------------
@@ -245,7 +252,8 @@ def ingest_prescriptions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataF
 
 def ingest_all_feeds(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load all feeds and publish one snapshot; returns counts per table."""
-    _, summary = jobs.ingest_all_feeds(Feeds.read(spark, folder), _store(spark, "ward"), as_of)
+    loaded, summary = jobs.ingest_all_feeds(Feeds.read(spark, folder), _store(spark, "ward"), as_of)
+    jobs.remember_load(spark, folder, loaded, as_of)
     return summary
 
 
@@ -261,21 +269,19 @@ def notice_log(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 def run_clinical_reports(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load, then run and store the thirteen reports; rows per report."""
-    stored, _ = jobs.ingest_all_feeds(Feeds.read(spark, folder), _store(spark, "ward"), as_of)
-    return jobs.run_clinical_reports(stored.ward, _store(spark, "reports"), as_of)
+    return jobs.run_clinical_reports(_stored(spark, folder, as_of).ward, _store(spark, "reports"), as_of)
 
 
 def close_ongoing_visits(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load, then discharge open stays registered before 2024 on 2024-01-01."""
-    stored, _ = jobs.ingest_all_feeds(Feeds.read(spark, folder), _store(spark, "ward"), as_of)
-    return jobs.close_ongoing_visits(stored, _dt.date(2024, 1, 1), as_of)
+    return jobs.close_ongoing_visits(_stored(spark, folder, as_of), _dt.date(2024, 1, 1), as_of)
 
 
 def upsert_visits_increment(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Store visits received before 2024-07-01, then merge the later rows."""
     feeds = Feeds.read(spark, folder)
-    ld = load(feeds, as_of)
-    doctors, patients = ld.result("doctors").accepted, ld.result("patients").accepted
+    ward = accepted_ward(spark, folder, as_of)
+    doctors, patients = ward.doctors, ward.patients
 
     def ingest(rows):
         return ing.ingest_visits(rows, doctors, patients, as_of)
@@ -424,14 +430,14 @@ def _run_stream(spark: SparkSession, folder: str, table: str, job, root: str, ou
 def ingest_visits_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load the visit feed as a stream until all of it has arrived."""
     root = _stream_root(spark, "visits")
-    job = live.visit_stream_job(spark, load(Feeds.read(spark, folder), as_of), root, as_of)
+    job = live.visit_stream_job(spark, accepted_ward(spark, folder, as_of), root, as_of)
     return _run_stream(spark, folder, "visits", job, root)
 
 
 def ingest_prescriptions_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load the prescription feed as a stream until all of it has arrived."""
     root = _stream_root(spark, "prescriptions")
-    job = live.prescription_stream_job(spark, load(Feeds.read(spark, folder), as_of), root)
+    job = live.prescription_stream_job(spark, accepted_ward(spark, folder, as_of), root)
     return _run_stream(spark, folder, "prescriptions", job, root)
 
 
@@ -443,7 +449,7 @@ def ingest_patients_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _live_report(spark: SparkSession, folder: str, report: str, as_of=AS_OF) -> DataFrame:
     root = _stream_root(spark, report)
-    job = live.visit_stream_job(spark, load(Feeds.read(spark, folder), as_of), root, as_of, (report,))
+    job = live.visit_stream_job(spark, accepted_ward(spark, folder, as_of), root, as_of, (report,))
     return _run_stream(spark, folder, "visits", job, root, report)
 
 

@@ -10,11 +10,12 @@ tables first (see :mod:`wardbook.plans.jobs`).
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.config import AS_OF, TABLES
+from wardbook.functions.sizing import broadcast_if_small
 from wardbook.operators import ingest as ing
 from wardbook.sources.feeds import Feeds, read_requests
 
@@ -29,12 +30,23 @@ class Ward:
     patients: DataFrame
     visits: DataFrame
     prescriptions: DataFrame
+    # Known row counts of the tables (recorded when they were stored); used
+    # to decide broadcasts of catalogues without running a count.
+    sizes: dict = field(default_factory=dict, compare=False)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def size(self, name: str) -> int | None:
+        return self.sizes.get(name)
+
+    def small(self, name: str, df: DataFrame | None = None) -> DataFrame:
+        """``df`` (default: the table itself), derived from catalogue ``name``,
+        broadcast when the catalogue is small enough."""
+        return broadcast_if_small(self.table(name) if df is None else df, rows=self.size(name))
+
     def replace(self, **tables) -> "Ward":
-        return Ward(**{t: tables.get(t, self.table(t)) for t in TABLES})
+        return Ward(**{t: tables.get(t, self.table(t)) for t in TABLES}, sizes={})
 
 
 @dataclass(frozen=True)

@@ -55,16 +55,15 @@ def latest_versions(df: DataFrame, key: str) -> DataFrame:
     Runs as one hash-partitioned aggregation with a map-side partial step,
     so repeated versions are merged before the shuffle.  Ties on
     (key, received_at) are copies; the struct ordering still makes the pick
-    deterministic.  Rows with a NULL key are kept apart, one by one, so the
-    checks can still report them.
+    deterministic.  Rows with a NULL key are grouped by a hash of the whole
+    row instead, so they stay apart (only exact copies merge) and the checks
+    can still report them, without a second scan.
     """
     others = [c for c in df.columns if c not in (key, "received_at")]
     packed = F.struct(F.col("received_at"), *[F.col(c) for c in others])
-    keyed = df.where(F.col(key).isNotNull())
-    latest = keyed.groupBy(key).agg(F.max(packed).alias("_v"))
-    latest = latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in ["received_at", *others]])
-    nulls = df.where(F.col(key).isNull())
-    return latest.select(*df.columns).unionByName(nulls)
+    apart = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in df.columns]))
+    latest = df.groupBy(F.col(key), apart.alias("_apart")).agg(F.max(packed).alias("_v"))
+    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in ["received_at", *others]])
 
 
 def current(df: DataFrame, table: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stream jobs for the visit, prescription and patient feeds, and live reports.
 
-Parents are materialised once (``checkpoint``) before a stream starts, so
-every micro-batch validates against stored accepted parents instead of
-re-deriving them from the raw feeds.
+Parents come from a stored load (:class:`~wardbook.plans.ward.Ward` read
+from files), so every micro-batch validates against stored accepted parents
+instead of re-deriving them from the raw feeds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from wardbook.config import AS_OF
 from wardbook.functions.dates import days_between
 from wardbook.operators import ingest as ing
 from wardbook.operators.reports import doctor_specialty
-from wardbook.plans.ward import Load
+from wardbook.plans.ward import Ward
 from wardbook.streaming.feeds import FeedStreamJob, LiveAggregate
 
 
@@ -39,7 +39,7 @@ def visits_by_specialization_live(names: DataFrame) -> LiveAggregate:
         name="visits_by_specialization",
         groups=["specialization_name"],
         measures={},
-        prepare=lambda rows: rows.join(F.broadcast(names), "doctor_id"),
+        prepare=lambda rows: rows.join(names, "doctor_id"),
         finish=lambda agg: agg.select("specialization_name", F.col("_count").alias("visits_number")).orderBy(
             "specialization_name"
         ),
@@ -73,30 +73,25 @@ def stay_by_specialization_live(names: DataFrame, specializations: DataFrame) ->
             .otherwise(F.lit(0))
             .cast("bigint"),
         },
-        prepare=lambda rows: rows.join(F.broadcast(names), "doctor_id"),
+        prepare=lambda rows: rows.join(names, "doctor_id"),
         finish=finish,
     )
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def visit_stream_job(
-    spark: SparkSession, load: Load, root: str, as_of=AS_OF, reports: tuple = ()
+    spark: SparkSession, ward: Ward, root: str, as_of=AS_OF, reports: tuple = ()
 ) -> FeedStreamJob:
-    """Visits stream checked against the accepted doctors and patients.
+    """Visits stream checked against the stored accepted doctors and patients.
 
     ``reports`` picks live aggregates by name: ``registrations_by_year``,
     ``visits_by_specialization``, ``stay_by_specialization``.
     """
-    doctors = _materialise(load.result("doctors").accepted)
-    patients = _materialise(load.result("patients").accepted)
-    specs = _materialise(load.result("specializations").accepted)
+    doctors, patients, specs = ward.doctors, ward.patients, ward.specializations
     aggregates = []
     if reports:
-        ward = load.ward.replace(doctors=doctors, specializations=specs, patients=patients)
-        names = _materialise(doctor_specialty(ward).select("doctor_id", "specialization_name"))
+        # One row per accepted doctor: bounded by the doctor table, which is
+        # broadcast to the micro-batches only through the planner's size check.
+        names = doctor_specialty(ward).select("doctor_id", "specialization_name")
         makers = {
             "registrations_by_year": registrations_by_year_live,
             "visits_by_specialization": lambda: visits_by_specialization_live(names),
@@ -110,10 +105,9 @@ def visit_stream_job(
     return FeedStreamJob(spark, "visits", root, validate, tuple(aggregates))
 
 
-def prescription_stream_job(spark: SparkSession, load: Load, root: str) -> FeedStreamJob:
-    """Prescriptions stream checked against the accepted drugs and visits."""
-    drugs = _materialise(load.result("drugs").accepted)
-    visits = _materialise(load.result("visits").accepted)
+def prescription_stream_job(spark: SparkSession, ward: Ward, root: str) -> FeedStreamJob:
+    """Prescriptions stream checked against the stored accepted drugs and visits."""
+    drugs, visits = ward.drugs, ward.visits
 
     def validate(rows):
         return ing.ingest_prescriptions(rows, drugs, visits)
