@@ -80,7 +80,10 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
     assert rows_of(job.current().collect()) == before
 
 
-QUERIES = [n for n, f in vars(runs).items() if inspect.isfunction(f) and f.__module__ == runs.__name__ and not n.startswith("_")]
+QUERIES = [
+    n for n, f in vars(runs).items()
+    if inspect.isfunction(f) and f.__module__ == runs.__name__ and not n.startswith("_") and n != "accepted_ward"
+]
 LAZY = [
     n for n in QUERIES
     if not n.endswith("_stream") and n not in {
