@@ -226,3 +226,17 @@ def test_hired_after_needs_a_single_anchor(spark, ward_folder):
     assert runs.doctors_hired_after(spark, ward_folder, "Nobody", "Here").count() == 0
     with pytest.raises(Exception):
         runs.doctors_hired_after(spark, ward_folder, "Ann", "Lee").collect()
+
+
+def test_rejected_records_explain_every_rejection(spark, ward_folder):
+    rejected = {(r.table_name, r.record_key): r.reasons for r in runs.rejected_records(spark, ward_folder).collect()}
+    summary = by_key(runs.ingest_all_feeds(spark, ward_folder), "table_name")
+    for table, row in summary.items():
+        assert sum(1 for t, _ in rejected if t == table) == row.rejected
+    assert rejected[("doctors", "104")] == ["specialization_id:unknown"]
+    assert rejected[("doctors", "105")] == ["first_name:not_null"]
+    assert rejected[("patients", "85130212340")] == ["patient_id:date"]
+    assert rejected[("visits", "6")] == ["patient_id:unknown"]
+    assert rejected[("prescriptions", "15")] == ["daily_amount:range"]
+    accepted = {r.doctor_id for r in runs.ingest_doctors(spark, ward_folder).collect()}
+    assert not accepted & {int(k) for t, k in rejected if t == "doctors"}

@@ -257,6 +257,17 @@ def ingest_all_feeds(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
     return summary
 
 
+def rejected_records(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Every current record the full load rejects, with all of its failing rules.
+
+    One row per table and key: table_name, record_key and reasons (an array
+    of ``column:rule`` codes such as ``phone_number:range`` or
+    ``doctor_id:unknown``), read from the stored load.
+    """
+    loaded = _stored(spark, folder, as_of)
+    return loaded.store.read("rejected", loaded.snapshot_id)
+
+
 def notice_log(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Every value the load repaired, one row per record and repair."""
     ld = load(Feeds.read(spark, folder), as_of)

@@ -10,13 +10,19 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
     Adaptive execution re-plans joins and partition counts from measured
     shuffle sizes and splits skewed join partitions (one doctor or drug may
-    hold a large share of rows).  Dates are compared in UTC.
+    hold a large share of rows).  Dates are compared in UTC.  Streaming state
+    (the newest version of every key) is kept in RocksDB, off the JVM heap,
+    because it grows with the number of records.
     """
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
