@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from wardbook import schema
 from wardbook.config import DOSE_LIMIT, KEYS, PHONE_MAX, PHONE_MIN
-from wardbook.functions.dates import as_of_col
 from wardbook.functions.national_id import birth_date_from_id, gender_digit
 from wardbook.functions.sizing import broadcast_if_small
 from wardbook.operators.repairs import (

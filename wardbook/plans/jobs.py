@@ -62,17 +62,27 @@ class StoredLoad:
         return Ward(**{t: self.table(t) for t in TABLES}, sizes=dict(self.sizes))
 
 
+# Column each stored fact table is clustered by inside its files, so that the
+# date filters reports push to the scan can skip whole row groups.
+CLUSTER_BY = {"visits": "registration_date", "prescriptions": "end_date"}
+
+
 def _ingest_one(spark, store: SnapshotStore, sid: str, result: ing.Ingested) -> tuple:
     """Store one feed's checked records in one write, split by status.
 
     Returns the re-read outcome and the stored path.  Accepted rows are then
     read back from the stored files, so children are checked against stored
-    parents and nothing upstream is recomputed.
+    parents and nothing upstream is recomputed.  Fact tables are sorted
+    within each task (status first, as the partitioned writer needs) so that
+    row-group statistics on their date column are tight.
     """
     ok = (F.size(ing.REASONS) == 0) & F.col(result.key).isNotNull()
     status = F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected"))
     path = store.path(sid, result.table)
-    result.checked.withColumn(STATUS, status).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+    checked = result.checked.withColumn(STATUS, status)
+    if result.table in CLUSTER_BY:
+        checked = checked.sortWithinPartitions(STATUS, CLUSTER_BY[result.table])
+    checked.write.mode("overwrite").partitionBy(STATUS).parquet(path)
     stored = ing.Ingested(result.table, spark.read.parquet(path).drop(STATUS), result.notice_rules)
     return stored, path
 

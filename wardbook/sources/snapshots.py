@@ -66,6 +66,13 @@ class SnapshotStore:
         except Exception:
             return None
 
+    def latest_before(self, snapshot_id: str) -> str | None:
+        """The newest committed snapshot id that sorts before ``snapshot_id``."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.where(F.col("snapshot_id") < snapshot_id).agg(F.max("snapshot_id")).first()[0]
+
     def tables(self, snapshot_id: str | None = None) -> dict:
         """table -> path of a committed snapshot (the latest by default).
 

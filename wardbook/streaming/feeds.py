@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -129,14 +129,10 @@ class FeedStreamJob:
 
     def _base(self, batch_id: int) -> dict:
         """Table paths published by the last batch before ``batch_id``."""
-        log = self.store._log()
-        if log is None:
-            return {}
-        sid = self.snapshot_id(batch_id)
-        prev = log.where(F.col("snapshot_id") < sid).agg(F.max("snapshot_id")).first()[0]
+        prev = self.store.latest_before(self.snapshot_id(batch_id))
         return self.store.tables(prev) if prev else {}
 
-    def _read(self, paths: dict, name: str, schema_) -> DataFrame | None:
+    def _read(self, paths: dict, name: str) -> DataFrame | None:
         if name in paths:
             return self.spark.read.parquet(paths[name])
         return None
@@ -150,7 +146,7 @@ class FeedStreamJob:
         staged = self.store.write(sid, "_changed", changed)
         changed = spark.read.parquet(staged)
         result = self.validate(changed)
-        previous = self._read(base, self.table, None)
+        previous = self._read(base, self.table)
         if previous is None:
             previous = spark.createDataFrame([], schema.STORED[self.table])
         keys = changed.select(key).distinct()
@@ -161,7 +157,7 @@ class FeedStreamJob:
         paths["rejected"] = self.store.write(sid, "rejected", result.rejected)
         paths["notices"] = self.store.write(sid, "notices", result.notices)
         for agg in self.aggregates:
-            prev = self._read(base, agg.name, None)
+            prev = self._read(base, agg.name)
             paths[agg.name] = self.store.write(sid, agg.name, agg.apply(prev, old_rows, new_rows))
         self.store.commit(sid, paths)
 
