@@ -55,6 +55,7 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
     ld = load(Feeds.read(spark, folder))
     root = f"{scratch_dir}/stream"
     job = live.visit_stream_job(spark, runs.accepted_ward(spark, folder), root, reports=("registrations_by_year",))
+    job.compact_every = 2
     files = sorted(glob.glob(f"{source}/*/*.parquet"))
     stream_dir = f"{scratch_dir}/landing"
     os.makedirs(stream_dir)
@@ -71,6 +72,7 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
 
     assert rows_of(job.current("registrations_by_year").collect()) == rows_of(registrations_by_year(ld.ward).collect())
     # Replaying the last batch changes nothing.
+    assert job.store.latest_id("base") is not None  # compaction happened
     log = spark.read.parquet(f"{root}/tables/_commits").agg(F.max("snapshot_id")).first()[0]
     last = int(log.split("-")[1])
     before = rows_of(job.current().collect())
@@ -112,3 +114,36 @@ def test_partition_count_changes_nothing(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_stream_drops_a_key_whose_newer_version_is_rejected(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.helpers import T0
+    from wardbook import schema
+    from wardbook.plans.ward import Ward
+
+    D = dt.date
+    specs = spark.createDataFrame([("A", "Alpha", None, None)], schema.SPECIALIZATIONS)
+    doctors = spark.createDataFrame(
+        [(1, "A", "Ann", "Lee", "F", D(1980, 1, 1), None, D(2010, 1, 1), None)], schema.DOCTORS
+    )
+    # Made-up patient.
+    patients = spark.createDataFrame([("85010212340", "Eva", "Nowak", "F", D(1985, 1, 2), None)], schema.PATIENTS)
+    ward = Ward(specs, specs, doctors, patients, patients, patients)
+    job = live.visit_stream_job(spark, ward, f"{scratch_dir}/s", reports=("visits_by_specialization",))
+    landing = f"{scratch_dir}/landing"
+    first = [(1, 1, "85010212340", D(2020, 1, 1), None, T0), (2, 1, "85010212340", D(2021, 1, 1), None, T0)]
+    spark.createDataFrame(first, schema.FEED["visits"]).coalesce(1).write.parquet(f"{landing}/a")
+    q = job.start(read_feed_stream(spark, f"{landing}/*", "visits"), f"{scratch_dir}/s/checkpoint")
+    q.awaitTermination()
+    assert sorted(r.visit_id for r in job.current().collect()) == [1, 2]
+    # A newer version of visit 1 names an unknown doctor, an older one of visit 2 arrives late.
+    later = [(1, 99, "85010212340", D(2020, 1, 1), None, T0 + dt.timedelta(days=1)),
+             (2, 1, "85010212340", D(1999, 1, 1), None, T0 - dt.timedelta(days=1))]
+    spark.createDataFrame(later, schema.FEED["visits"]).coalesce(1).write.parquet(f"{landing}/b")
+    q = job.start(read_feed_stream(spark, f"{landing}/*", "visits"), f"{scratch_dir}/s/checkpoint")
+    q.awaitTermination()
+    rows = job.current().collect()
+    assert [(r.visit_id, r.registration_date) for r in rows] == [(2, D(2021, 1, 1))]
+    assert [tuple(r) for r in job.current("visits_by_specialization").collect()] == [("Alpha", 1)]

@@ -7,14 +7,17 @@ resend changes nothing).  Each micro-batch emits the keys whose newest
 version changed; ``foreachBatch`` validates them against the accepted
 parents and merges them into the accepted table:
 
-    new table = previous table without the changed keys
-                + the changed keys' versions that pass the checks
-
-The merged table is written to a folder named for the batch id and
-published through a :class:`SnapshotStore` commit.  A replayed batch reads
-the snapshot published *before* its id and rewrites its own folder with the
-same content, so replays change nothing.  Progress lives in the query's
-checkpoint, so a stopped stream resumes where it left off.
+    table = newest row per key over (base, delta 1, ..., delta n),
+            where a delta holds the changed keys' accepted versions or a
+            deletion marker for keys whose newest version is rejected
+
+Each batch writes a delta of its changed keys to a folder named for the
+batch id and publishes it through a :class:`SnapshotStore` commit; the
+accepted table is read by merging the deltas over a periodically compacted
+base.  A replayed batch reads what was published *before* its id and
+rewrites its own folders with the same content, so replays change nothing.
+Progress lives in the query's checkpoint, so a stopped stream resumes where
+it left off.
 
 Live aggregates (:class:`LiveAggregate`) are maintained from the same
 changes: the old accepted versions of the changed keys are subtracted and
@@ -105,7 +108,16 @@ class FeedStreamJob:
 
     ``validate(rows)`` turns a batch of newest versions into an
     :class:`Ingested`; it closes over the accepted parent tables, which
-    should be materialised before the stream starts.
+    should be stored tables, not lineage back to the raw feeds.
+
+    Storage is merge-on-read.  Batch ``n`` writes only a delta: one row per
+    changed key, the accepted version or a deletion marker when the newest
+    version is rejected.  The table is the newest delta row per key on top
+    of the latest compacted base; every ``compact_every`` batches the merged
+    table is written as a new base, so a read never merges more than that
+    many deltas.  Each batch's files live in folders named for its id and
+    are published by one commit row set, so a replayed batch rewrites the
+    same content and readers never see half a batch.
     """
 
     def __init__(
@@ -115,50 +127,80 @@ class FeedStreamJob:
         root: str,
         validate: Callable[[DataFrame], Ingested],
         aggregates: tuple = (),
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.table = table
+        self.key = KEYS[table]
         self.root = root.rstrip("/")
         self.validate = validate
         self.aggregates = list(aggregates)
+        self.compact_every = compact_every
         self.store = SnapshotStore(spark, f"{self.root}/tables")
 
     @staticmethod
     def snapshot_id(batch_id: int) -> str:
         return f"batch-{batch_id:012d}"
 
-    def _base(self, batch_id: int) -> dict:
-        """Table paths published by the last batch before ``batch_id``."""
-        prev = self.store.latest_before(self.snapshot_id(batch_id))
-        return self.store.tables(prev) if prev else {}
-
-    def _read(self, paths: dict, name: str) -> DataFrame | None:
-        if name in paths:
-            return self.spark.read.parquet(paths[name])
-        return None
+    def _layers(self, upto: str | None) -> tuple:
+        """(base path or None, delta paths) committed at or before ``upto``.
+
+        Only deltas after the newest base are listed, at most
+        ``compact_every`` of them.
+        """
+        if upto is None:
+            return None, []
+        base_sid = self.store.latest_id("base", upto)
+        base = self.store.tables(base_sid)["base"] if base_sid else None
+        return base, self.store.paths_between("delta", base_sid, upto)
+
+    def _merged(self, base: str | None, deltas: list, keys: DataFrame | None = None) -> DataFrame:
+        """Newest row per key over the base and the deltas; deletions dropped.
+
+        With ``keys``, only those keys are read through (a semi-join before
+        the shuffle).
+        """
+        cols = schema.STORED[self.table].fieldNames()
+        parts = []
+        if base:
+            parts.append(self.spark.read.parquet(base).select(*cols, F.lit(-1).alias("_layer"), F.lit(False).alias("_deleted")))
+        for i, p in enumerate(deltas):
+            parts.append(self.spark.read.parquet(p).select(*cols, F.lit(i).alias("_layer"), "_deleted"))
+        if not parts:
+            return self.spark.createDataFrame([], schema.STORED[self.table])
+        rows = reduce(lambda a, b: a.unionByName(b), parts)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        others = [c for c in cols if c != self.key]
+        newest = rows.groupBy(self.key).agg(F.max(F.struct("_layer", "_deleted", *others)).alias("_v"))
+        return newest.where(~F.col("_v._deleted")).select(self.key, *[F.col(f"_v.{c}").alias(c) for c in others])
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of changed newest versions (idempotent)."""
-        key = KEYS[self.table]
+        """Apply one micro-batch of changed newest versions (idempotent)."""
+        key = self.key
         spark = self.spark
         sid = self.snapshot_id(batch_id)
-        base = self._base(batch_id)
-        staged = self.store.write(sid, "_changed", changed)
-        changed = spark.read.parquet(staged)
+        before = self.store.latest_before(sid)
+        base, deltas = self._layers(before)
+        changed = spark.read.parquet(self.store.write(sid, "_changed", changed))
         result = self.validate(changed)
-        previous = self._read(base, self.table)
-        if previous is None:
-            previous = spark.createDataFrame([], schema.STORED[self.table])
         keys = changed.select(key).distinct()
-        old_rows = previous.join(keys, key, "left_semi")
         new_rows = result.accepted
-        merged = previous.join(keys, key, "left_anti").unionByName(new_rows)
-        paths = {self.table: self.store.write(sid, self.table, merged)}
+        delta = (
+            keys.join(new_rows.withColumn("_deleted", F.lit(False)), key, "left")
+            .withColumn("_deleted", F.coalesce(F.col("_deleted"), F.lit(True)))
+        )
+        paths = {"delta": self.store.write(sid, "delta", delta)}
         paths["rejected"] = self.store.write(sid, "rejected", result.rejected)
         paths["notices"] = self.store.write(sid, "notices", result.notices)
-        for agg in self.aggregates:
-            prev = self._read(base, agg.name)
-            paths[agg.name] = self.store.write(sid, agg.name, agg.apply(prev, old_rows, new_rows))
+        if self.aggregates:
+            old_rows = self._merged(base, deltas, keys)
+            prior = self.store.tables(before) if before else {}
+            for agg in self.aggregates:
+                prev = spark.read.parquet(prior[agg.name]) if agg.name in prior else None
+                paths[agg.name] = self.store.write(sid, agg.name, agg.apply(prev, old_rows, new_rows))
+        if len(deltas) + 1 >= self.compact_every:
+            paths["base"] = self.store.write(sid, "base", self._merged(base, [*deltas, paths["delta"]]))
         self.store.commit(sid, paths)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True, **trigger) -> StreamingQuery:
@@ -175,9 +217,10 @@ class FeedStreamJob:
     def current(self, name: str | None = None) -> DataFrame:
         """The latest published table (the accepted table by default)."""
         name = name or self.table
+        latest = self.store.latest_id()
         for agg in self.aggregates:
             if agg.name == name:
-                return agg.finish(self.store.read(name))
-        return self.store.read(name)
-
-
+                return agg.finish(self.store.read(name, latest))
+        if name == self.table:
+            return self._merged(*self._layers(latest))
+        return self.store.read(name, latest)
