@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import schema
+from wardbook.operators.changes import preview_changes
 from wardbook.operators.repairs import changed, clamp_salary
 from wardbook.plans.ward import Ward
 
@@ -191,20 +192,6 @@ def raise_salary_sequence(ward: Ward, requests: DataFrame) -> DataFrame:
 
 
 def preview_salary_changes(before: DataFrame, after: DataFrame, key: str = "doctor_id") -> DataFrame:
-    """Rows that differ between two versions of the doctors table.
-
-    A full outer join on the key; a row is reported when any column differs
-    (NULL equal to NULL) or when it exists on one side only.
-    """
-    cols = [c for c in before.columns if c != key]
-    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
-    a = after.select(key, *[F.col(c).alias(f"_a_{c}") for c in cols], F.lit(True).alias("_in_a"))
-    j = b.join(a, key, "full_outer")
-    differs = F.col("_in_b").isNull() | F.col("_in_a").isNull()
-    for c in cols:
-        differs = differs | ~F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))
-    return j.where(differs).select(
-        key, F.col("_b_salary").alias("salary_before"), F.col("_a_salary").alias("salary_after")
-    )
-
-
+    """Doctors whose row differs between two versions of the doctors table,
+    with the salary before and after (NULL on the side a doctor is missing)."""
+    return preview_changes(before, after, key).select(key, "salary_before", "salary_after")

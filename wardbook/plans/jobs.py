@@ -21,9 +21,10 @@ from wardbook.config import AS_OF, KEYS, TABLES
 from wardbook.functions.dates import as_date
 from wardbook.operators import ingest as ing
 from wardbook.operators import metrics, payroll, prescribing, reports
+from wardbook.operators.changes import update_where
 from wardbook.operators.repairs import visit_date_columns
 from wardbook.plans.ward import Ward
-from wardbook.sources.feeds import Feeds, normalise
+from wardbook.sources.feeds import Feeds, coerce, normalise
 from wardbook.sources.snapshots import SnapshotStore
 
 
@@ -207,16 +208,12 @@ def close_ongoing_visits(stored: StoredLoad, cutoff=_dt.date(2024, 1, 1), as_of=
     carried over) and published only when complete.
     """
     store = stored.store
-    visits = stored.table("visits")
     hit = F.col("discharge_date").isNull() & (F.col("registration_date") < as_date(cutoff))
-    updated = visits.withColumn("discharge_date", F.when(hit, as_date(cutoff)).otherwise(F.col("discharge_date")))
-    repaired = visit_date_columns(as_of)
-    new = updated.select(
-        "visit_id",
-        "doctor_id",
-        "patient_id",
-        F.when(hit, repaired["registration_date"]).otherwise(F.col("registration_date")).alias("registration_date"),
-        F.when(hit, repaired["discharge_date"]).otherwise(F.col("discharge_date")).alias("discharge_date"),
+    new = update_where(
+        stored.table("visits"),
+        hit,
+        {"discharge_date": as_date(cutoff)},
+        repair=lambda: visit_date_columns(as_of),
     )
     sid = store.new_id()
     paths = dict(store.tables(stored.snapshot_id))
@@ -262,6 +259,68 @@ def upsert_increment(
     return store.spark.read.parquet(paths[table])
 
 
+def create_tables(store: SnapshotStore) -> StoredLoad:
+    """Publish an empty ward: the six tables with their declared schemas.
+
+    Starting over is publishing another empty snapshot; earlier snapshots
+    stay readable until their files are removed by whoever manages the
+    storage.
+    """
+    sid = store.new_id()
+    paths = {t: store.write(sid, t, store.spark.createDataFrame([], schema.STORED[t])) for t in TABLES}
+    store.commit(sid, paths)
+    return StoredLoad(store, sid, {t: 0 for t in ("specializations", "drugs")})
+
+
+def _ingest_for(table: str, ward: Ward, as_of):
+    """The load job for ``table``, checking against the stored parents."""
+    return {
+        "specializations": ing.ingest_specializations,
+        "drugs": ing.ingest_drugs,
+        "doctors": lambda rows: ing.ingest_doctors(rows, ward.specializations),
+        "patients": ing.ingest_patients,
+        "visits": lambda rows: ing.ingest_visits(rows, ward.doctors, ward.patients, as_of),
+        "prescriptions": lambda rows: ing.ingest_prescriptions(rows, ward.drugs, ward.visits),
+    }[table]
+
+
+def ingest_batch(
+    stored: StoredLoad, table: str, batch: DataFrame, as_of=AS_OF, received_at=None
+) -> tuple[StoredLoad, ing.Ingested]:
+    """Append a batch of rows to one table through the whole write path.
+
+    The batch is coerced to the declared schema (omitted columns become
+    NULL, text is parsed), repaired and checked against the stored accepted
+    parents; each key in the batch takes its newest version, or leaves the
+    table when that version is rejected.  Other rows stay.  The new table,
+    the batch's rejected rows and its notices are published as one
+    snapshot; the other tables are carried over.  Returns the new stored
+    load and the batch's checked outcome.
+    """
+    if received_at is None:
+        received_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    store = stored.store
+    spark = store.spark
+    key = KEYS[table]
+    sid = store.new_id()
+    rows = coerce(batch, table, received_at)
+    staged = spark.read.parquet(store.write(sid, f"_batch_{table}", rows))
+    result = _ingest_for(table, stored.ward, as_of)(staged)
+    checked_path = store.write(sid, f"_checked_{table}", result.checked)
+    result = ing.Ingested(table, spark.read.parquet(checked_path), result.notice_rules)
+    new_keys = normalise(staged, table).select(key).where(F.col(key).isNotNull()).distinct()
+    merged = _merge(stored.table(table), new_keys, result.accepted, key)
+    paths = dict(store.tables(stored.snapshot_id))
+    paths[table] = store.write(sid, table, merged)
+    paths["rejected"] = store.write(sid, "rejected", result.rejected)
+    paths["notices"] = store.write(sid, "notices", result.notices)
+    store.commit(sid, paths)
+    sizes = dict(stored.sizes)
+    if table in sizes:
+        sizes[table] = spark.read.parquet(paths[table]).count()
+    return StoredLoad(store, sid, sizes), result
+
+
 def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) -> DataFrame:
     """Apply a batch of raise orders and publish doctors and bands together.
 

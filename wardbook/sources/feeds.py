@@ -33,6 +33,42 @@ def read_requests(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema.REQUESTS[table]).parquet(feed_path(folder, table))
 
 
+# Text date layouts accepted from loosely typed batches, tried in order.  Two-
+# digit years read as 20yy.
+DATE_FORMATS = ("yyyy-MM-dd", "dd-MMM-yyyy", "dd-MMM-yy", "yyMMdd")
+
+
+def coerce(df: DataFrame, table: str, received_at=None) -> DataFrame:
+    """Give an incoming batch the declared feed schema.
+
+    Columns the batch omits become NULL (``received_at`` becomes the given
+    timestamp); text dates are parsed with :data:`DATE_FORMATS`; other
+    values are converted with ``try_cast``, so a bad value becomes NULL and
+    the checks reject the record instead of the job failing.  A patient id
+    that arrives as a number regains its leading zeros when it has fewer
+    than 11 digits (longer numbers are kept whole for the width check).
+    """
+    out = []
+    for f in schema.FEED[table].fields:
+        if f.name not in df.columns:
+            value = F.lit(received_at) if f.name == "received_at" and received_at is not None else F.lit(None)
+            out.append(value.cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f.name)
+        given = df.schema[f.name].dataType
+        if given == f.dataType:
+            pass
+        elif isinstance(f.dataType, T.DateType) and isinstance(given, T.StringType):
+            c = F.coalesce(*[F.try_to_date(c, fmt) for fmt in DATE_FORMATS])
+        elif f.name == "patient_id" and isinstance(given, (T.IntegralType, T.DecimalType)):
+            digits = c.cast("decimal(38,0)").cast("string")
+            c = F.when(F.length(digits) < 11, F.lpad(digits, 11, "0")).otherwise(digits)
+        else:
+            c = c.try_cast(f.dataType)
+        out.append(c.alias(f.name))
+    return df.select(*out)
+
+
 def normalise(df: DataFrame, table: str) -> DataFrame:
     """Empty strings become NULL and 10-digit patient ids regain their zero.
 
