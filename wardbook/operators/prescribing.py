@@ -28,6 +28,7 @@ from wardbook.config import AS_OF
 from wardbook.functions.dates import as_of_col
 from wardbook.operators.numbering import consecutive_rank
 from wardbook.plans.ward import Ward
+from wardbook.sources.layers import delta_rows, merge_layers
 
 
 def prescription_requests_check(ward: Ward, requests: DataFrame) -> DataFrame:
@@ -112,17 +113,18 @@ def _existing_active_pairs(ward: Ward, orders: DataFrame, as_of) -> DataFrame:
     return _active(ward, as_of).select("prescription_id", "visit_id", "drug_id").join(cand, ["visit_id", "drug_id"])
 
 
-def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
-    """The prescriptions table after applying every valid order in request order."""
+def renewal_delta(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The prescriptions a batch of orders changes or adds, in their new state.
+
+    Existing courses of an ordered (patient, drug) pair that are active on
+    the reporting day end that day; each valid order adds one course.  The
+    result is small (proportional to the orders), so a caller can store it
+    as a delta instead of rewriting the whole table.
+    """
     orders = _sequenced_orders(ward, checked, as_of)
-    closing = _existing_active_pairs(ward, orders, as_of).select("prescription_id").withColumn("_close", F.lit(True))
-    existing = ward.prescriptions.join(closing, "prescription_id", "left").select(
-        "prescription_id",
-        "drug_id",
-        "visit_id",
-        "start_date",
-        F.when(F.col("_close"), as_of_col(as_of)).otherwise(F.col("end_date")).alias("end_date"),
-        "daily_amount",
+    closing = _existing_active_pairs(ward, orders, as_of).select("prescription_id").distinct()
+    closed = ward.prescriptions.join(closing, "prescription_id", "left_semi").withColumn(
+        "end_date", as_of_col(as_of)
     )
     added = orders.select(
         F.col("new_prescription_id").alias("prescription_id"),
@@ -134,7 +136,13 @@ def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame
         .alias("end_date"),
         "daily_amount",
     )
-    return existing.unionByName(added).select(*schema.PRESCRIPTIONS.fieldNames())
+    return closed.select(*schema.PRESCRIPTIONS.fieldNames()).unionByName(added.select(*schema.PRESCRIPTIONS.fieldNames()))
+
+
+def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The prescriptions table after applying every valid order in request order."""
+    cols = schema.PRESCRIPTIONS.fieldNames()
+    return merge_layers(ward.prescriptions, [delta_rows(renewal_delta(ward, checked, as_of))], "prescription_id", cols)
 
 
 def visit_outcome(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:

@@ -25,6 +25,7 @@ from wardbook.operators.changes import update_where
 from wardbook.operators.repairs import visit_date_columns
 from wardbook.plans.ward import Ward
 from wardbook.sources.feeds import Feeds, coerce, normalise
+from wardbook.sources.layers import delta_rows, merge_layers
 from wardbook.sources.snapshots import SnapshotStore
 
 
@@ -49,14 +50,23 @@ class StoredLoad:
     store: SnapshotStore
     snapshot_id: str
     sizes: dict = field(default_factory=dict, compare=False)
+    # Table paths of a snapshot being written and not yet committed.
+    staged: dict | None = field(default=None, compare=False)
+
+    def paths(self) -> dict:
+        return self.staged if self.staged is not None else self.store.tables(self.snapshot_id)
 
     def table(self, name: str) -> DataFrame:
-        df = self.store.read(name, self.snapshot_id)
+        """A stored table: its base, plus any deltas published since."""
+        paths = self.paths()
+        df = self.store.spark.read.parquet(paths[name])
         if STATUS in df.columns:
             df = df.where(F.col(STATUS) == "accepted")
-        if name in schema.STORED:
-            df = df.select(*schema.STORED[name].fieldNames())
-        return df
+        if name not in schema.STORED:
+            return df
+        cols = schema.STORED[name].fieldNames()
+        deltas = [self.store.spark.read.parquet(paths[n]) for n in delta_names(paths, name)]
+        return merge_layers(df.select(*cols), deltas, KEYS[name], cols)
 
     @property
     def ward(self) -> Ward:
@@ -68,6 +78,52 @@ class StoredLoad:
 CLUSTER_BY = {"visits": "registration_date", "prescriptions": "end_date"}
 
 
+# A table with this many deltas is folded into a new base by the next change.
+COMPACT_AFTER = 8
+
+
+def delta_names(paths: dict, table: str) -> list:
+    """Names of the deltas of ``table`` in a snapshot, oldest first."""
+    return sorted(n for n in paths if n.startswith(f"{table}@delta:"))
+
+
+def stage_change(stored: StoredLoad, table: str, delta: DataFrame, sid: str, paths: dict) -> StoredLoad:
+    """Write a change of ``table`` for snapshot ``sid`` without publishing it.
+
+    ``delta`` holds the table's columns plus ``_deleted``, one row per
+    changed key; ``paths`` (the new snapshot's table paths) is updated in
+    place.  Once a table has :data:`COMPACT_AFTER` deltas, the change writes
+    the merged table as a new base instead.  Returns a view of the staged
+    snapshot for reading the changed tables before the commit.
+    """
+    store = stored.store
+    existing = delta_names(paths, table)
+    delta_path = store.write(sid, f"{table}_delta", delta)
+    if len(existing) + 1 >= COMPACT_AFTER:
+        cols = schema.STORED[table].fieldNames()
+        current = StoredLoad(store, sid, staged=dict(paths)).table(table)
+        new = merge_layers(current, [store.spark.read.parquet(delta_path)], KEYS[table], cols)
+        paths[table] = store.write(sid, table, new)
+        for n in existing:
+            paths.pop(n)
+    else:
+        paths[f"{table}@delta:{sid}"] = delta_path
+    return StoredLoad(store, sid, dict(stored.sizes), staged=paths)
+
+
+def publish_change(stored: StoredLoad, table: str, delta: DataFrame, extra: dict | None = None) -> StoredLoad:
+    """Publish a change of ``table`` as a delta on top of ``stored``, with the
+    ``extra`` tables (written under the ``_sid`` snapshot id it names)."""
+    extra = dict(extra or {})
+    store = stored.store
+    sid = extra.pop("_sid", None) or store.new_id()
+    paths = dict(stored.paths())
+    stage_change(stored, table, delta, sid, paths)
+    paths.update(extra)
+    store.commit(sid, paths)
+    return StoredLoad(store, sid, dict(stored.sizes))
+
+
 def _ingest_one(spark, store: SnapshotStore, sid: str, result: ing.Ingested) -> tuple:
     """Store one feed's checked records in one write, split by status.
 
@@ -204,27 +260,18 @@ def close_ongoing_visits(stored: StoredLoad, cutoff=_dt.date(2024, 1, 1), as_of=
     """Discharge every open stay registered before ``cutoff`` on ``cutoff``.
 
     Changed rows go through the visit-date repair again; other rows are
-    copied.  The new visits table is written as a new snapshot (other tables
-    carried over) and published only when complete.
+    untouched.  Only the changed rows are written, as a delta of the visits
+    table, and published as a new snapshot (other tables carried over) only
+    when complete; the previous snapshot stays readable meanwhile.
     """
-    store = stored.store
     hit = F.col("discharge_date").isNull() & (F.col("registration_date") < as_date(cutoff))
-    new = update_where(
-        stored.table("visits"),
-        hit,
+    changed = update_where(
+        stored.table("visits").where(hit),
+        F.lit(True),
         {"discharge_date": as_date(cutoff)},
         repair=lambda: visit_date_columns(as_of),
     )
-    sid = store.new_id()
-    paths = dict(store.tables(stored.snapshot_id))
-    paths["visits"] = store.write(sid, "visits", new)
-    store.commit(sid, paths)
-    return store.spark.read.parquet(paths["visits"])
-
-
-def _merge(stored: DataFrame, new_keys: DataFrame, accepted_new: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key got no new rows, plus the accepted new versions."""
-    return stored.join(new_keys, key, "left_anti").unionByName(accepted_new)
+    return publish_change(stored, "visits", delta_rows(changed)).table("visits")
 
 
 def upsert_increment(
@@ -240,7 +287,8 @@ def upsert_increment(
     A key with new rows takes its newest version, repaired and checked, and
     leaves the table if that version is rejected; other stored rows stay.
     Both the initial table and the merged one are published as snapshots;
-    rejected rows of the increment are stored with the merged table.
+    the merge writes only the increment's keys, as a delta, with the
+    increment's rejected rows.
     """
     key = KEYS[table]
     received = F.col("received_at")
@@ -252,11 +300,12 @@ def upsert_increment(
     later_rows = feed.where(received >= F.lit(cutoff))
     later = ingest(later_rows)
     new_keys = normalise(later_rows, table).select(key).where(F.col(key).isNotNull()).distinct()
-    merged = _merge(store.spark.read.parquet(base), new_keys, later.accepted, key)
+    accepted = later.accepted
+    removed = new_keys.join(accepted.select(key), key, "left_anti")
     sid1 = store.new_id()
-    paths = {table: store.write(sid1, table, merged), "rejected": store.write(sid1, "rejected", later.rejected)}
-    store.commit(sid1, paths)
-    return store.spark.read.parquet(paths[table])
+    rejected = {"rejected": store.write(sid1, "rejected", later.rejected), "_sid": sid1}
+    merged = publish_change(StoredLoad(store, sid0), table, delta_rows(accepted, removed), rejected)
+    return merged.table(table)
 
 
 def create_tables(store: SnapshotStore) -> StoredLoad:
@@ -309,34 +358,37 @@ def ingest_batch(
     checked_path = store.write(sid, f"_checked_{table}", result.checked)
     result = ing.Ingested(table, spark.read.parquet(checked_path), result.notice_rules)
     new_keys = normalise(staged, table).select(key).where(F.col(key).isNotNull()).distinct()
-    merged = _merge(stored.table(table), new_keys, result.accepted, key)
-    paths = dict(store.tables(stored.snapshot_id))
-    paths[table] = store.write(sid, table, merged)
-    paths["rejected"] = store.write(sid, "rejected", result.rejected)
-    paths["notices"] = store.write(sid, "notices", result.notices)
-    store.commit(sid, paths)
-    sizes = dict(stored.sizes)
-    if table in sizes:
-        sizes[table] = spark.read.parquet(paths[table]).count()
-    return StoredLoad(store, sid, sizes), result
+    removed = new_keys.join(result.accepted.select(key), key, "left_anti")
+    extra = {
+        "rejected": store.write(sid, "rejected", result.rejected),
+        "notices": store.write(sid, "notices", result.notices),
+        "_sid": sid,
+    }
+    new = publish_change(stored, table, delta_rows(result.accepted, removed), extra)
+    if table in new.sizes:
+        new.sizes[table] = new.table(table).count()
+    return new, result
 
 
 def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) -> DataFrame:
     """Apply a batch of raise orders and publish doctors and bands together.
 
-    Also stores one preview line per affected doctor and a notice per order
-    that reaches no doctor.  Returns one outcome row per order.
+    Only the doctors of the raised specialties (and, with ``widen``, the
+    lifted bands) are written, as deltas.  Also stores one preview line per
+    affected doctor and a notice per order that reaches no doctor.  Returns
+    one outcome row per order.
     """
     store = stored.store
     ward = stored.ward
-    new_doctors = payroll.salary_raise_apply(ward, orders, widen)
-    new_specs = payroll.salary_band_widen(ward, orders) if widen else ward.specializations
+    raised = payroll.order_status(orders).where("valid").select("specialization_id")
+    new_doctors = payroll.salary_raise_apply(ward, orders, widen).join(raised, "specialization_id", "left_semi")
     sid = store.new_id()
-    paths = dict(store.tables(stored.snapshot_id))
-    paths["doctors"] = store.write(sid, "doctors", new_doctors)
-    paths["specializations"] = store.write(sid, "specializations", new_specs)
-    doctors_after = store.spark.read.parquet(paths["doctors"])
-    outcomes_path = store.write(sid, "raise_outcomes", payroll.raise_outcomes(ward, orders, doctors_after))
+    paths = dict(stored.paths())
+    staged = stage_change(stored, "doctors", delta_rows(new_doctors), sid, paths)
+    if widen:
+        bands = payroll.salary_band_widen(ward, orders).join(raised, "specialization_id", "left_semi")
+        staged = stage_change(stored, "specializations", delta_rows(bands), sid, paths)
+    outcomes_path = store.write(sid, "raise_outcomes", payroll.raise_outcomes(ward, orders, staged.table("doctors")))
     outcomes = store.spark.read.parquet(outcomes_path)
     paths["raise_outcomes"] = outcomes_path
     paths["raise_preview"] = store.write(sid, "raise_preview", payroll.preview_lines(ward, orders))
@@ -354,16 +406,19 @@ def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) ->
 def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF) -> DataFrame:
     """Apply a batch of renewal orders and publish the new prescriptions table.
 
-    Stores a notice per refused order and per closed course.  Returns one
-    outcome row per order (status, new prescription id, courses closed).
+    Only the closed and added courses are written, as a delta of the
+    prescriptions table.  Stores a notice per refused order and per closed
+    course.  Returns one outcome row per order (status, new prescription id,
+    courses closed).
     """
     store = stored.store
     ward = stored.ward
     sid = store.new_id()
     checked_path = store.write(sid, "_renewal_checked", prescribing.prescription_requests_check(ward, orders))
     checked = store.spark.read.parquet(checked_path)
-    paths = dict(store.tables(stored.snapshot_id))
-    paths["prescriptions"] = store.write(sid, "prescriptions", prescribing.prescription_renew(ward, checked, as_of))
+    paths = dict(stored.paths())
+    delta = delta_rows(prescribing.renewal_delta(ward, checked, as_of))
+    staged = stage_change(stored, "prescriptions", delta, sid, paths)
     outcome_path = store.write(sid, "renewal_outcomes", prescribing.visit_outcome(ward, checked, as_of))
     outcomes = store.spark.read.parquet(outcome_path)
     refused = outcomes.where(F.col("status") != "ok").select(
@@ -372,16 +427,11 @@ def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF) -> D
         F.col("status").alias("code"),
         F.format_string("renewal order refused: %s", F.col("status")).alias("message"),
     )
+    # Courses that end on the reporting day in the new table but did not
+    # before: closed existing ones, and added ones closed by a later order.
     before = ward.prescriptions.select("prescription_id", F.col("end_date").alias("_old_end"))
-    after = store.spark.read.parquet(paths["prescriptions"])
-    closed = after.join(before, "prescription_id", "left").where(
-        (F.col("end_date") == as_date(as_of)) & ~F.col("_old_end").eqNullSafe(F.col("end_date"))
-    )
-    closed = closed.unionByName(
-        after.join(before, "prescription_id", "left_anti")
-        .where(F.col("end_date") == as_date(as_of))
-        .withColumn("_old_end", F.lit(None).cast("date"))
-    )
+    ending = staged.table("prescriptions").where(F.col("end_date") == as_date(as_of))
+    closed = ending.join(before, "prescription_id", "left").where(~F.col("_old_end").eqNullSafe(F.col("end_date")))
     closed_notices = closed.select(
         F.lit("prescriptions").alias("table_name"),
         F.col("prescription_id").cast("string").alias("record_key"),

@@ -1,0 +1,52 @@
+"""Tables stored as a base plus ordered deltas (merge-on-read).
+
+A change that touches few rows writes only those rows, as a delta: one row
+per changed key holding its new version, or a deletion marker
+(``_deleted``).  Reading the table takes the base without the keys any
+delta mentions - an anti-join whose small side the planner can broadcast,
+so the base is not shuffled - plus the newest delta row per key.  Writers
+fold the deltas into a new base from time to time (compaction), which
+bounds how many deltas a read merges.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DELETED = "_deleted"
+LAYER = "_layer"
+
+
+def delta_rows(rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
+    """A delta from new row versions and (optionally) keys to delete."""
+    out = rows.withColumn(DELETED, F.lit(False))
+    if deleted_keys is not None:
+        out = out.unionByName(deleted_keys.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+    return out
+
+
+def newest_delta_rows(deltas: list, key: str, cols: list) -> DataFrame:
+    """The newest row per key over ordered deltas, deletion markers kept."""
+    tagged = [d.select(*cols, DELETED, F.lit(i).alias(LAYER)) for i, d in enumerate(deltas)]
+    union = reduce(lambda a, b: a.unionByName(b), tagged)
+    others = [c for c in cols if c != key]
+    newest = union.groupBy(key).agg(F.max(F.struct(LAYER, DELETED, *others)).alias("_v"))
+    return newest.select(key, F.col(f"_v.{DELETED}").alias(DELETED), *[F.col(f"_v.{c}").alias(c) for c in others])
+
+
+def merge_layers(base: DataFrame | None, deltas: list, key: str, cols: list, keys: DataFrame | None = None) -> DataFrame:
+    """Read a layered table; with ``keys``, only those keys are read through."""
+    if keys is not None:
+        base = base.join(keys, key, "left_semi") if base is not None else None
+        deltas = [d.join(keys, key, "left_semi") for d in deltas]
+    if not deltas:
+        return base.select(*cols)
+    newest = newest_delta_rows(deltas, key, cols)
+    live = newest.where(~F.col(DELETED)).select(*cols)
+    if base is None:
+        return live
+    kept = base.select(*cols).join(newest.select(key), key, "left_anti")
+    return kept.unionByName(live)

@@ -39,6 +39,7 @@ from wardbook import schema
 from wardbook.config import KEYS
 from wardbook.operators.ingest import Ingested
 from wardbook.sources.feeds import normalise
+from wardbook.sources.layers import delta_rows, merge_layers
 from wardbook.sources.snapshots import SnapshotStore
 
 
@@ -155,25 +156,17 @@ class FeedStreamJob:
         return base, self.store.paths_between("delta", base_sid, upto)
 
     def _merged(self, base: str | None, deltas: list, keys: DataFrame | None = None) -> DataFrame:
-        """Newest row per key over the base and the deltas; deletions dropped.
+        """The table over the base and the deltas (see :mod:`wardbook.sources.layers`).
 
         With ``keys``, only those keys are read through (a semi-join before
-        the shuffle).
+        any shuffle).
         """
-        cols = schema.STORED[self.table].fieldNames()
-        parts = []
-        if base:
-            parts.append(self.spark.read.parquet(base).select(*cols, F.lit(-1).alias("_layer"), F.lit(False).alias("_deleted")))
-        for i, p in enumerate(deltas):
-            parts.append(self.spark.read.parquet(p).select(*cols, F.lit(i).alias("_layer"), "_deleted"))
-        if not parts:
-            return self.spark.createDataFrame([], schema.STORED[self.table])
-        rows = reduce(lambda a, b: a.unionByName(b), parts)
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        others = [c for c in cols if c != self.key]
-        newest = rows.groupBy(self.key).agg(F.max(F.struct("_layer", "_deleted", *others)).alias("_v"))
-        return newest.where(~F.col("_v._deleted")).select(self.key, *[F.col(f"_v.{c}").alias(c) for c in others])
+        stored = schema.STORED[self.table]
+        if base is None and not deltas:
+            return self.spark.createDataFrame([], stored)
+        base_df = self.spark.read.parquet(base) if base else None
+        delta_dfs = [self.spark.read.parquet(p) for p in deltas]
+        return merge_layers(base_df, delta_dfs, self.key, stored.fieldNames(), keys)
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of changed newest versions (idempotent)."""
@@ -186,11 +179,8 @@ class FeedStreamJob:
         result = self.validate(changed)
         keys = changed.select(key).distinct()
         new_rows = result.accepted
-        delta = (
-            keys.join(new_rows.withColumn("_deleted", F.lit(False)), key, "left")
-            .withColumn("_deleted", F.coalesce(F.col("_deleted"), F.lit(True)))
-        )
-        paths = {"delta": self.store.write(sid, "delta", delta)}
+        removed = keys.join(new_rows.select(key), key, "left_anti")
+        paths = {"delta": self.store.write(sid, "delta", delta_rows(new_rows, removed))}
         paths["rejected"] = self.store.write(sid, "rejected", result.rejected)
         paths["notices"] = self.store.write(sid, "notices", result.notices)
         if self.aggregates:
