@@ -73,7 +73,7 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
     assert rows_of(job.current("registrations_by_year").collect()) == rows_of(registrations_by_year(ld.ward).collect())
     # Replaying the last batch changes nothing.
     assert job.store.latest_id("base") is not None  # compaction happened
-    log = spark.read.parquet(f"{root}/tables/_commits").agg(F.max("snapshot_id")).first()[0]
+    log = job.store.latest_id()
     last = int(log.split("-")[1])
     before = rows_of(job.current().collect())
     staged = spark.read.parquet(f"{root}/tables/snapshots/{log}/_changed")

@@ -2,8 +2,11 @@
 
 Parquet folders cannot be updated in place, and overwriting a folder that a
 reader is using breaks the reader.  So every write goes to a fresh folder
-``<root>/snapshots/<snapshot_id>/<table>`` and becomes visible only when a
-commit row naming all of its tables is appended to ``<root>/_commits``.
+``<root>/snapshots/<snapshot_id>/<table>`` and becomes visible only when the
+commit rows naming all of its tables are written to
+``<root>/_commit_log/snapshot_id=<snapshot_id>``.  Resolving a known snapshot
+reads that one small file; committed snapshots never change, so resolved
+ones are cached.
 Readers resolve a table through the latest commit, so the previous tables
 stay readable until the new ones are complete, and a job that fails half
 way publishes nothing.  Tables a snapshot does not rewrite are carried over
@@ -35,10 +38,11 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._resolved: dict = {}
 
     @property
     def commits_path(self) -> str:
-        return f"{self.root}/_commits"
+        return f"{self.root}/_commit_log"
 
     @staticmethod
     def new_id() -> str:
@@ -55,10 +59,17 @@ class SnapshotStore:
         return p
 
     def commit(self, snapshot_id: str, paths: dict) -> None:
-        """Publish a snapshot: one append of a small commit file."""
+        """Publish a snapshot: one small commit file in the snapshot's own folder.
+
+        Writing the same snapshot again (a replayed batch) replaces its
+        commit with identical rows.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(snapshot_id, now, t, p) for t, p in sorted(paths.items())]
-        self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("append").parquet(self.commits_path)
+        rows = [(now, t, p) for t, p in sorted(paths.items())]
+        body = T.StructType([f for f in _COMMIT.fields if f.name != "snapshot_id"])
+        folder = f"{self.commits_path}/snapshot_id={snapshot_id}"
+        self.spark.createDataFrame(rows, body).coalesce(1).write.mode("overwrite").parquet(folder)
+        self._resolved.pop(snapshot_id, None)
 
     def _log(self) -> DataFrame | None:
         try:
@@ -103,16 +114,24 @@ class SnapshotStore:
         The commit log holds a handful of rows per snapshot, so reading the
         chosen snapshot's rows to the driver is bounded by its table count.
         """
-        log = self._log()
-        if log is None:
-            return {}
         if snapshot_id is None:
+            log = self._log()
+            if log is None:
+                return {}
             latest = log.orderBy(F.col("committed_at").desc(), F.col("snapshot_id").desc()).select("snapshot_id").first()
             if latest is None:
                 return {}
             snapshot_id = latest[0]
-        rows = log.where(F.col("snapshot_id") == snapshot_id).select("table_name", "path").collect()
-        return {r[0]: r[1] for r in rows}
+        if snapshot_id in self._resolved:
+            return dict(self._resolved[snapshot_id])
+        try:
+            one = self.spark.read.parquet(f"{self.commits_path}/snapshot_id={snapshot_id}")
+            rows = one.select("table_name", "path").collect()
+        except Exception:
+            return {}
+        found = {r[0]: r[1] for r in rows}
+        self._resolved[snapshot_id] = found
+        return dict(found)
 
     def read(self, table: str, snapshot_id: str | None = None) -> DataFrame:
         paths = self.tables(snapshot_id)
