@@ -58,14 +58,16 @@ def prescription_totals(ward: Ward) -> DataFrame:
     """(end - start) days times the daily amount, for courses with both dates."""
     rx = ward.prescriptions.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
     drugs = ward.small("drugs", ward.drugs.select("drug_id", "drug_name"))
-    patient_of_visit = ward.visits.select("visit_id", "patient_id")
+    # Names are attached to visits first, so prescriptions shuffle once.
+    visit_names = ward.visits.select("visit_id", "patient_id").join(
+        ward.patients.select("patient_id", "last_name"), "patient_id"
+    )
     total = (days_between(F.col("end_date"), F.col("start_date")).cast("bigint") * F.col("daily_amount")).cast(
         "bigint"
     )
     return (
         rx.join(drugs, "drug_id")
-        .join(patient_of_visit, "visit_id")
-        .join(ward.patients.select("patient_id", "last_name"), "patient_id")
+        .join(visit_names.select("visit_id", "last_name"), "visit_id")
         .select("prescription_id", "last_name", "drug_name", total.alias("total_amount"))
     )
 
