@@ -60,15 +60,15 @@ class DomainModel:
 def fit_domains(labelled: DataFrame, domain: Column, per_domain: int = 500, steps: int = 300, text: str = "text", key: str = "doc_id") -> DomainModel | None:
     """Softmax regression on at most ``per_domain`` labelled texts of each domain; None without any."""
     def patterns(texts: pa.Array) -> pa.Array:
-        return pa.array([_scaled(counts).astype(np.float32) for _, counts in letter_patterns(texts)], pa.list_(pa.float32()))
+        return pa.array([_scaled(counts).astype(np.float32).tobytes() for _, counts in letter_patterns(texts)], pa.binary())
 
     sample = sample_per_class(labelled.where(F.length(text) > 0), domain, per_domain, key)
-    rows = sample.select("_class", key, F.arrow_udf(patterns, "array<float>")(F.col(text))).collect()
+    rows = sample.select("_class", key, F.arrow_udf(patterns, "binary")(F.col(text))).collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r[0], r[1]))
     domains = sorted({r[0] for r in rows})
-    x = np.column_stack([np.array([r[2] for r in rows], np.float32), np.ones(len(rows), np.float32)])
+    x = np.column_stack([np.array([np.frombuffer(r[2], np.float32) for r in rows]), np.ones(len(rows), np.float32)])
     y = np.array([domains.index(r[0]) for r in rows])
     truth = np.eye(len(domains), dtype=np.float32)[y] / np.bincount(y)[y][:, None] / len(domains)
     weights, speed = np.zeros((x.shape[1], len(domains)), np.float32), 0.0

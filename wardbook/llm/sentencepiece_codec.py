@@ -20,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.text_bytes import blocks_of_bytes, utf8_slices
+
 SPACE = "▁"
 LONGEST = 16
+BYTES_AT_ONCE = 6_000_000  # of text whose distinct words are collected
+LETTERS_AT_ONCE = 250_000  # of distinct words in one suffix array
 NEVER = np.float64(np.inf)
 
 
@@ -180,7 +184,7 @@ class PieceTable:
         number = [None if t is None else np.array([*map(index.__getitem__, self.words.findall(" " + t))] if t else [], np.int64) for t in texts]
         words = list(index)
         parts, lengths = [np.zeros(0, np.int64)], []
-        for some in _runs_of_words(words, 1_000_000):
+        for some in _runs_of_words(words, LETTERS_AT_ONCE):
             ids, bounds = self.encode_words(some)
             parts.append(ids)
             lengths.append(np.diff(bounds))
@@ -281,8 +285,9 @@ def encode(docs: DataFrame, pieces: PieceTable, text: str = "text") -> DataFrame
         table = PieceTable.__new__(PieceTable)
         table.__dict__ = shared.value
         out = []
-        for k in range(0, len(texts), 5000):
-            out += [None if own is None else own.astype(np.int32) for own in table.encode_batch(texts[k : k + 5000].to_pylist())]
+        for first, last in blocks_of_bytes(utf8_slices(texts)[1], BYTES_AT_ONCE):
+            encoded = table.encode_batch(texts[first:last].to_pylist())
+            out += [None if own is None else own.astype(np.int32) for own in encoded]
         return pa.array(out, pa.list_(pa.int32()))
 
     return docs.withColumn("ids", F.arrow_udf(ids, "array<int>")(F.col(text)))
