@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import language_id, mixing, quality, sentencepiece_codec, simhash
+from wardbook.llm import embedding_dedup, html_text, language_id, mixing, neighbours, quality, sentencepiece_codec, simhash
 
 LANGUAGE_SAMPLE = 400  # texts per language that the identifier learns from
 QUALITY_SAMPLE = 1500  # texts per label that the quality classifier learns from
@@ -85,3 +85,20 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     encoded = sentencepiece_codec.encode(docs.select("doc_id", "text"), pieces)
     decoded = sentencepiece_codec.decode(encoded, pieces)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    graph = neighbours.build_graph(table(spark, folder, "embeddings"))
+    found = neighbours.nearest_rows(graph, F.col("member") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("member").alias("vec_id"), "score")
+
+
+def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every embedding, at a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
