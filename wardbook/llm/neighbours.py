@@ -21,7 +21,7 @@ from wardbook.llm.embedding_dedup import usable
 from wardbook.session import work_root
 
 DEGREE = 20  # neighbours kept for each node
-ROUNDS = 8  # of improvement, at most
+ROUNDS = 5  # of improvement, at most
 SETTLED = 0.01  # share of new neighbours at which the graph is done
 PLANTED = 6  # sets of random planes for the first graph
 CELL = 200  # vectors that are compared with each other there
@@ -139,7 +139,7 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
 
 
-def search(graph: Graph, queries: DataFrame, k: int = 10, width: int = 48, hops: int = 8) -> DataFrame:
+def search(graph: Graph, queries: DataFrame, k: int = 10, width: int = 320, hops: int = 12) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank, member, score.
 
     ``queries`` has query_id, vector and ``entries``, an array of nodes to start from.  In
