@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.text_bytes import in_small_batches
+
 # Elements whose text is never part of an article.
 LEFT_OUT = set("head script style noscript template nav header footer aside form button select textarea menu dialog iframe object svg math canvas audio video".split())
 # Elements that can hold an article.
@@ -139,4 +141,4 @@ def extract(pages: DataFrame, html: str = "html") -> DataFrame:
     def texts(rows: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "") for page in rows], pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(texts, "string")(F.col(html))).withColumn("n_chars", F.length("text").cast("long"))
+    return in_small_batches(pages).withColumn("text", F.arrow_udf(texts, "string")(F.col(html))).withColumn("n_chars", F.length("text").cast("long"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardbook.llm.sampling import sample_per_class
-from wardbook.llm.text_bytes import blocks_of_bytes, utf8_slices
+from wardbook.llm.text_bytes import blocks_of_bytes, in_small_batches, utf8_slices
 
 WINDOW = 240  # bytes; a multiple of every filter width
 WIDTHS = (2, 3, 5)
@@ -140,7 +140,7 @@ def sample_labelled(docs: DataFrame, per_language: int, pieces: int, text: str =
     Rows are picked by a hash of the key, so the sample does not depend on row order.
     """
     known = docs.where(F.length(text) > 0)
-    sample = sample_per_class(known, F.col(language), per_language, key)
+    sample = sample_per_class(known.select(key, text), known.select(key, F.col(language).alias("label")), per_language, key)
     span = F.greatest(F.length(text) - WINDOW, F.lit(0))
     parts = [F.substring(F.col(text), (1 + span * (i / max(1, pieces - 1))).cast("int"), F.lit(WINDOW)) for i in range(pieces)]
     rows = sample.select("_class", F.array_distinct(F.array(*parts)).alias("_parts")).collect()
@@ -204,7 +204,7 @@ def identify(docs: DataFrame, net: ByteNet | None, text: str = "text") -> DataFr
     if not languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     kind = T.StructType([T.StructField("best", T.IntegerType()), T.StructField("score", T.DoubleType())])
-    answers = docs.withColumns({"_said": F.arrow_udf(predict, kind)(F.col(text)), "_letter": has_letter})
+    answers = in_small_batches(docs).withColumns({"_said": F.arrow_udf(predict, kind)(F.col(text)), "_letter": has_letter})
     name = F.element_at(F.array(*map(F.lit, languages)), F.col("_said.best") + 1)
     return answers.withColumns({
         "lang_pred": F.when(F.col("_letter"), name).otherwise(UNKNOWN),

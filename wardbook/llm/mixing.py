@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.sampling import sample_per_class
-from wardbook.llm.text_bytes import blocks_of_bytes, utf8_slices
+from wardbook.llm.text_bytes import blocks_of_bytes, in_small_batches, utf8_slices
 from wardbook.session import work_root
 
 FEATURES = 2048
@@ -57,12 +57,15 @@ class DomainModel:
         return e / e.sum()
 
 
-def fit_domains(labelled: DataFrame, domain: Column, per_domain: int = 500, steps: int = 300, text: str = "text", key: str = "doc_id") -> DomainModel | None:
-    """Softmax regression on at most ``per_domain`` labelled texts of each domain; None without any."""
+def fit_domains(docs: DataFrame, labels: DataFrame, per_domain: int = 500, steps: int = 300, text: str = "text", key: str = "doc_id") -> DomainModel | None:
+    """Softmax regression on at most ``per_domain`` labelled texts of each domain; None without any.
+
+    ``labels`` has a row (key, label) with the domain of each document that may be learned from.
+    """
     def patterns(texts: pa.Array) -> pa.Array:
         return pa.array([_scaled(counts).astype(np.float32).tobytes() for _, counts in letter_patterns(texts)], pa.binary())
 
-    sample = sample_per_class(labelled.where(F.length(text) > 0), domain, per_domain, key)
+    sample = sample_per_class(in_small_batches(docs).where(F.length(text) > 0), labels, per_domain, key)
     rows = sample.select("_class", key, F.arrow_udf(patterns, "binary")(F.col(text))).collect()
     if not rows:
         return None
@@ -86,7 +89,7 @@ def add_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") -> D
         shares = pa.array([p for _, p in found], pa.list_(pa.float64()))
         return pa.StructArray.from_arrays([pa.array([w for w, _ in found], pa.int64()), shares], ["tokens", "posterior"])
 
-    return docs.withColumn("_mix", F.arrow_udf(of, "tokens bigint, posterior array<double>")(F.col(text)))
+    return in_small_batches(docs).withColumn("_mix", F.arrow_udf(of, "tokens bigint, posterior array<double>")(F.col(text)))
 
 
 def _rate(steps: list[list[float]], least: float) -> Column:

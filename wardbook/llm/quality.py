@@ -16,11 +16,11 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.sampling import sample_per_class
-from wardbook.llm.text_bytes import blocks_of_bytes, utf8_slices
+from wardbook.llm.text_bytes import blocks_of_bytes, in_small_batches, utf8_slices
 
 KINDS = 16
 LAGS = (1, 2, 3)
@@ -86,9 +86,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def fit(labelled: DataFrame, label: Column, per_class: int = 1500, dimensions: int = 32, text: str = "text", key: str = "doc_id") -> LabelledSpace | None:
-    """Build the space from at most ``per_class`` texts of each label (0 or 1); None without labels.
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, dimensions: int = 32, text: str = "text", key: str = "doc_id") -> LabelledSpace | None:
+    """Build the space from at most ``per_class`` texts of each label; None without labels.
 
+    ``labels`` has a row (key, label) with label 0 or 1 for documents that may be learned from.
     Terms are counted where the texts lie; only counts reach the caller.
     """
     def sparse(texts: pa.Array) -> pa.Array:
@@ -96,8 +97,7 @@ def fit(labelled: DataFrame, label: Column, per_class: int = 1500, dimensions: i
         terms = pa.array([at for at, _ in found], pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([terms, pa.array([n for _, n in found], pa.list_(pa.int64()))], ["term", "n"])
 
-    wanted = labelled.where(F.col(text).isNotNull() & label.isin(0, 1))
-    sample = sample_per_class(wanted, label.cast("int"), per_class, key)
+    sample = sample_per_class(in_small_batches(docs).where(F.col(text).isNotNull()), labels.where("label IN (0, 1)"), per_class, key)
     rows = sample.select("_class", key, F.arrow_udf(sparse, "term array<bigint>, n array<bigint>")(F.col(text)).alias("_terms")).collect()
     if not rows:
         return None
@@ -139,5 +139,5 @@ def rate(docs: DataFrame, space: LabelledSpace | None, neighbours: int = 15, thr
             out.append(space.vote(space.place(np.array(block)), neighbours))
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
-    rated = docs.withColumn("score", F.arrow_udf(score, "double")(F.col(text)))
+    rated = in_small_batches(docs).withColumn("score", F.arrow_udf(score, "double")(F.col(text)))
     return rated.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -43,10 +43,9 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_space(docs: DataFrame, labels: DataFrame) -> quality.LabelledSpace | None:
-    """Learned from the labelled documents outside the test fold.  Labels are joined by id, the last one wins ties by value."""
-    marks = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
-    known = docs.select("doc_id", "text").where(~held_out(5, 0)).join(marks, "doc_id")
-    return quality.fit(known, F.col("_quality"), QUALITY_SAMPLE)
+    """Learned from the labelled documents outside the test fold."""
+    marks = labels.where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(docs.select("doc_id", "text"), marks.join(docs.select("doc_id"), "doc_id", "left_semi"), QUALITY_SAMPLE)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +63,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def domain_model(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel | None:
     """Languages are the domains; documents marked as good are their examples."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    return mixing.fit_domains(docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi"), F.col("lang"), DOMAIN_SAMPLE)
+    domains = docs.select("doc_id", F.col("lang").alias("label")).join(good, "doc_id", "left_semi")
+    return mixing.fit_domains(docs.select("doc_id", "text"), domains, DOMAIN_SAMPLE)
 
 
 def mix_to_targets(spark: SparkSession, folder: str) -> DataFrame:

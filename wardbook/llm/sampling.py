@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def sample_per_class(rows: DataFrame, label: Column, per_class: int, key: str, salt: str = "sample") -> DataFrame:
-    """At most ``per_class`` rows for each value of ``label``, added as ``_class``.
+def sample_per_class(docs: DataFrame, labels: DataFrame, per_class: int, key: str, salt: str = "sample") -> DataFrame:
+    """At most ``per_class`` rows of ``docs`` for each value of ``label``, which is added as ``_class``.
 
-    Rows are picked by a hash of ``key``, so the sample does not depend on row
-    order or partitioning.  A first pass counts the classes (labels are few);
-    the second keeps only about as many rows as are wanted before it ranks
-    them, so no text of the rest is shuffled.  Rows without a label are left out.
+    ``labels`` has a row (key, label) for each row that may be drawn.  Rows are picked by a
+    hash of ``key``, so the sample does not depend on row order or partitioning.  Only keys
+    and labels are counted and ranked; the chosen keys, few by construction, are then sent to
+    the documents, so no text is shuffled.  Rows without a label or key are left out.
     """
-    known = rows.withColumn("_class", label).where(F.col("_class").isNotNull())
-    counts = known.groupBy(F.col("_class").alias("_of")).agg(F.count("*").alias("_rows"))
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    likely = known.join(F.broadcast(counts), F.col("_class") == F.col("_of")).withColumn("_draw", draw)
-    likely = likely.where(F.col("_draw") * F.col("_rows") < 2 * per_class + 20)
-    first = Window.partitionBy("_class").orderBy("_draw", key)
-    ranked = likely.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= per_class)
-    return ranked.drop("_of", "_rows", "_draw", "_place")
+    known = labels.select(F.col(key).alias("_key"), F.col("label").alias("_class")).where("_class IS NOT NULL AND _key IS NOT NULL").distinct()
+    draw = F.xxhash64(F.col("_key"), F.lit(salt))
+    place = F.row_number().over(Window.partitionBy("_class").orderBy(draw, "_key"))
+    chosen = known.withColumn("_place", place).where(F.col("_place") <= per_class).select("_key", "_class")
+    return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).drop("_key")

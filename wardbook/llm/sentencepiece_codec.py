@@ -13,18 +13,19 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.text_bytes import blocks_of_bytes, utf8_slices
+from wardbook.llm.text_bytes import blocks_of_bytes, in_small_batches, utf8_slices
 
 SPACE = "▁"
 LONGEST = 16
-BYTES_AT_ONCE = 6_000_000  # of text whose distinct words are collected
+BYTES_AT_ONCE = 2_000_000  # of text whose new words are collected
+WORDS_KEPT = 200_000  # with their pieces, for the texts that follow
 LETTERS_AT_ONCE = 250_000  # of distinct words in one suffix array
 NEVER = np.float64(np.inf)
 
@@ -86,6 +87,7 @@ class PieceTable:
         for row, (piece, _) in zip(self.spelled, usable, strict=True):
             row[: len(piece)] = np.searchsorted(self.letters, [ord(c) for c in piece]) + 2
         apart = "\n" if "\n" not in inner else ""
+        self.index = None
         self.words = re.compile(f" ?[^ {apart}]+| |{apart}" if apart else " ?[^ ]+| ")
 
     def fit_together(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -176,19 +178,23 @@ class PieceTable:
             run = int(i == self.space)
             if not run:
                 out.append(i)
-        return np.array(out[:-1], np.int64)
+        return np.array(out[:-1], np.int32)
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Piece ids of every text; None stays None, an empty text has no pieces."""
-        index: dict[str, int] = defaultdict(count().__next__)
+        """Piece ids of every text; None stays None, an empty text has no pieces.
+
+        Words are remembered from call to call, up to a limit.
+        """
+        if self.index is None or len(self.index) > WORDS_KEPT:
+            self.index, self.flat, self.size_of = defaultdict(count().__next__), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        index, known = self.index, len(self.index)
         number = [None if t is None else np.array([*map(index.__getitem__, self.words.findall(" " + t))] if t else [], np.int64) for t in texts]
-        words = list(index)
-        parts, lengths = [np.zeros(0, np.int64)], []
-        for some in _runs_of_words(words, LETTERS_AT_ONCE):
+        parts, lengths = [self.flat], [self.size_of]
+        for some in _runs_of_words([*islice(index, known, None)], LETTERS_AT_ONCE):
             ids, bounds = self.encode_words(some)
-            parts.append(ids)
+            parts.append(ids.astype(np.int32))
             lengths.append(np.diff(bounds))
-        flat, size = np.concatenate(parts), np.concatenate([np.zeros(0, np.int64), *lengths])
+        flat, size = self.flat, self.size_of = np.concatenate(parts), np.concatenate(lengths)
         first = np.cumsum(size) - size
         out = []
         for own in number:
@@ -279,18 +285,19 @@ def load_pieces(path: str) -> PieceTable:
 
 def encode(docs: DataFrame, pieces: PieceTable, text: str = "text") -> DataFrame:
     """Add ``ids``, the piece ids of every whole text; null for a null text.  A column of that name is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(pieces.__dict__)
+    shared = docs.sparkSession.sparkContext.broadcast(pieces.__dict__ | {"index": None})
+    task: list[PieceTable] = []  # filled once in each task
 
     def ids(texts: pa.Array) -> pa.Array:
-        table = PieceTable.__new__(PieceTable)
-        table.__dict__ = shared.value
-        out = []
+        if not task:
+            task.append(PieceTable.__new__(PieceTable))
+            task[0].__dict__ = dict(shared.value)
+        table, out = task[0], []
         for first, last in blocks_of_bytes(utf8_slices(texts)[1], BYTES_AT_ONCE):
-            encoded = table.encode_batch(texts[first:last].to_pylist())
-            out += [None if own is None else own.astype(np.int32) for own in encoded]
+            out += [None if own is None else own.astype(np.int32, copy=False) for own in table.encode_batch(texts[first:last].to_pylist())]
         return pa.array(out, pa.list_(pa.int32()))
 
-    return docs.withColumn("ids", F.arrow_udf(ids, "array<int>")(F.col(text)))
+    return in_small_batches(docs).withColumn("ids", F.arrow_udf(ids, "array<int>")(F.col(text)))
 
 
 def decode(encoded: DataFrame, pieces: PieceTable, ids: str = "ids", to: str = "decoded") -> DataFrame:
@@ -302,4 +309,4 @@ def decode(encoded: DataFrame, pieces: PieceTable, ids: str = "ids", to: str = "
         whole = [b"".join(map(table.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
         return pa.array(whole, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
-    return encoded.withColumn(to, F.arrow_udf(texts, "string")(F.col(ids)))
+    return in_small_batches(encoded).withColumn(to, F.arrow_udf(texts, "string")(F.col(ids)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.buckets import paired_blocks
 from wardbook.llm.components import connected_components, smallest_connected
-from wardbook.llm.text_bytes import utf8_slices
+from wardbook.llm.text_bytes import in_small_batches, utf8_slices
 from wardbook.session import work_root
 
 BITS = 64
@@ -57,7 +57,7 @@ def add_fingerprints(docs: DataFrame, shingle: int, text: str = "text") -> DataF
         found = [fingerprint(data[a:b].tobytes(), shingle) for a, b in zip(offsets, offsets[1:])]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
-    return docs.withColumn("fingerprint", F.arrow_udf(of, "bigint")(F.col(text)))
+    return in_small_batches(docs).withColumn("fingerprint", F.arrow_udf(of, "bigint")(F.col(text)))
 
 
 def close_pairs(queries: np.ndarray, query_block: np.ndarray, members: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+ROWS_AT_ONCE = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let the session send at most ``ROWS_AT_ONCE`` rows to Python at once, and return ``docs``.
+
+    Spark's default of 10,000 rows is meant for numbers; with whole texts, each
+    batch would take many megabytes in the executor and again in its Python worker.  A lower
+    setting of the session stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= ROWS_AT_ONCE:
+        conf.set(setting, str(ROWS_AT_ONCE))
+    return docs
 
 
 def utf8_slices(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
