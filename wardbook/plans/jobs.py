@@ -140,7 +140,7 @@ def _ingest_one(spark, store: SnapshotStore, sid: str, result: ing.Ingested) ->
     if result.table in CLUSTER_BY:
         checked = checked.sortWithinPartitions(STATUS, CLUSTER_BY[result.table])
     checked.write.mode("overwrite").partitionBy(STATUS).parquet(path)
-    stored = ing.Ingested(result.table, spark.read.parquet(path).drop(STATUS), result.notice_rules)
+    stored = ing.Ingested(result.table, spark.read.schema(checked.schema).parquet(path).drop(STATUS), result.notice_rules)
     return stored, path
 
 

@@ -430,7 +430,8 @@ def _stream_root(spark: SparkSession, name: str) -> str:
 
 
 def _run_stream(spark: SparkSession, folder: str, table: str, job, root: str, output: str | None = None) -> DataFrame:
-    stream = read_feed_stream(spark, folder, table, glob=f"{table}.parquet")
+    # A pattern that only this feed matches: it may be one file or a folder of part files.
+    stream = read_feed_stream(spark, f"{folder}/[{table[0]}]{table[1:]}.parquet", table)
     query = job.start(stream, f"{root}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,8 +75,10 @@ class SnapshotStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT).parquet(self.commits_path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing has been committed yet
 
     def latest_before(self, snapshot_id: str) -> str | None:
         """The newest committed snapshot id that sorts before ``snapshot_id``."""
@@ -126,9 +129,11 @@ class SnapshotStore:
             return dict(self._resolved[snapshot_id])
         try:
             one = self.spark.read.parquet(f"{self.commits_path}/snapshot_id={snapshot_id}")
-            rows = one.select("table_name", "path").collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
+        rows = one.select("table_name", "path").collect()
         found = {r[0]: r[1] for r in rows}
         self._resolved[snapshot_id] = found
         return dict(found)
