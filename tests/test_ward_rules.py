@@ -185,7 +185,7 @@ def test_patient_summary_and_history(spark, ward_folder):
     assert keys == sorted(keys)
     assert all(r.line for r in hist)
     text = runs.show_patient_history(spark, ward_folder).collect()
-    assert [r.line for r in text if r.request_id == 4] == ["No patient with this id."]
+    assert [r.line for r in text if r.request_id == 4] == ["This id is not registered."]
 
 
 def test_raises(spark, ward_folder):

@@ -153,10 +153,10 @@ def show_patient_history(ward: Ward, requests: DataFrame) -> DataFrame:
     summary = patient_summary(ward, requests)
     known = summary.where(F.col("status") != "unknown_patient")
     header_lines = F.array(
-        F.concat(F.lit("Patient: "), _text(F.col("first_name")), F.lit(" "), _text(F.col("last_name"))),
-        F.concat(F.lit("Date of birth: "), _text(F.col("date_of_birth"))),
-        F.concat(F.lit("Gender: "), _text(F.col("gender_text"))),
-        F.concat(F.lit("Phone number: "), F.coalesce(F.col("phone_number").cast("string"), F.lit("none"))),
+        F.concat(F.lit("Name  "), _text(F.col("first_name")), F.lit(" "), _text(F.col("last_name"))),
+        F.concat(F.lit("Born  "), _text(F.col("date_of_birth"))),
+        F.concat(F.lit("Sex   "), _text(F.col("gender_text"))),
+        F.concat(F.lit("Phone "), F.coalesce(F.col("phone_number").cast("string"), F.lit("none"))),
     )
     headers = known.select("request_id", F.posexplode(header_lines).alias("position", "line")).select(
         "request_id",
@@ -183,8 +183,8 @@ def show_patient_history(ward: Ward, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("date").alias("registration_date"),
         F.lit(None).cast("bigint").alias("visit_id"),
         F.lit(None).cast("bigint").alias("prescription_id"),
-        F.when(F.col("status") == "unknown_patient", F.lit("No patient with this id."))
-        .otherwise(F.lit("Patient has no history."))
+        F.when(F.col("status") == "unknown_patient", F.lit("This id is not registered."))
+        .otherwise(F.lit("No prescriptions on record."))
         .alias("line"),
     )
     return (

@@ -30,8 +30,8 @@ def raised(salary: Column, pct: Column) -> Column:
 
 
 def raised_cents(salary: Column, pct: Column) -> Column:
-    """Raised salary rounded to cents, halves away from zero."""
-    return F.round(raised(salary, pct), 2).cast(MONEY)
+    """Raised salary rounded to cents, halves away from zero; it may be too large for a salary until it is clamped."""
+    return F.round(raised(salary, pct), 2)
 
 
 def order_status(requests: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def salary_band_widen(ward: Ward, requests: DataFrame) -> DataFrame:
         ward.doctors.select("specialization_id", "salary")
         .join(_valid_orders(requests), "specialization_id")
         .groupBy("specialization_id")
-        .agg(F.max(raised_cents(F.col("salary"), F.col("pct"))).alias("_top"))
+        .agg(F.max(raised_cents(F.col("salary"), F.col("pct"))).cast(MONEY).alias("_top"))
     )
     s = ward.specializations.join(tops, "specialization_id", "left")
     new_max = F.when(F.col("_top") > F.col("max_salary"), F.col("_top")).otherwise(F.col("max_salary"))
@@ -142,22 +142,12 @@ def raise_outcomes(ward: Ward, requests: DataFrame, new_doctors: DataFrame) -> D
 
 
 def preview_lines(ward: Ward, requests: DataFrame) -> DataFrame:
-    """Readable preview line per order and doctor, worded by gender."""
-    p = salary_raise_preview(ward, requests)
-    pronoun = F.when(F.col("gender") == "F", F.lit("she")).otherwise(F.lit("he"))
-    line = F.concat(
-        F.lit("Doctor "),
-        F.coalesce(F.col("first_name"), F.lit("")),
-        F.lit(" "),
-        F.coalesce(F.col("last_name"), F.lit("")),
-        F.lit(" had "),
-        F.coalesce(F.col("old_salary").cast("string"), F.lit("no salary")),
-        F.lit(". Now "),
-        pronoun,
-        F.lit(" will have "),
-        F.coalesce(F.col("new_salary").cast("string"), F.lit("no salary")),
-        F.lit("."),
-    )
+    """One readable line per valid order and affected doctor: name, title by gender, both salaries."""
+    valid = order_status(requests).where("valid").select("request_id")
+    p = salary_raise_preview(ward, requests).join(valid, "request_id", "left_semi")
+    title = F.when(F.col("gender") == "F", "Ms").otherwise("Mr")
+    amount = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("unknown"))
+    line = F.concat(F.concat_ws(" ", title, "first_name", "last_name"), F.lit(": salary "), amount("old_salary"), F.lit(" -> "), amount("new_salary"))
     return p.select("request_id", "doctor_id", line.alias("line"))
 
 
