@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
@@ -29,7 +30,9 @@ def rows_of(records) -> list:
 
 def duckdb_rows(folder: str, sql: str) -> list:
     con = duckdb.connect()
-    for t in (*TABLES, *REQUEST_TABLES):
+    for t in (*TABLES, *REQUEST_TABLES, "doctor_archive"):
+        if not Path(f"{folder}/{t}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return rows_of(con.execute(sql).fetchall())
 

@@ -75,6 +75,10 @@ DOSE_LIMIT = 99
 # Days per year used to turn a span of days into an age in years.
 DAYS_PER_YEAR = 365.242199
 
+# Weights of a national id's first ten digits; their sum plus the 11th digit
+# is a multiple of 10.
+ID_WEIGHTS = (1, 3, 7, 9, 1, 3, 7, 9, 1, 3)
+
 # Century coded in a national id's month field: months 1-12 are the 1900s,
 # +20 the 2000s, +40 the 2100s, +60 the 2200s and +80 the 1800s.
 ID_CENTURIES = (1900, 2000, 2100, 2200, 1800)

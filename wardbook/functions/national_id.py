@@ -9,7 +9,7 @@ women.  All expressions stay JVM-side so they run inside whole-stage codegen.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardbook.config import ID_CENTURIES
+from wardbook.config import ID_CENTURIES, ID_WEIGHTS
 
 
 def pad_patient_id(pid: Column) -> Column:
@@ -53,6 +53,19 @@ def birth_date_from_id(pid: Column) -> Column:
     return F.when(six.rlike("^[0-9]{6}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def id_problem(pid: Column) -> Column:
+    """What is wrong with an id: length, not_digits, birth_date or check_digit (the first that applies), else NULL."""
+    total = _digits(pid, 11, 1)
+    for place, weight in enumerate(ID_WEIGHTS, start=1):
+        total = total + _digits(pid, place, 1) * weight
+    return (
+        F.when(F.length(pid) != 11, "length")
+        .when(~pid.rlike("^[0-9]{11}$"), "not_digits")
+        .when(birth_date_from_id(pid).isNull(), "birth_date")
+        .when(total % 10 != 0, "check_digit")
+    )
+
+
 def birth_date_from_id_legacy(pid: Column) -> Column:
     """Birth date as the ward's original row trigger derived it.
 

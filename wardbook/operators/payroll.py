@@ -15,13 +15,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wardbook import schema
 from wardbook.operators.changes import preview_changes
 from wardbook.operators.repairs import changed, clamp_salary
 from wardbook.plans.ward import Ward
+from wardbook.sources.feeds import normalise
 
 MONEY = "decimal(8,2)"
+LARGEST_SALARY = 999999.99
 
 
 def raised(salary: Column, pct: Column) -> Column:
@@ -110,6 +113,57 @@ def salary_band_widen(ward: Ward, requests: DataFrame) -> DataFrame:
     )
 
 
+def oversized_orders(ward: Ward, requests: DataFrame) -> DataFrame:
+    """Valid orders that would take a salary beyond what a salary column can hold."""
+    valid = order_status(requests).where("valid").select("request_id", "specialization_id", "pct")
+    too_large = F.abs(raised_cents(F.col("salary"), F.col("pct"))) > F.lit(LARGEST_SALARY).cast(MONEY)
+    return (
+        ward.doctors.select("specialization_id", "salary")
+        .join(valid, "specialization_id")
+        .where(too_large)
+        .select("request_id", "specialization_id")
+        .distinct()
+    )
+
+
+def salaries_with_bands(ward: Ward) -> DataFrame:
+    """Every doctor's salary beside the band of the specialty."""
+    bands = ward.small("specializations", ward.specializations.select("specialization_id", "min_salary", "max_salary"))
+    return ward.doctors.join(bands, "specialization_id").select(
+        "doctor_id", "specialization_id", "salary", "min_salary", "max_salary"
+    )
+
+
+def doctor_salary_history(versions: DataFrame, specializations: DataFrame) -> DataFrame:
+    """The salary of every received version of a doctor, as given and clamped to the specialty's band.
+
+    ``versions`` are rows of the doctor feed; resent rows count once.  Each
+    version holds until the doctor's next one.  Band, salary and ``clamped``
+    are NULL for an unknown specialty.
+    """
+    next_version = Window.partitionBy("doctor_id").orderBy("received_at")
+    bands = specializations.select("specialization_id", "min_salary", "max_salary", F.lit(True).alias("_known"))
+    rows = (
+        normalise(versions, "doctors")
+        .dropDuplicates(["doctor_id", "received_at"])
+        .withColumn("valid_until", F.lead("received_at").over(next_version))
+        .join(bands, "specialization_id", "left")
+    )
+    given = F.col("salary")
+    salary = F.when(F.col("_known"), clamp_salary(given, F.col("min_salary"), F.col("max_salary")))
+    return rows.select(
+        "doctor_id",
+        "received_at",
+        "valid_until",
+        "specialization_id",
+        given.alias("salary_given"),
+        "min_salary",
+        "max_salary",
+        salary.alias("salary"),
+        F.when(F.col("_known"), changed(salary, given)).alias("clamped"),
+    )
+
+
 def raise_outcomes(ward: Ward, requests: DataFrame, new_doctors: DataFrame) -> DataFrame:
     """One row per order: status and how many stored salaries it changed.
 

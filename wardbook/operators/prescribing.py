@@ -68,8 +68,16 @@ def _candidate_visits(ward: Ward, pairs: DataFrame) -> DataFrame:
     return ward.visits.select("visit_id", "patient_id").join(pairs, "patient_id")
 
 
-def _active(ward: Ward, as_of) -> DataFrame:
-    return ward.prescriptions.where(F.col("end_date") >= as_of_col(as_of))
+def _matches(end_date, as_of, match: str):
+    """Whether a course ending on ``end_date`` is one that orders end: running on the reporting day, or expired."""
+    day = as_of_col(as_of)
+    return F.coalesce({"running": end_date >= day, "expired": end_date < day}[match], F.lit(False))
+
+
+def _matching(ward: Ward, as_of, match: str = "running") -> DataFrame:
+    # Written without coalesce, so that the comparison reaches the scan.
+    day = as_of_col(as_of)
+    return ward.prescriptions.where({"running": F.col("end_date") >= day, "expired": F.col("end_date") < day}[match])
 
 
 def prior_prescriptions(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -81,80 +89,88 @@ def prior_prescriptions(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFram
     ok = _ok_orders(checked).select("request_id", "patient_id", "drug_id")
     pairs = ok.select("patient_id", "drug_id").distinct()
     cand = _candidate_visits(ward, pairs)
-    active = _active(ward, as_of).select("prescription_id", "visit_id", "drug_id", "daily_amount", "end_date")
+    active = _matching(ward, as_of).select("prescription_id", "visit_id", "drug_id", "daily_amount", "end_date")
     found = active.join(cand, ["visit_id", "drug_id"])
     return ok.join(found, ["patient_id", "drug_id"]).select(
         "request_id", "prescription_id", "visit_id", "daily_amount", "end_date"
     )
 
 
-def _sequenced_orders(ward: Ward, checked: DataFrame, as_of) -> DataFrame:
-    """Valid orders with their new prescription id and sequence facts."""
+def _sequenced_orders(ward: Ward, checked: DataFrame, as_of, match: str) -> DataFrame:
+    """Valid orders with their new prescription id and sequence facts.
+
+    ``_ends_added`` counts the courses added by earlier orders that this one
+    ends.  A running course still matches after it was ended (it ends on the
+    reporting day), an expired one does not, so there only the course of the
+    order just before can match, and existing courses only match the first order.
+    """
     ok = _ok_orders(checked).select("request_id", "visit_id", "drug_id", "patient_id", "end_date", "daily_amount")
     max_id = ward.prescriptions.select(F.coalesce(F.max("prescription_id"), F.lit(0))).scalar()
     ranked = consecutive_rank(ok, "request_id", "_rank")
     pair = Window.partitionBy("patient_id", "drug_id").orderBy("request_id")
-    earlier = pair.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.unboundedPreceding if match == "running" else -1
+    earlier = pair.rowsBetween(before, -1)
     later = pair.rowsBetween(1, Window.unboundedFollowing)
-    new_active = F.coalesce(F.col("end_date") >= as_of_col(as_of), F.lit(False))
+    new_matches = _matches(F.col("end_date"), as_of, match)
     return ranked.select(
         "*",
         (F.lit(max_id) + F.col("_rank")).alias("new_prescription_id"),
-        F.coalesce(F.sum(new_active.cast("long")).over(earlier), F.lit(0)).alias("_earlier_active"),
-        (F.count("*").over(later) > 0).alias("_has_later"),
-        new_active.alias("_new_active"),
+        F.coalesce(F.sum(new_matches.cast("long")).over(earlier), F.lit(0)).alias("_ends_added"),
+        (F.lit(match == "running") | (F.count("*").over(earlier) == 0)).alias("_ends_existing"),
+        ((F.count("*").over(later) > 0) & new_matches).alias("_ended_later"),
     )
 
 
-def _existing_active_pairs(ward: Ward, orders: DataFrame, as_of) -> DataFrame:
-    """Active existing courses of the ordered (patient, drug) pairs."""
+def _existing_matches(ward: Ward, orders: DataFrame, as_of, match: str) -> DataFrame:
+    """Existing courses of the ordered (patient, drug) pairs that orders end."""
     pairs = orders.select("patient_id", "drug_id").distinct()
     cand = _candidate_visits(ward, pairs)
-    return _active(ward, as_of).select("prescription_id", "visit_id", "drug_id").join(cand, ["visit_id", "drug_id"])
+    return _matching(ward, as_of, match).select("prescription_id", "visit_id", "drug_id").join(cand, ["visit_id", "drug_id"])
 
 
-def renewal_delta(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
-    """The prescriptions a batch of orders changes or adds, in their new state.
+def renewal_changes(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "running") -> DataFrame:
+    """The prescriptions a batch of orders ends or adds, in their new state.
 
-    Existing courses of an ordered (patient, drug) pair that are active on
-    the reporting day end that day; each valid order adds one course.  The
-    result is small (proportional to the orders), so a caller can store it
-    as a delta instead of rewriting the whole table.
+    Existing courses of an ordered (patient, drug) pair end on the reporting
+    day if they were running then (``match="running"``) or had expired before
+    (``match="expired"``); each valid order adds one course.  ``closed`` marks
+    the courses that an order ended, added ones included.  The result is
+    proportional to the orders, so a caller can store it as a delta.
     """
-    orders = _sequenced_orders(ward, checked, as_of)
-    closing = _existing_active_pairs(ward, orders, as_of).select("prescription_id").distinct()
-    closed = ward.prescriptions.join(closing, "prescription_id", "left_semi").withColumn(
-        "end_date", as_of_col(as_of)
+    cols = schema.PRESCRIPTIONS.fieldNames()
+    orders = _sequenced_orders(ward, checked, as_of, match)
+    closing = _existing_matches(ward, orders, as_of, match).select("prescription_id").distinct()
+    closed = ward.prescriptions.join(closing, "prescription_id", "left_semi").withColumns(
+        {"end_date": as_of_col(as_of), "closed": F.lit(True)}
     )
     added = orders.select(
         F.col("new_prescription_id").alias("prescription_id"),
         "drug_id",
         "visit_id",
         as_of_col(as_of).alias("start_date"),
-        F.when(F.col("_has_later") & F.col("_new_active"), as_of_col(as_of))
-        .otherwise(F.col("end_date"))
-        .alias("end_date"),
+        F.when(F.col("_ended_later"), as_of_col(as_of)).otherwise(F.col("end_date")).alias("end_date"),
         "daily_amount",
+        F.col("_ended_later").alias("closed"),
     )
-    return closed.select(*schema.PRESCRIPTIONS.fieldNames()).unionByName(added.select(*schema.PRESCRIPTIONS.fieldNames()))
+    return closed.select(*cols, "closed").unionByName(added)
 
 
-def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
+def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "running") -> DataFrame:
     """The prescriptions table after applying every valid order in request order."""
     cols = schema.PRESCRIPTIONS.fieldNames()
-    return merge_layers(ward.prescriptions, [delta_rows(renewal_delta(ward, checked, as_of))], "prescription_id", cols)
+    delta = delta_rows(renewal_changes(ward, checked, as_of, match).drop("closed"))
+    return merge_layers(ward.prescriptions, [delta], "prescription_id", cols)
 
 
-def visit_outcome(ward: Ward, checked: DataFrame, as_of=AS_OF) -> DataFrame:
+def visit_outcome(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "running") -> DataFrame:
     """Per order: status, the id of its new course and how many courses it closed."""
-    orders = _sequenced_orders(ward, checked, as_of)
+    orders = _sequenced_orders(ward, checked, as_of, match)
     existing = (
-        _existing_active_pairs(ward, orders, as_of).groupBy("patient_id", "drug_id").agg(F.count("*").alias("_existing"))
+        _existing_matches(ward, orders, as_of, match).groupBy("patient_id", "drug_id").agg(F.count("*").alias("_existing"))
     )
+    ended = F.when(F.col("_ends_existing"), F.coalesce(F.col("_existing"), F.lit(0))).otherwise(0)
     per_order = orders.join(existing, ["patient_id", "drug_id"], "left").select(
-        "request_id",
-        "new_prescription_id",
-        (F.coalesce(F.col("_existing"), F.lit(0)) + F.col("_earlier_active")).alias("_closed"),
+        "request_id", "new_prescription_id", (ended + F.col("_ends_added")).alias("_closed")
     )
     out = checked.select("request_id", "status").join(per_order, "request_id", "left")
     return out.select(

@@ -21,10 +21,10 @@ from wardbook.config import AS_OF, KEYS, TABLES
 from wardbook.functions.dates import as_date
 from wardbook.operators import ingest as ing
 from wardbook.operators import metrics, payroll, prescribing, reports
-from wardbook.operators.changes import update_where
-from wardbook.operators.repairs import visit_date_columns
+from wardbook.operators.changes import preview_changes, update_where
+from wardbook.operators.repairs import clamp_salary, repaired_birth_date, repaired_gender, visit_date_columns
 from wardbook.plans.ward import Ward
-from wardbook.sources.feeds import Feeds, coerce, normalise
+from wardbook.sources.feeds import Feeds, coerce, feeds_version, normalise
 from wardbook.sources.layers import delta_rows, merge_layers
 from wardbook.sources.snapshots import SnapshotStore
 
@@ -195,18 +195,22 @@ def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[S
     return StoredLoad(store, sid, sizes), _union(summary)
 
 
-# Loads already stored by this process, per (application, folder, as_of).
+# Loads already stored by this process, per application, folder, version of its files, reporting day and store.
 _STORED_LOADS: dict = {}
 
 
+def _load_key(spark: SparkSession, folder: str, store: SnapshotStore, as_of) -> tuple:
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), feeds_version(spark, folder), str(as_of), store.root)
+
+
 def stored_load(spark: SparkSession, folder: str, store: SnapshotStore, as_of=AS_OF, refresh: bool = False) -> StoredLoad:
     """The accepted tables of ``folder``, loaded and stored once per application.
 
     Reports over the same feeds then read the stored tables (with filter and
-    column pushdown) instead of re-running the load for every report.
-    ``refresh=True`` loads again, for feeds that changed.
+    column pushdown) instead of re-running the load for every report.  Feeds
+    whose files changed are loaded again, as with ``refresh=True``.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), str(as_of), store.root)
+    key = _load_key(spark, folder, store, as_of)
     if refresh or key not in _STORED_LOADS:
         loaded, _ = ingest_all_feeds(Feeds.read(spark, folder), store, as_of)
         _STORED_LOADS[key] = loaded
@@ -215,8 +219,7 @@ def stored_load(spark: SparkSession, folder: str, store: SnapshotStore, as_of=AS
 
 def remember_load(spark: SparkSession, folder: str, loaded: StoredLoad, as_of=AS_OF) -> None:
     """Record a load that was just stored, for later :func:`stored_load` calls."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), str(as_of), loaded.store.root)
-    _STORED_LOADS[key] = loaded
+    _STORED_LOADS[_load_key(spark, folder, loaded.store, as_of)] = loaded
 
 
 # The thirteen standing reports with the parameters the ward uses.
@@ -370,16 +373,21 @@ def ingest_batch(
     return new, result
 
 
-def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) -> DataFrame:
+def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) -> tuple[StoredLoad, DataFrame]:
     """Apply a batch of raise orders and publish doctors and bands together.
 
     Only the doctors of the raised specialties (and, with ``widen``, the
     lifted bands) are written, as deltas.  Also stores one preview line per
-    affected doctor and a notice per order that reaches no doctor.  Returns
-    one outcome row per order.
+    affected doctor and a notice per order that reaches no doctor.  With
+    ``widen``, an order that would take a salary beyond what the column holds
+    is refused.  Returns the new snapshot and one outcome row per order.
     """
     store = stored.store
     ward = stored.ward
+    refused = None
+    if widen:
+        refused = payroll.oversized_orders(ward, orders)
+        orders = orders.join(refused.select("request_id"), "request_id", "left_anti")
     raised = payroll.order_status(orders).where("valid").select("specialization_id")
     new_doctors = payroll.salary_raise_apply(ward, orders, widen).join(raised, "specialization_id", "left_semi")
     sid = store.new_id()
@@ -388,7 +396,12 @@ def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) ->
     if widen:
         bands = payroll.salary_band_widen(ward, orders).join(raised, "specialization_id", "left_semi")
         staged = stage_change(stored, "specializations", delta_rows(bands), sid, paths)
-    outcomes_path = store.write(sid, "raise_outcomes", payroll.raise_outcomes(ward, orders, staged.table("doctors")))
+    outcomes = payroll.raise_outcomes(ward, orders, staged.table("doctors"))
+    if refused is not None:
+        outcomes = outcomes.unionByName(
+            refused.withColumns({"status": F.lit("refused_too_large"), "doctors_changed": F.lit(0).cast("bigint")})
+        )
+    outcomes_path = store.write(sid, "raise_outcomes", outcomes)
     outcomes = store.spark.read.parquet(outcomes_path)
     paths["raise_outcomes"] = outcomes_path
     paths["raise_preview"] = store.write(sid, "raise_preview", payroll.preview_lines(ward, orders))
@@ -400,47 +413,102 @@ def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) ->
     )
     paths["raise_notices"] = store.write(sid, "raise_notices", notices)
     store.commit(sid, paths)
-    return outcomes
+    return StoredLoad(store, sid, dict(stored.sizes)), outcomes
 
 
-def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF, match: str = "running") -> tuple[StoredLoad, DataFrame]:
     """Apply a batch of renewal orders and publish the new prescriptions table.
 
     Only the closed and added courses are written, as a delta of the
-    prescriptions table.  Stores a notice per refused order and per closed
-    course.  Returns one outcome row per order (status, new prescription id,
-    courses closed).
+    prescriptions table; ``match`` says which courses an order ends (see
+    :func:`prescribing.renewal_changes`).  Stores a notice per refused order
+    and per closed course.  Returns the new snapshot and one outcome row per
+    order (status, new prescription id, courses closed).
     """
     store = stored.store
     ward = stored.ward
     sid = store.new_id()
-    checked_path = store.write(sid, "_renewal_checked", prescribing.prescription_requests_check(ward, orders))
-    checked = store.spark.read.parquet(checked_path)
+
+    def written(name, df):
+        return store.spark.read.parquet(store.write(sid, name, df))
+
+    checked = written("_renewal_checked", prescribing.prescription_requests_check(ward, orders))
+    changes = written("_renewal_changes", prescribing.renewal_changes(ward, checked, as_of, match))
     paths = dict(stored.paths())
-    delta = delta_rows(prescribing.renewal_delta(ward, checked, as_of))
-    staged = stage_change(stored, "prescriptions", delta, sid, paths)
-    outcome_path = store.write(sid, "renewal_outcomes", prescribing.visit_outcome(ward, checked, as_of))
-    outcomes = store.spark.read.parquet(outcome_path)
+    stage_change(stored, "prescriptions", delta_rows(changes.drop("closed")), sid, paths)
+    outcomes = written("renewal_outcomes", prescribing.visit_outcome(ward, checked, as_of, match))
     refused = outcomes.where(F.col("status") != "ok").select(
         F.lit("renewal_requests").alias("table_name"),
         F.col("request_id").cast("string").alias("record_key"),
         F.col("status").alias("code"),
         F.format_string("renewal order refused: %s", F.col("status")).alias("message"),
     )
-    # Courses that end on the reporting day in the new table but did not
-    # before: closed existing ones, and added ones closed by a later order.
-    before = ward.prescriptions.select("prescription_id", F.col("end_date").alias("_old_end"))
-    ending = staged.table("prescriptions").where(F.col("end_date") == as_date(as_of))
-    closed = ending.join(before, "prescription_id", "left").where(~F.col("_old_end").eqNullSafe(F.col("end_date")))
-    closed_notices = closed.select(
+    closed = changes.where("closed").select(
         F.lit("prescriptions").alias("table_name"),
         F.col("prescription_id").cast("string").alias("record_key"),
         F.lit("course_closed").alias("code"),
         F.format_string("course ended on %s by a renewal", F.col("end_date").cast("string")).alias("message"),
     )
-    paths["renewal_notices"] = store.write(sid, "renewal_notices", refused.unionByName(closed_notices))
-    paths["renewal_outcomes"] = outcome_path
+    paths["renewal_notices"] = store.write(sid, "renewal_notices", refused.unionByName(closed))
+    paths["renewal_outcomes"] = store.path(sid, "renewal_outcomes")
     store.commit(sid, paths)
-    return outcomes
+    return StoredLoad(store, sid, dict(stored.sizes)), outcomes
+
+
+def _repairs(table: str, as_of) -> dict:
+    """What a write to ``table`` repairs: column -> expression; doctors need their band beside them."""
+    pid = F.col("patient_id")
+    return {
+        "doctors": {"salary": clamp_salary(F.col("salary"), F.col("min_salary"), F.col("max_salary"))},
+        "patients": {
+            "gender": repaired_gender(pid, F.col("gender")),
+            "date_of_birth": repaired_birth_date(pid, F.col("date_of_birth")),
+        },
+        "visits": visit_date_columns(as_of),
+    }[table]
 
 
+def update_records(stored: StoredLoad, updates: dict, as_of=AS_OF) -> DataFrame:
+    """Change doctors, patients and visits by condition and publish the tables together.
+
+    ``updates`` maps a table to (condition, {column: new value}).  The rows
+    that meet the condition, and no others, are changed and then repaired as
+    on load, and are written as a delta.  Stores a notice per discharge that
+    the repair moved.  Returns one row per record and column whose value
+    differs afterwards, with both values as text.
+    """
+    store = stored.store
+    ward = stored.ward
+    sid = store.new_id()
+    paths = dict(stored.paths())
+    differences = []
+    for table, (condition, assignments) in updates.items():
+        key, cols = KEYS[table], schema.STORED[table].fieldNames()
+        old = ward.table(table).where(condition)
+        rows = old.withColumns(assignments)
+        if table == "doctors":
+            bands = ward.specializations.select("specialization_id", "min_salary", "max_salary")
+            rows = rows.join(ward.small("specializations", bands), "specialization_id", "left")
+        repaired = store.spark.read.parquet(store.write(sid, f"_updated_{table}", rows.withColumns(_repairs(table, as_of))))
+        new = repaired.select(*cols)
+        stage_change(stored, table, delta_rows(new), sid, paths)
+        if table == "visits":
+            moved = repaired.where("discharge_moved").select(
+                F.lit(table).alias("table_name"),
+                F.col(key).cast("string").alias("record_key"),
+                F.lit("discharge_moved").alias("code"),
+                F.format_string("discharge moved to the registration date %s", F.col("registration_date").cast("string")).alias("message"),
+            )
+            paths["update_notices"] = store.write(sid, "update_notices", moved)
+        values = [
+            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_before").cast("string").alias("old_value"), F.col(f"{c}_after").cast("string").alias("new_value"))
+            for c in cols
+            if c != key
+        ]
+        differences.append(
+            preview_changes(old, new, key)
+            .select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("record_key"), F.inline(F.array(*values)))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        )
+    store.commit(sid, paths)
+    return _union(differences)

@@ -8,20 +8,21 @@ DataFrame; jobs that store tables say so in their docstrings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as _dt
-import uuid
+import hashlib
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardbook import schema
 from wardbook.config import AS_OF
-from wardbook.operators import analytics, checks, history, metrics, payroll, prescribing, reports
+from wardbook.operators import analytics, checks, history, metrics, payroll, prescribing, reports, safety
 from wardbook.operators import ingest as ing
 from wardbook.operators import repairs as rep
 from wardbook.plans import jobs
-from wardbook.plans.ward import load
 from wardbook.plans.ward import requests as _requests
 from wardbook.session import work_root
-from wardbook.sources.feeds import Feeds
+from wardbook.sources.feeds import Feeds, feed_path, read_feed
 from wardbook.sources.snapshots import SnapshotStore
 from wardbook.streaming import live
 from wardbook.streaming.feeds import read_feed_stream
@@ -181,7 +182,21 @@ def raise_salary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
     Writes under the session's shared folder; returns one outcome per order.
     """
-    return jobs.raise_salary(_stored(spark, folder, as_of), _requests(spark, folder, "raise_requests"))
+    _, outcomes = jobs.raise_salary(_stored(spark, folder, as_of), _requests(spark, folder, "raise_requests"))
+    return outcomes
+
+
+def raise_salary_widening(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Raise salaries and lift the bands they exceed; publishes both and returns every doctor's salary and band."""
+    raised, _ = jobs.raise_salary(_stored(spark, folder, as_of), _requests(spark, folder, "raise_requests"), widen=True)
+    return payroll.salaries_with_bands(raised.ward)
+
+
+def doctor_salary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each doctor's salary over all received versions, which ``doctor_archive`` keeps in the doctor feed's layout."""
+    versions = spark.read.schema(schema.FEED["doctors"]).parquet(feed_path(folder, "doctor_archive"))
+    bands = ing.ingest_specializations(read_feed(spark, folder, "specializations")).accepted
+    return payroll.doctor_salary_history(versions, bands)
 
 
 def prescription_requests_check(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -210,44 +225,53 @@ def visit_outcome(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
     Writes under the session's shared folder; returns one outcome per order.
     """
-    return jobs.renew_prescriptions(_stored(spark, folder, as_of), _requests(spark, folder, "renewal_requests"), as_of)
+    orders = _requests(spark, folder, "renewal_requests")
+    return jobs.renew_prescriptions(_stored(spark, folder, as_of), orders, as_of)[1]
+
+
+def renew_expired_courses(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Apply the renewal orders to expired instead of running courses; publishes and returns the prescriptions."""
+    orders = _requests(spark, folder, "renewal_requests")
+    renewed, _ = jobs.renew_prescriptions(_stored(spark, folder, as_of), orders, as_of, match="expired")
+    return renewed.table("prescriptions")
 
 
 # --- load jobs, checks and repairs ----------------------------------------
 
 
-def _ingested(spark: SparkSession, folder: str, table: str, as_of=AS_OF):
-    return load(Feeds.read(spark, folder), as_of).result(table)
+def _loaded(spark: SparkSession, folder: str, table: str, as_of=AS_OF) -> DataFrame:
+    """A table of the stored load, which also holds the rejected records and the notices."""
+    return _stored(spark, folder, as_of).table(table)
 
 
-def ingest_specializations(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_specializations(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted specialties of the feed."""
-    return _ingested(spark, folder, "specializations").accepted
+    return _loaded(spark, folder, "specializations", as_of)
 
 
-def ingest_drugs(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_drugs(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted drugs of the feed."""
-    return _ingested(spark, folder, "drugs").accepted
+    return _loaded(spark, folder, "drugs", as_of)
 
 
-def ingest_doctors(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_doctors(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted doctors, newest versions, salaries clamped."""
-    return _ingested(spark, folder, "doctors").accepted
+    return _loaded(spark, folder, "doctors", as_of)
 
 
-def ingest_patients(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_patients(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted patients, ids restored, gender and birth date from the id."""
-    return _ingested(spark, folder, "patients").accepted
+    return _loaded(spark, folder, "patients", as_of)
 
 
 def ingest_visits(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted visits, newest versions, dates repaired."""
-    return _ingested(spark, folder, "visits", as_of).accepted
+    return _loaded(spark, folder, "visits", as_of)
 
 
 def ingest_prescriptions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Accepted prescriptions, newest versions."""
-    return _ingested(spark, folder, "prescriptions", as_of).accepted
+    return _loaded(spark, folder, "prescriptions", as_of)
 
 
 def ingest_all_feeds(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -269,13 +293,8 @@ def rejected_records(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
 
 
 def notice_log(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Every value the load repaired, one row per record and repair."""
-    ld = load(Feeds.read(spark, folder), as_of)
-    out = None
-    for t in ("doctors", "patients", "visits"):
-        n = ld.result(t).notices
-        out = n if out is None else out.unionByName(n)
-    return out
+    """Every value the load repaired, one row per record and repair, from the stored load."""
+    return _loaded(spark, folder, "notices", as_of)
 
 
 def run_clinical_reports(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -288,6 +307,20 @@ def close_ongoing_visits(spark: SparkSession, folder: str, as_of=AS_OF) -> DataF
     return jobs.close_ongoing_visits(_stored(spark, folder, as_of), _dt.date(2024, 1, 1), as_of)
 
 
+def update_records(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Set salaries of doctors hired since 2010, clear low phone numbers and discharge the stays of 2024; every changed value."""
+    in_2024 = F.col("registration_date").between(_dt.date(2024, 1, 1), _dt.date(2024, 12, 31))
+    updates = {
+        "doctors": (F.col("hire_date") >= _dt.date(2010, 1, 1), {"salary": F.lit("6000.00").cast("decimal(8,2)")}),
+        "patients": (
+            F.col("phone_number") < 200_000_000,
+            {"phone_number": F.lit(None).cast("int"), "date_of_birth": F.lit(_dt.date(1990, 7, 7))},
+        ),
+        "visits": (in_2024, {"discharge_date": F.lit(_dt.date(2024, 6, 30))}),
+    }
+    return jobs.update_records(_stored(spark, folder, as_of), updates, as_of)
+
+
 def upsert_visits_increment(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Store visits received before 2024-07-01, then merge the later rows."""
     feeds = Feeds.read(spark, folder)
@@ -325,6 +358,11 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_foreign_keys(Feeds.read(spark, folder))
 
 
+def check_national_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Mistyped national ids of patients and visits."""
+    return checks.check_national_ids(Feeds.read(spark, folder))
+
+
 def check_phone_range(spark: SparkSession, folder: str) -> DataFrame:
     """Phones outside the allowed range."""
     return checks.check_phone_range(Feeds.read(spark, folder))
@@ -421,12 +459,23 @@ def ambiguous_names(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return analytics.ambiguous_names(accepted_ward(spark, folder, as_of))
 
 
+def readmissions_within_days(spark: SparkSession, folder: str, days: int = 30, as_of=AS_OF) -> DataFrame:
+    """Discharges per specialty name followed by a registration of the same patient within ``days`` days."""
+    return safety.readmissions_within_days(accepted_ward(spark, folder, as_of), days)
+
+
+def prescription_overlaps(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Pairs of courses of the same drug name that one patient takes at the same time."""
+    return safety.prescription_overlaps(accepted_ward(spark, folder, as_of))
+
+
 # --- streams ----------------------------------------------------------------
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream run (its checkpoint and tables)."""
-    return f"{work_root(spark)}/wardbook/streams/{name}-{uuid.uuid4().hex[:12]}"
+def _stream_root(spark: SparkSession, folder: str, name: str, as_of=AS_OF) -> str:
+    """The folder of a stream's checkpoint and tables; the same for every run over a feed, so a stopped stream goes on."""
+    feed = hashlib.sha256(f"{folder.rstrip('/')} {as_of}".encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/wardbook/streams/{name}-{feed}"
 
 
 def _run_stream(spark: SparkSession, folder: str, table: str, job, root: str, output: str | None = None) -> DataFrame:
@@ -441,26 +490,26 @@ def _run_stream(spark: SparkSession, folder: str, table: str, job, root: str, ou
 
 def ingest_visits_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load the visit feed as a stream until all of it has arrived."""
-    root = _stream_root(spark, "visits")
+    root = _stream_root(spark, folder, "visits", as_of)
     job = live.visit_stream_job(spark, accepted_ward(spark, folder, as_of), root, as_of)
     return _run_stream(spark, folder, "visits", job, root)
 
 
 def ingest_prescriptions_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Load the prescription feed as a stream until all of it has arrived."""
-    root = _stream_root(spark, "prescriptions")
+    root = _stream_root(spark, folder, "prescriptions", as_of)
     job = live.prescription_stream_job(spark, accepted_ward(spark, folder, as_of), root)
     return _run_stream(spark, folder, "prescriptions", job, root)
 
 
 def ingest_patients_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Load the patient feed as a stream until all of it has arrived."""
-    root = _stream_root(spark, "patients")
+    root = _stream_root(spark, folder, "patients")
     return _run_stream(spark, folder, "patients", live.patient_stream_job(spark, root), root)
 
 
 def _live_report(spark: SparkSession, folder: str, report: str, as_of=AS_OF) -> DataFrame:
-    root = _stream_root(spark, report)
+    root = _stream_root(spark, folder, report, as_of)
     job = live.visit_stream_job(spark, accepted_ward(spark, folder, as_of), root, as_of, (report,))
     return _run_stream(spark, folder, "visits", job, root, report)
 

@@ -33,6 +33,12 @@ def read_requests(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema.REQUESTS[table]).parquet(feed_path(folder, table))
 
 
+def feeds_version(spark: SparkSession, folder: str) -> tuple:
+    """Number, total size and newest change of the files of all entity feeds; the files' content is not read."""
+    files = spark.read.format("binaryFile").load([feed_path(folder, t) for t in TABLES])
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime").cast("string")).first())
+
+
 # Text date layouts accepted from loosely typed batches, tried in order.  Two-
 # digit years read as 20yy.
 DATE_FORMATS = ("yyyy-MM-dd", "dd-MMM-yyyy", "dd-MMM-yy", "yyMMdd")
