@@ -17,6 +17,9 @@ def sample_per_class(docs: DataFrame, labels: DataFrame, per_class: int, key: st
     """
     known = labels.select(F.col(key).alias("_key"), F.col("label").alias("_class")).where("_class IS NOT NULL AND _key IS NOT NULL").distinct()
     draw = F.xxhash64(F.col("_key"), F.lit(salt))
+    # The smallest draws are chosen, so of each class only about twice as many rows as needed have to be ranked.
+    sizes = known.groupBy("_class").agg(F.count("*").alias("_n"))
+    early = known.join(F.broadcast(sizes), "_class").where((draw / F.lit(2.0**64) + 0.5) * F.col("_n") <= 2 * per_class + 50)
     place = F.row_number().over(Window.partitionBy("_class").orderBy(draw, "_key"))
-    chosen = known.withColumn("_place", place).where(F.col("_place") <= per_class).select("_key", "_class")
+    chosen = early.withColumn("_place", place).where(F.col("_place") <= per_class).select("_key", "_class")
     return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).drop("_key")
