@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardbook import schema
@@ -89,3 +90,25 @@ def test_many_batches_compact_into_a_new_base(spark, scratch_dir):
         assert len(jobs.delta_names(paths, "specializations")) < jobs.COMPACT_AFTER
     got = {r.specialization_id: r.specialization_name for r in stored.table("specializations").collect()}
     assert got == expected
+
+
+def test_changes_build_on_the_newest_snapshot(spark, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    stored = jobs.create_tables(store)
+    rows = {
+        "specializations": {"specialization_id": "S1", "specialization_name": "Surgery", "max_salary": Decimal(9000)},
+        "doctors": {"doctor_id": 1, "specialization_id": "S1", "first_name": "Ann", "last_name": "Lee", "gender": "F",
+                    "date_of_birth": D(1980, 1, 1), "hire_date": D(2010, 1, 1), "salary": Decimal(5000)},
+        "patients": {"patient_id": "80010112345", "first_name": "Eva", "last_name": "Nowak", "gender": "F", "date_of_birth": D(1980, 1, 1)},
+        "visits": {"visit_id": 1, "doctor_id": 1, "patient_id": "80010112345", "registration_date": D(2023, 5, 1)},
+    }
+    for table, row in rows.items():
+        stored, _ = jobs.ingest_batch(stored, table, spark.createDataFrame([row], schema.STORED[table]))
+    first, second = jobs.newest_load(store), jobs.newest_load(store)
+    jobs.raise_salary(first, spark.createDataFrame([(1, "S1", Decimal(10))], schema.RAISE_REQUESTS))
+    with pytest.raises(RuntimeError, match="another change"):
+        jobs.close_ongoing_visits(second)
+    jobs.close_ongoing_visits(jobs.newest_load(store))
+    now = jobs.newest_load(store)
+    assert now.table("doctors").first().salary == Decimal(5500)
+    assert now.table("visits").first().discharge_date == D(2024, 1, 1)

@@ -114,12 +114,7 @@ def patient_specializations(ward: Ward) -> DataFrame:
 
 def visits_by_specialization(ward: Ward) -> DataFrame:
     """Visits per specialty name; names without visits are absent."""
-    return (
-        visits_with_specialty(ward)
-        .groupBy("specialization_name")
-        .agg(F.count("*").alias("visits_number"))
-        .orderBy("specialization_name")
-    )
+    return stay_summary(ward).select("specialization_name", F.col("visits").alias("visits_number")).orderBy("specialization_name")
 
 
 def salary_statistics(ward: Ward) -> DataFrame:
@@ -204,19 +199,32 @@ def registrations_by_year(ward: Ward) -> DataFrame:
     )
 
 
-def stay_by_name(ward: Ward) -> DataFrame:
-    """specialization_name, stays and unrounded mean stay over visits with both dates."""
-    v = visits_with_specialty(ward).where(
-        F.col("registration_date").isNotNull() & F.col("discharge_date").isNotNull()
+def stay_summary(ward: Ward) -> DataFrame:
+    """Per specialty name with visits: visits, stays with both dates, and the stays' unrounded mean length.
+
+    Visits are summed per doctor before names are joined, so only one row per
+    doctor is shuffled, however many visits a doctor has.
+    """
+    both = F.col("registration_date").isNotNull() & F.col("discharge_date").isNotNull()
+    per_doctor = ward.visits.groupBy("doctor_id").agg(
+        F.count("*").alias("visits"),
+        F.count_if(both).alias("stays"),
+        F.sum(F.when(both, stay_days())).alias("days"),
     )
-    return v.groupBy("specialization_name").agg(
-        F.count("*").alias("stays"), F.avg(stay_days()).alias("average_stay")
+    return (
+        per_doctor.join(doctor_specialty(ward).drop("specialization_id"), "doctor_id")
+        .groupBy("specialization_name")
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.sum("stays").alias("stays"),
+            (F.sum("days").cast("double") / F.sum("stays")).alias("mean_stay"),
+        )
     )
 
 
 def stay_by_specialization(ward: Ward) -> DataFrame:
     """Mean stay for every specialty row (names pooled), 0 without data."""
-    stays = stay_by_name(ward).select("specialization_name", "average_stay")
+    stays = stay_summary(ward).select("specialization_name", F.col("mean_stay").alias("average_stay"))
     return (
         ward.specializations.select("specialization_id", "specialization_name")
         .join(stays, "specialization_name", "left")

@@ -52,10 +52,19 @@ class StoredLoad:
     sizes: dict = field(default_factory=dict, compare=False)
     # Table paths of a snapshot being written and not yet committed.
     staged: dict | None = field(default=None, compare=False)
+    # Changes may only be published while this is the store's newest snapshot.
+    newest: bool = field(default=False, compare=False)
 
     def paths(self) -> dict:
         return self.staged if self.staged is not None else self.store.tables(self.snapshot_id)
 
+    def publish(self, sid: str, paths: dict) -> StoredLoad:
+        """Commit a change of this snapshot as snapshot ``sid``."""
+        if self.newest and self.store.latest_id("visits") != self.snapshot_id:
+            raise RuntimeError(f"another change was published after snapshot {self.snapshot_id}; run this one again")
+        self.store.commit(sid, paths)
+        return StoredLoad(self.store, sid, dict(self.sizes), newest=self.newest)
+
     def table(self, name: str) -> DataFrame:
         """A stored table: its base, plus any deltas published since."""
         paths = self.paths()
@@ -73,6 +82,17 @@ class StoredLoad:
         return Ward(**{t: self.table(t) for t in TABLES}, sizes=dict(self.sizes))
 
 
+def newest_load(store: SnapshotStore) -> StoredLoad:
+    """The ward as last published in ``store``, for changes that build on all earlier ones.
+
+    A change made to it fails if another one was published in the meantime.
+    """
+    sid = store.latest_id("visits")
+    if sid is None:
+        raise LookupError(f"no ward has been stored under {store.root}")
+    return StoredLoad(store, sid, newest=True)
+
+
 # Column each stored fact table is clustered by inside its files, so that the
 # date filters reports push to the scan can skip whole row groups.
 CLUSTER_BY = {"visits": "registration_date", "prescriptions": "end_date"}
@@ -120,8 +140,7 @@ def publish_change(stored: StoredLoad, table: str, delta: DataFrame, extra: dict
     paths = dict(stored.paths())
     stage_change(stored, table, delta, sid, paths)
     paths.update(extra)
-    store.commit(sid, paths)
-    return StoredLoad(store, sid, dict(stored.sizes))
+    return stored.publish(sid, paths)
 
 
 def _ingest_one(spark, store: SnapshotStore, sid: str, result: ing.Ingested) -> tuple:
@@ -412,8 +431,7 @@ def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) ->
         F.format_string("no doctors in specialty %s", F.col("specialization_id")).alias("message"),
     )
     paths["raise_notices"] = store.write(sid, "raise_notices", notices)
-    store.commit(sid, paths)
-    return StoredLoad(store, sid, dict(stored.sizes)), outcomes
+    return stored.publish(sid, paths), outcomes
 
 
 def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF, match: str = "running") -> tuple[StoredLoad, DataFrame]:
@@ -451,8 +469,7 @@ def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF, matc
     )
     paths["renewal_notices"] = store.write(sid, "renewal_notices", refused.unionByName(closed))
     paths["renewal_outcomes"] = store.path(sid, "renewal_outcomes")
-    store.commit(sid, paths)
-    return StoredLoad(store, sid, dict(stored.sizes)), outcomes
+    return stored.publish(sid, paths), outcomes
 
 
 def _repairs(table: str, as_of) -> dict:
@@ -510,5 +527,5 @@ def update_records(stored: StoredLoad, updates: dict, as_of=AS_OF) -> DataFrame:
             .select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("record_key"), F.inline(F.array(*values)))
             .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         )
-    store.commit(sid, paths)
+    stored.publish(sid, paths)
     return _union(differences)
