@@ -108,3 +108,18 @@ def test_main_text_of_a_page(spark):
     found = html_text.extract(spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<nav>only</nav>")], "page_id int, html string")).orderBy("page_id").collect()
     assert found[0].text == "On rivers & lakes\nRivers run to the sea, and lakes stay where they are.\nShort."
     assert [(r.text, r.n_chars) for r in found[1:]] == [("", 0)] * 3
+
+
+PROSE = "Rivers run to the sea, and lakes stay where they are for many years."
+
+
+def test_layouts_around_an_article_do_not_hide_it():
+    # The pages are made up for the test.
+    article = f"<article><h1>On rivers</h1><p>{PROSE}</p><p>{PROSE}</p></article>"
+    side = f'<div class="sidebar"><p>{PROSE}</p></div>'
+    whole = f"On rivers\n{PROSE}\n{PROSE}"
+    assert html_text.main_text(f'<body><div class="content has-sidebar">{article}{side}</div><p>Imprint</p>') == whole
+    assert html_text.main_text(f'<body><form><div id="social">{article}</div>{side}</form>') == whole
+    assert html_text.main_text(f'<body><form><p>{PROSE}</p><p>{PROSE}</p></form>') == f"{PROSE}\n{PROSE}"
+    # A short article stays the article beside long comments.
+    assert html_text.main_text(f'<body><article><p>Short.</p></article><div class="comments"><p>{PROSE * 9}</p></div>') == "Short."

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from wardbook.llm.text_bytes import in_small_batches
 
 # Elements whose text is never part of an article.
-LEFT_OUT = set("head script style noscript template nav header footer aside form button select textarea menu dialog iframe object svg math canvas audio video".split())
+LEFT_OUT = set("head script style noscript template nav header footer aside button select textarea menu dialog iframe object svg math canvas audio video".split())
 # Elements that can hold an article.
 HOLDERS = set("html body main article section div td table center blockquote".split())
 # Elements that run within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-# Words of a class, id or role that mark menus, notices, adverts and comments.
+# Words of a class, id or role that mark menus, notices, adverts and comments; layouts around an article can have them too.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|login|"
     r"nav\w*|menu\w*|breadcrumbs?|pagination|pager|sidebar|side|widgets?|footer|masthead|topbar|toolbar|share|sharing|social|related|recommended|"
@@ -41,8 +41,9 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # holders and left-out elements: name, number, left out
+        self.open: list[tuple[str, int, bool]] = []  # holders, asides and left-out elements: name, number, left out
         self.articles: set[int] = set()
+        self.asides: set[int] = set()
         self.hidden = self.links = self.tags = self.linked = self.number = 0
         self.text: list[str] = []
 
@@ -65,15 +66,18 @@ class PageLines(HTMLParser):
         self.links = 0
         if tag in VOID:
             return
-        aside = tag in LEFT_OUT or tag not in ("html", "body", "main", "article") and any(
-            name in ("class", "id", "role") and value and ASIDE.search(value) or name == "hidden" for name, value in attrs)
+        layout = tag in ("html", "body", "main", "article")
+        left_out = tag in LEFT_OUT or not layout and any(name == "hidden" for name, _ in attrs)
+        aside = tag == "form" or not layout and any(name in ("class", "id", "role") and value and ASIDE.search(value) for name, value in attrs)
         if tag == "body":  # an unclosed head ends here
             while self.open and self.open[-1][0] != "html":
                 self.hidden -= self.open.pop()[2]
-        if aside or tag in HOLDERS:
+        if left_out or aside or tag in HOLDERS:
             self.number += 1
-            self.open.append((tag, self.number, aside))
-            self.hidden += aside
+            self.open.append((tag, self.number, left_out))
+            self.hidden += left_out
+            if aside:
+                self.asides.add(self.number)
             if tag in ("article", "main"):
                 self.articles.add(self.number)
 
@@ -85,8 +89,8 @@ class PageLines(HTMLParser):
         self.end_line()
         if any(name == tag for name, _, _ in self.open):
             while True:
-                name, _, aside = self.open.pop()
-                self.hidden -= aside
+                name, _, left_out = self.open.pop()
+                self.hidden -= left_out
                 if name == tag:
                     break
 
@@ -96,6 +100,34 @@ class PageLines(HTMLParser):
             if self.links:
                 self.linked += len(data)
 
+    def without_asides(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
+        """The lines outside forms, notices, comments and the like.
+
+        An aside that itself holds more text than there is outside all asides is
+        wrapped around the article and hides nothing.  If an article is declared
+        outside, only declared text counts, and the aside must hold MOST_OF_IT.
+        """
+        around = [self.asides.intersection(elements) for *_, elements in self.lines]
+        stated = [not self.articles.isdisjoint(elements) for *_, elements in self.lines]
+        outside = any(in_article and not asides for in_article, asides in zip(stated, around))
+        own: dict[int, int] = {0: 0}  # text by innermost aside
+        for (words, _, linked, _), asides, in_article in zip(self.lines, around, stated):
+            if in_article or not outside:
+                inner = max(asides, default=0)
+                own[inner] = own.get(inner, 0) + max(0, len(words) - linked)
+        largest = max(own, key=own.__getitem__)
+        wrappers: set[int] = set()
+        if own[largest] > (MOST_OF_IT if outside else 0.5) * (own[largest] + own[0]):
+            wrappers = next(asides for asides in around if max(asides, default=0) == largest)
+        kept, passed = [], 0
+        for (words, tags, linked, elements), asides in zip(self.lines, around):
+            if asides <= wrappers:
+                kept.append((words, tags + passed, linked, elements))
+                passed = 0
+            else:
+                passed += tags
+        return kept
+
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
     """Gaussian average along the page; weights beyond its ends are left out."""
@@ -111,26 +143,27 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.without_asides()
+    if not lines:
         return ""
-    size = np.array([len(words) for words, _, _, _ in page.lines], float)
-    linked = np.array([min(1.0, n / s) for (_, _, n, _), s in zip(page.lines, size)])
-    ratio = smoothed(size * (1 - linked) / np.array([max(1, tags) for _, tags, _, _ in page.lines]))
-    dense = (ratio >= ratio.mean() - ratio.std()) & (linked < 0.5)
+    size = np.array([len(words) for words, _, _, _ in lines], float)
+    linked = np.array([min(1.0, n / s) for (_, _, n, _), s in zip(lines, size)])
+    ratio = smoothed(size * (1 - linked) / np.array([max(1, tags) for _, tags, _, _ in lines]))
+    dense = (ratio >= ratio.mean() - ratio.std() - 1e-9) & (linked < 0.5)  # of two lines, the thinner is just at the threshold
     if not dense.any():
         return ""
     held: dict[int, float] = {}
-    for (_, _, _, around), own in zip(page.lines, size * dense):
+    for (_, _, _, around), own in zip(lines, size * dense):
         for element in around:
             held[element] = held.get(element, 0.0) + own
     enough = [element for element, own in held.items() if own >= MOST_OF_IT * (size * dense).sum()]
     article = max(enough, default=0)  # the innermost: elements are numbered as they open
-    inside = np.array([article in around or not article for _, _, _, around in page.lines])
-    if not page.articles.intersection(page.lines[int(dense.argmax())][3]):
+    inside = np.array([article in around or not article for _, _, _, around in lines])
+    if not page.articles.intersection(lines[int(dense.argmax())][3]):
         # Without an element that is declared to be an article, lines of links and thin ends do not count.
         found = np.flatnonzero(dense & inside)
         inside &= (linked < 0.5) & (np.arange(len(inside)) >= found[0]) & (np.arange(len(inside)) <= found[-1])
-    return "\n".join(words for (words, _, _, _), keep in zip(page.lines, inside) if keep)
+    return "\n".join(words for (words, _, _, _), keep in zip(lines, inside) if keep)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
