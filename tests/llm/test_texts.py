@@ -123,3 +123,15 @@ def test_layouts_around_an_article_do_not_hide_it():
     assert html_text.main_text(f'<body><form><p>{PROSE}</p><p>{PROSE}</p></form>') == f"{PROSE}\n{PROSE}"
     # A short article stays the article beside long comments.
     assert html_text.main_text(f'<body><article><p>Short.</p></article><div class="comments"><p>{PROSE * 9}</p></div>') == "Short."
+
+
+def test_articles_keep_what_is_around_their_longest_part():
+    # The pages are made up for the test.
+    menu = '<ul class="menu"><li><a href=a>Home</a></li></ul>'
+    body = f'<h1>On rivers</h1><div class="body"><p>{PROSE * 3}</p><p>{PROSE}</p></div><p>By A. Writer</p>'
+    whole = f"On rivers\n{PROSE * 3}\n{PROSE}\nBy A. Writer"
+    assert html_text.main_text(f"<body>{menu}<article>{body}</article><p>Imprint</p>") == whole
+    sections = f"<h1>On rivers</h1><div><h2>One</h2><p>{PROSE * 8}</p></div><div><h2>Two</h2><p>{PROSE}</p></div>"
+    whole = f"On rivers\nOne\n{PROSE * 8}\nTwo\n{PROSE}"
+    assert html_text.main_text(f"<body>{menu}<main>{sections}</main>") == whole
+    assert html_text.main_text(f"<body>{menu}<div>{sections}</div>") == whole

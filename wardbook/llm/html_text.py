@@ -3,8 +3,9 @@
 The standard library's streaming parser turns a page into lines, one for each
 block of text.  A line's ratio of text to tags is high in prose and low in
 menus.  The ratios are smoothed along the page with a Gaussian, and lines above a
-threshold show where the content is.  The smallest enclosing element that
-holds nearly all of it is the article; its short lines belong to it too.
+threshold show where the content is.  A declared article that holds nearly all of
+it is kept whole.  Otherwise the smallest element that holds all of it is the
+article; its headline and short lines belong to it too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from wardbook.llm.text_bytes import in_small_batches
 LEFT_OUT = set("head script style noscript template nav header footer aside button select textarea menu dialog iframe object svg math canvas audio video".split())
 # Elements that can hold an article.
 HOLDERS = set("html body main article section div td table center blockquote".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that run within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -42,7 +44,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # holders, asides and left-out elements: name, number, left out
-        self.articles: set[int] = set()
+        self.articles: dict[int, str] = {}  # declared ones: number, name
+        self.headings: set[int] = set()
         self.asides: set[int] = set()
         self.hidden = self.links = self.tags = self.linked = self.number = 0
         self.text: list[str] = []
@@ -72,14 +75,16 @@ class PageLines(HTMLParser):
         if tag == "body":  # an unclosed head ends here
             while self.open and self.open[-1][0] != "html":
                 self.hidden -= self.open.pop()[2]
-        if left_out or aside or tag in HOLDERS:
+        if left_out or aside or tag in HOLDERS or tag in HEADINGS:
             self.number += 1
             self.open.append((tag, self.number, left_out))
             self.hidden += left_out
             if aside:
                 self.asides.add(self.number)
             if tag in ("article", "main"):
-                self.articles.add(self.number)
+                self.articles[self.number] = tag
+            if tag in HEADINGS:
+                self.headings.add(self.number)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -108,7 +113,7 @@ class PageLines(HTMLParser):
         outside, only declared text counts, and the aside must hold MOST_OF_IT.
         """
         around = [self.asides.intersection(elements) for *_, elements in self.lines]
-        stated = [not self.articles.isdisjoint(elements) for *_, elements in self.lines]
+        stated = [not self.articles.keys().isdisjoint(elements) for *_, elements in self.lines]
         outside = any(in_article and not asides for in_article, asides in zip(stated, around))
         own: dict[int, int] = {0: 0}  # text by innermost aside
         for (words, _, linked, _), asides, in_article in zip(self.lines, around, stated):
@@ -156,13 +161,21 @@ def main_text(html: str) -> str:
     for (_, _, _, around), own in zip(lines, size * dense):
         for element in around:
             held[element] = held.get(element, 0.0) + own
-    enough = [element for element, own in held.items() if own >= MOST_OF_IT * (size * dense).sum()]
-    article = max(enough, default=0)  # the innermost: elements are numbered as they open
-    inside = np.array([article in around or not article for _, _, _, around in lines])
-    if not page.articles.intersection(lines[int(dense.argmax())][3]):
-        # Without an element that is declared to be an article, lines of links and thin ends do not count.
-        found = np.flatnonzero(dense & inside)
-        inside &= (linked < 0.5) & (np.arange(len(inside)) >= found[0]) & (np.arange(len(inside)) <= found[-1])
+    total = (size * dense).sum()
+    declared = [element for element in page.articles if held.get(element, 0) >= MOST_OF_IT * total]
+    if declared:  # the outermost article, or else the outermost main element
+        article = min(declared, key=lambda element: (page.articles[element] != "article", element))
+        inside = np.array([article in around for _, _, _, around in lines])
+    else:
+        article = max((element for element, own in held.items() if own == total and element not in page.headings), default=0)  # the innermost: elements are numbered as they open
+        inside = np.array([article in around or not article for _, _, _, around in lines])
+        # Lines of links and thin ends do not count, except for a headline and what is declared to be an article.
+        first, last = np.flatnonzero(dense)[[0, -1]]
+        while first and inside[first - 1] and not page.headings.isdisjoint(lines[first - 1][3]):
+            first -= 1
+        stated = np.array([not page.articles.keys().isdisjoint(around) for _, _, _, around in lines])
+        place = np.arange(len(lines))
+        inside &= stated | (linked < 0.5) & (place >= first) & (place <= last)
     return "\n".join(words for (words, _, _, _), keep in zip(lines, inside) if keep)
 
 
