@@ -44,6 +44,17 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.9 * 5 * 9
 
 
+def test_graph_has_the_true_neighbours(spark):
+    x = np.random.default_rng(4).normal(size=(3000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "vec_id long, embedding array<float>")
+    linked = {(r.node, r.to) for r in neighbours.build_graph(table).links.collect()}
+    hits = 0
+    for q in range(0, 3000, 30):
+        gaps = ((x - x[q]) ** 2).sum(axis=1)
+        hits += sum((q, int(i)) in linked for i in np.argsort(gaps)[1:11])
+    assert hits >= 0.95 * 10 * 100
+
+
 def test_conversations_come_back(spark):
     # Turns are made up; some consist of the template's own control strings.
     rows = [(1, 0, "system", "be brief"), *[(1, 1 + k, ("user", "assistant")[k % 2], f"turn {k} " + "word " * (k * 7 % 60)) for k in range(200)],

@@ -9,6 +9,7 @@ nodes towards ever closer ones.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +21,10 @@ from pyspark.sql.window import Window
 from wardbook.llm.embedding_dedup import usable
 from wardbook.session import work_root
 
-DEGREE = 20  # neighbours kept for each node
-ROUNDS = 5  # of improvement, at most
+DEGREE = 48  # neighbours kept for each node; with fewer, the graph settles far from the true neighbours in large tables
 SETTLED = 0.01  # share of new neighbours at which the graph is done
 PLANTED = 6  # sets of random planes for the first graph
 CELL = 200  # vectors that are compared with each other there
-OFFERS = 5  # new neighbours a node is offered at once by one place
 
 
 @dataclass
@@ -62,7 +61,7 @@ def _offers(batches):
             gap = np.maximum(square[:, None] + square - 2 * (rows @ rows.T), 0)
             new = fresh[a:b]
             gap[~(new[:, None] | new) | (gap >= reach[a:b, None]) | (ids[a:b, None] == ids[a:b])] = np.inf
-            k = min(OFFERS, n - 1)
+            k = min(DEGREE, n - 1)  # a node keeps no more than that from all groups together
             near = np.argpartition(gap, k - 1, axis=1)[:, :k] if k else np.zeros((n, 0), np.int64)
             at, rank = np.nonzero(np.take_along_axis(gap, near, axis=1) < np.inf)
             other = near[at, rank]
@@ -76,7 +75,13 @@ def _offers(batches):
 def _compare(groups: DataFrame, key: list[str]) -> DataFrame:
     """Offers from all groups; ``groups`` has id, vector, reach, fresh and the group's key."""
     members = groups.groupBy(*key).agg(F.collect_list(F.struct("id", "vector", "reach", "fresh")).alias("members")).where(F.size("members") > 1)
-    return members.select("members").mapInArrow(_offers, "node bigint, to bigint, gap float").groupBy("node", "to").agg(F.min("gap").alias("gap"))
+    return members.select("members").mapInArrow(_offers, "node bigint, to bigint, gap float").withColumn("fresh", F.lit(True))
+
+
+def _closest(links: DataFrame) -> DataFrame:
+    """The links each node keeps; one that was there before is not fresh."""
+    once = links.repartition("node").groupBy("node", "to").agg(F.min("gap").alias("gap"), F.min("fresh").alias("fresh"))
+    return _smallest(once, ["node"], ["gap", "to"], DEGREE).checkpoint()
 
 
 def _first_links(nodes: DataFrame, count: int) -> DataFrame:
@@ -107,26 +112,24 @@ def build_graph(rows: DataFrame, vector: str = "embedding", key: str = "vec_id")
 
     Rows with equal vectors are one node.  Vectors that are null, zero or not
     finite, and rows with a null key, take no part.  Vectors of different lengths are never neighbours.  Each round is
-    checkpointed in the shared folder.
+    checkpointed in the shared folder.  Rounds go on until hardly any link is new.
     """
     work_root(rows.sparkSession)
     valid = rows.select(F.col(key).alias("member"), F.col(vector).alias("vector")).where(usable(F.col("vector")) & F.col("member").isNotNull())
     nodes = valid.groupBy("vector").agg(F.min("member").alias("id")).select("id", "vector").checkpoint()
     copies = valid.join(nodes, "vector").select("id", "member")
     count = nodes.count()
-    links = _smallest(_first_links(nodes, count), ["node"], ["gap", "to"], DEGREE).withColumn("fresh", F.lit(True)).checkpoint()
-    for turn in range(ROUNDS):
+    links = _closest(_first_links(nodes, count))
+    for turn in itertools.count():
         # Of the links that lead to a node, as many as it has itself are drawn: a popular node stays small.
         draw = F.xxhash64("node", "to", F.lit(turn))
         drawn = _smallest(links.withColumn("_draw", draw), ["to"], ["_draw"], DEGREE)
         reach = links.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.max("gap")).otherwise(float("inf")).alias("reach"))
-        near = drawn.select(F.col("to").alias("centre"), "node", "fresh").unionByName(drawn.select(F.col("node").alias("centre"), F.col("to").alias("node"), "fresh"))
+        near = drawn.select(F.col("to").alias("centre"), "node", "fresh").unionByName(links.select(F.col("node").alias("centre"), F.col("to").alias("node"), "fresh"))
         near = near.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
         known = nodes.join(reach, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach"))
         offers = _compare(near.join(known, F.col("node") == F.col("id")), ["centre"])
-        both = links.select("node", "to", "gap", F.lit(False).alias("fresh")).unionByName(offers.withColumn("fresh", F.lit(True)))
-        once = both.groupBy("node", "to").agg(F.min("gap").alias("gap"), F.min("fresh").alias("fresh"))
-        links = _smallest(once, ["node"], ["gap", "to"], DEGREE).checkpoint()
+        links = _closest(links.withColumn("fresh", F.lit(False)).unionByName(offers))
         new, total = links.agg(F.count_if("fresh"), F.count("*")).first()
         if new <= SETTLED * total:
             break
@@ -139,7 +142,7 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
 
 
-def search(graph: Graph, queries: DataFrame, k: int = 10, width: int = 320, hops: int = 12) -> DataFrame:
+def search(graph: Graph, queries: DataFrame, k: int = 10, width: int = 320) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank, member, score.
 
     ``queries`` has query_id, vector and ``entries``, an array of nodes to start from.  In
@@ -157,7 +160,7 @@ def search(graph: Graph, queries: DataFrame, k: int = 10, width: int = 320, hops
 
     pool = measured(queries.select("query_id", F.explode("entries").alias("node")).distinct())
     pool = _smallest(pool, ["query_id"], ["score", "node"], width).checkpoint()
-    for _ in range(hops):
+    while True:
         ahead = pool.where("NOT visited").join(roads, "node").select("query_id", F.col("to").alias("node")).distinct()
         ahead = ahead.join(pool, ["query_id", "node"], "left_anti")
         pool = _smallest(pool.withColumn("visited", F.lit(True)).unionByName(measured(ahead)), ["query_id"], ["score", "node"], width).checkpoint()
