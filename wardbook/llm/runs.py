@@ -8,17 +8,21 @@ whole tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import embedding_dedup, html_text, language_id, mixing, neighbours, quality, sentencepiece_codec, simhash
+from wardbook.llm import embedding_dedup, html_text, language_id, mixing, neighbours, quality, sentencepiece_codec, simhash, token_files
+from wardbook.session import work_root
 
 LANGUAGE_SAMPLE = 400  # texts per language that the identifier learns from
 QUALITY_SAMPLE = 1500  # texts per label that the quality classifier learns from
 DOMAIN_SAMPLE = 500  # texts per domain that the mixing classifier learns from
 TARGET_WEIGHTS = {"en": 0.61, "de": 0.13, "fr": 0.13, "es": 0.13}
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_MODEL = "word_bpe_49k.json"
+END_ID = 2  # closes each document in stored token ids
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,6 +91,17 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
 
 
+def store_token_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Store the token ids of all documents in a new folder, and read back where each one lies and its checksum.
+
+    ``model`` is a tokenizer's JSON file, by default the 49k word model in the folder TOKENIZER_DIR.
+    """
+    stored = f"{work_root(spark)}/wardbook/token-ids/{uuid.uuid4().hex}"
+    tokenizer = model or os.path.join(os.environ["TOKENIZER_DIR"], WORD_MODEL)
+    token_files.write_corpus(table(spark, folder, "documents"), stored, tokenizer, END_ID, alike=True)
+    return token_files.read_checksums(spark, stored)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
     graph = neighbours.build_graph(table(spark, folder, "embeddings"))
