@@ -73,10 +73,10 @@ def test_update_where_repairs_changed_rows_only(spark):
     assert [(r.visit_id, r.discharge_date_before, r.discharge_date_after) for r in diff] == [(1, None, cutoff)]
 
 
-def test_many_batches_compact_into_a_new_base(spark, scratch_dir):
+def test_many_batches_of_one_table(spark, scratch_dir):
     stored = jobs.create_tables(SnapshotStore(spark, scratch_dir))
     expected = {}
-    for i in range(jobs.COMPACT_AFTER + 2):
+    for i in range(5):
         rows = [(f"S{i}", f"Name {i}", None, None), ("S0", f"Renamed {i}", None, None)]
         if i == 3:
             rows.append(("S1", None, None, None))  # a rejected newer version removes S1
@@ -86,8 +86,6 @@ def test_many_batches_compact_into_a_new_base(spark, scratch_dir):
         expected["S0"] = f"Renamed {i}"
         if i == 3:
             expected.pop("S1")
-        paths = stored.paths()
-        assert len(jobs.delta_names(paths, "specializations")) < jobs.COMPACT_AFTER
     got = {r.specialization_id: r.specialization_name for r in stored.table("specializations").collect()}
     assert got == expected
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import rows_of
+from wardbook import schema
+from wardbook.operators.ingest import as_received
 from wardbook.operators.numbering import consecutive_rank
 from wardbook.plans import runs
 from wardbook.plans.ward import load
@@ -55,7 +57,6 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
     ld = load(Feeds.read(spark, folder))
     root = f"{scratch_dir}/stream"
     job = live.visit_stream_job(spark, runs.accepted_ward(spark, folder), root, reports=("registrations_by_year",))
-    job.compact_every = 2
     files = sorted(glob.glob(f"{source}/*/*.parquet"))
     stream_dir = f"{scratch_dir}/landing"
     os.makedirs(stream_dir)
@@ -72,14 +73,12 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
 
     assert rows_of(job.current("registrations_by_year").collect()) == rows_of(registrations_by_year(ld.ward).collect())
     # Replaying the last batch changes nothing.
-    assert job.store.latest_id("base") is not None  # compaction happened
-    log = job.store.latest_id()
-    last = int(log.split("-")[1])
-    before = rows_of(job.current().collect())
-    staged = spark.read.parquet(f"{root}/tables/snapshots/{log}/_changed")
-    changed = spark.createDataFrame(staged.collect(), staged.schema)
-    job.process(changed, last)
-    assert rows_of(job.current().collect()) == before
+    batches = sorted(int(p.split("batch=")[1]) for p in glob.glob(f"{root}/checked/batch=*"))
+    assert len(batches) == 4
+    before = rows_of(job.current().collect()), rows_of(job.current("registrations_by_year").collect())
+    kept = spark.read.parquet(f"{root}/checked/batch={batches[-1]}")
+    job.process(spark.createDataFrame(as_received(kept, "visits").collect(), schema.FEED["visits"]), batches[-1])
+    assert (rows_of(job.current().collect()), rows_of(job.current("registrations_by_year").collect())) == before
 
 
 QUERIES = [
@@ -90,7 +89,7 @@ LAZY = [
     n for n in QUERIES
     if not n.endswith("_stream") and n not in {
         "ingest_all_feeds", "run_clinical_reports", "close_ongoing_visits", "raise_salary", "visit_outcome",
-        "upsert_visits_increment", "upsert_patients_increment",
+        "upsert_visits_increment", "upsert_patients_increment", "ingest_all_feeds_increment",
     }
 ]
 

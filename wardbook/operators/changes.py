@@ -50,3 +50,17 @@ def preview_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     for c in cols:
         differs = differs | ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
     return j.where(differs).drop("_in_before", "_in_after")
+
+
+def replace_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The table with ``rows`` in place of the rows that have the same key, and new keys added."""
+    return table.join(rows.select(key), key, "left_anti").unionByName(rows.select(*table.columns))
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys whose row differs between two versions: ``key``, ``was_there`` and ``is_there``."""
+    others = [c for c in before.columns if c != key]
+    old = before.select(key, F.struct(*others).alias("_old"))
+    new = after.select(key, F.struct(*others).alias("_new"))
+    differing = old.join(new, key, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return differing.select(key, F.col("_old").isNotNull().alias("was_there"), F.col("_new").isNotNull().alias("is_there"))

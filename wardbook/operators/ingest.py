@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardbook import schema
 from wardbook.config import DOSE_LIMIT, KEYS, PHONE_MAX, PHONE_MIN
@@ -45,7 +46,6 @@ class Ingested:
 
     table: str
     checked: DataFrame
-    notice_rules: tuple
 
     @property
     def key(self) -> str:
@@ -80,7 +80,7 @@ class Ingested:
                 F.lit(code).alias("code"),
                 message.alias("message"),
             )
-            for code, flag, message in self.notice_rules
+            for code, flag, message in notice_rules(self.table)
         ]
         if not parts:
             return acc.sparkSession.createDataFrame([], schema.NOTICES)
@@ -90,6 +90,28 @@ class Ingested:
         return out
 
 
+def notice_rules(table: str) -> list:
+    """(code, flag, message) of each repair that the load of ``table`` makes."""
+    text = lambda c: F.col(c).cast("string")
+    if table == "doctors":
+        message = F.format_string("salary clamped from %s to %s", text("_salary_given"), text("salary"))
+        return [("salary_clamped", changed(F.col("salary"), F.col("_salary_given")), message)]
+    if table == "patients":
+        gender = F.format_string("gender set to %s from the id (was %s)", F.col("gender"), F.col("_gender_given"))
+        birth = F.format_string("birth date set to %s from the id (was %s)", text("date_of_birth"), text("_dob_given"))
+        return [
+            ("gender_set", changed(F.col("gender"), F.col("_gender_given")), gender),
+            ("birth_date_set", changed(F.col("date_of_birth"), F.col("_dob_given")), birth),
+        ]
+    if table == "visits":
+        moved = F.format_string("discharge date %s preceded registration; set to %s", text("_discharge_given"), text("discharge_date"))
+        return [
+            ("registration_defaulted", F.col("_defaulted"), F.format_string("missing registration date set to %s", text("registration_date"))),
+            ("discharge_moved", F.col("_moved"), moved),
+        ]
+    return []
+
+
 def reasons(*rules: tuple[Column, str]) -> Column:
     """Array of the codes whose condition is true; NULL conditions pass."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in rules]))
@@ -133,7 +155,7 @@ def ingest_specializations(raw: DataFrame) -> Ingested:
             *width_rules({"specialization_id": 10, "specialization_name": 15}),
         ),
     )
-    return Ingested("specializations", checked, ())
+    return Ingested("specializations", checked)
 
 
 def ingest_drugs(raw: DataFrame) -> Ingested:
@@ -146,7 +168,7 @@ def ingest_drugs(raw: DataFrame) -> Ingested:
             *width_rules({"drug_name": 20, "drug_description": 200, "dosage_method": 50}),
         ),
     )
-    return Ingested("drugs", checked, ())
+    return Ingested("drugs", checked)
 
 
 def ingest_doctors(raw: DataFrame, specializations: DataFrame) -> Ingested:
@@ -179,11 +201,7 @@ def ingest_doctors(raw: DataFrame, specializations: DataFrame) -> Ingested:
             phone_rule(),
         ).alias(REASONS),
     )
-    clamped = changed(F.col("salary"), F.col("_salary_given"))
-    msg = F.format_string(
-        "salary clamped from %s to %s", F.col("_salary_given").cast("string"), F.col("salary").cast("string")
-    )
-    return Ingested("doctors", checked, (("salary_clamped", clamped, msg),))
+    return Ingested("doctors", checked)
 
 
 def ingest_patients(raw: DataFrame, mode: str = "standard") -> Ingested:
@@ -219,28 +237,7 @@ def ingest_patients(raw: DataFrame, mode: str = "standard") -> Ingested:
             phone_rule(),
         ).alias(REASONS),
     )
-    gender_set = changed(F.col("gender"), F.col("_gender_given"))
-    dob_set = changed(F.col("date_of_birth"), F.col("_dob_given"))
-    return Ingested(
-        "patients",
-        checked,
-        (
-            (
-                "gender_set",
-                gender_set,
-                F.format_string("gender set to %s from the id (was %s)", F.col("gender"), F.col("_gender_given")),
-            ),
-            (
-                "birth_date_set",
-                dob_set,
-                F.format_string(
-                    "birth date set to %s from the id (was %s)",
-                    F.col("date_of_birth").cast("string"),
-                    F.col("_dob_given").cast("string"),
-                ),
-            ),
-        ),
-    )
+    return Ingested("patients", checked)
 
 
 def ingest_visits(raw: DataFrame, doctors: DataFrame, patients: DataFrame, as_of) -> Ingested:
@@ -265,26 +262,7 @@ def ingest_visits(raw: DataFrame, doctors: DataFrame, patients: DataFrame, as_of
             unknown_rule("patient_id", "_has_patient"),
         ).alias(REASONS),
     )
-    return Ingested(
-        "visits",
-        checked,
-        (
-            (
-                "registration_defaulted",
-                F.col("_defaulted"),
-                F.format_string("missing registration date set to %s", F.col("registration_date").cast("string")),
-            ),
-            (
-                "discharge_moved",
-                F.col("_moved"),
-                F.format_string(
-                    "discharge date %s preceded registration; set to %s",
-                    F.col("_discharge_given").cast("string"),
-                    F.col("discharge_date").cast("string"),
-                ),
-            ),
-        ),
-    )
+    return Ingested("visits", checked)
 
 
 def ingest_prescriptions(raw: DataFrame, drugs: DataFrame, visits: DataFrame) -> Ingested:
@@ -302,4 +280,43 @@ def ingest_prescriptions(raw: DataFrame, drugs: DataFrame, visits: DataFrame) ->
             (F.abs(F.col("daily_amount")) > DOSE_LIMIT, "daily_amount:range"),
         ).alias(REASONS),
     )
-    return Ingested("prescriptions", checked, ())
+    return Ingested("prescriptions", checked)
+
+
+# Values that the checked records keep as they were received, because a repair may change them ...
+RECEIVED = {
+    "doctors": {"salary": "_salary_given"},
+    "patients": {"gender": "_gender_given", "date_of_birth": "_dob_given"},
+    "visits": {"registration_date": "IF(_defaulted, NULL, registration_date)", "discharge_date": "_discharge_given"},
+}
+# ... and the same columns for a row that no repair has changed.
+UNREPAIRED = {
+    "doctors": {"_salary_given": "salary"},
+    "patients": {"_gender_given": "gender", "_dob_given": "date_of_birth"},
+    "visits": {"_defaulted": "false", "_moved": "false", "_discharge_given": "discharge_date"},
+}
+
+# Types of those columns.
+MORE_COLUMNS = {
+    "doctors": "_salary_given decimal(8,2)",
+    "patients": "_gender_given string, _dob_given date",
+    "visits": "_defaulted boolean, _moved boolean, _discharge_given date",
+}
+
+
+def checked_schema(table: str) -> T.StructType:
+    """Columns of a table's checked records: those of its feed, the ones above and the failing rules."""
+    more = T.StructType.fromDDL(MORE_COLUMNS[table]).fields if table in MORE_COLUMNS else []
+    return T.StructType([*schema.FEED[table].fields, *more, T.StructField(REASONS, T.ArrayType(T.StringType()))])
+
+
+def as_received(checked: DataFrame, table: str) -> DataFrame:
+    """Checked records in their feed's layout again, without the repairs, so that they can be checked anew."""
+    given = RECEIVED.get(table, {})
+    return checked.select(*[F.expr(given.get(c, c)).alias(c) for c in schema.FEED[table].fieldNames()])
+
+
+def as_checked(rows: DataFrame, table: str) -> DataFrame:
+    """Accepted rows, with ``received_at`` if the feed has it, in the layout of checked records."""
+    more = {c: F.expr(e) for c, e in UNREPAIRED.get(table, {}).items()}
+    return rows.withColumns(more | {REASONS: F.array().cast("array<string>")})

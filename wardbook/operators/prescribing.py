@@ -26,9 +26,9 @@ from pyspark.sql.window import Window
 from wardbook import schema
 from wardbook.config import AS_OF
 from wardbook.functions.dates import as_of_col
+from wardbook.operators.changes import replace_rows
 from wardbook.operators.numbering import consecutive_rank
 from wardbook.plans.ward import Ward
-from wardbook.sources.layers import delta_rows, merge_layers
 
 
 def prescription_requests_check(ward: Ward, requests: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def renewal_changes(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "r
     day if they were running then (``match="running"``) or had expired before
     (``match="expired"``); each valid order adds one course.  ``closed`` marks
     the courses that an order ended, added ones included.  The result is
-    proportional to the orders, so a caller can store it as a delta.
+    proportional to the orders, so a caller should store it before using it twice.
     """
     cols = schema.PRESCRIPTIONS.fieldNames()
     orders = _sequenced_orders(ward, checked, as_of, match)
@@ -157,9 +157,7 @@ def renewal_changes(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "r
 
 def prescription_renew(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "running") -> DataFrame:
     """The prescriptions table after applying every valid order in request order."""
-    cols = schema.PRESCRIPTIONS.fieldNames()
-    delta = delta_rows(renewal_changes(ward, checked, as_of, match).drop("closed"))
-    return merge_layers(ward.prescriptions, [delta], "prescription_id", cols)
+    return replace_rows(ward.prescriptions, renewal_changes(ward, checked, as_of, match), "prescription_id")
 
 
 def visit_outcome(ward: Ward, checked: DataFrame, as_of=AS_OF, match: str = "running") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Patient-safety reports: early readmissions and overlapping drug courses."""
+"""Patient-safety reports: early readmissions, overlapping drug courses, unusual doses and treatment episodes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardbook.functions.dates import days_between
+from wardbook.config import AS_OF
+from wardbook.functions.dates import age_years, days_between
+from wardbook.operators.analytics import active_prescriptions_as_of
+from wardbook.operators.metrics import AGE_MAX, AGE_MIN
 from wardbook.plans.ward import Ward
 
 # Courses are matched within periods of this many days, so that one patient's
@@ -88,3 +91,20 @@ def prescription_overlaps(ward: Ward) -> DataFrame:
         overlap_end.alias("overlap_end"),
         days_between(overlap_end, F.col("overlap_start")).alias("overlap_days"),
     )
+
+
+def unusual_doses(ward: Ward, as_of=AS_OF, span: int = 5, factor: int = 2) -> DataFrame:
+    """Running courses with a daily dose of more than ``factor`` times the average for patients of similar age.
+
+    Similar means at most ``span`` years younger or older.  Averages come from the SQL function
+    ``average_dose_for_ages`` (see :mod:`wardbook.plans.sql_functions`), which must be registered.  It is asked once for each
+    drug name and age that occurs, so its work does not grow with the courses.  Courses without an average are left out.
+    """
+    active = active_prescriptions_as_of(ward, as_of).where("daily_amount IS NOT NULL").select("prescription_id", "patient_id", "drug_name", "daily_amount")
+    age = F.floor(age_years(as_of, F.col("date_of_birth"))).cast("int")
+    courses = active.join(ward.patients.select("patient_id", age.alias("age")), "patient_id")
+    bounds = f"drug_name, CAST(greatest(age - {span}, {AGE_MIN}) AS DOUBLE), CAST(least(age + {span}, {AGE_MAX}) AS DOUBLE)"
+    averages = courses.select("drug_name", "age").distinct().selectExpr(
+        "drug_name", "age", f"average_dose_for_ages({bounds}) AS average_dose", f"dose_status_for_ages({bounds}) AS status")
+    found = courses.join(averages.where("status = 'ok'").drop("status"), ["drug_name", "age"])
+    return found.where(F.col("daily_amount") > factor * F.col("average_dose")).select("prescription_id", "patient_id", "drug_name", "age", "daily_amount", "average_dose")

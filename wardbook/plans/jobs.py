@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import schema
-from wardbook.config import AS_OF, KEYS, TABLES
+from wardbook.config import AS_OF, KEYS, REFERENCES, TABLES
 from wardbook.functions.dates import as_date
 from wardbook.operators import ingest as ing
 from wardbook.operators import metrics, payroll, prescribing, reports
-from wardbook.operators.changes import preview_changes, update_where
+from wardbook.operators.changes import preview_changes, row_changes, update_where
 from wardbook.operators.repairs import clamp_salary, repaired_birth_date, repaired_gender, visit_date_columns
 from wardbook.plans.ward import Ward
 from wardbook.sources.feeds import Feeds, coerce, feeds_version, normalise
-from wardbook.sources.layers import delta_rows, merge_layers
 from wardbook.sources.snapshots import SnapshotStore
 
 
@@ -38,13 +37,12 @@ STATUS = "_status"
 
 @dataclass(frozen=True)
 class StoredLoad:
-    """Where a full load put its tables.
+    """Where a load, a delivery or a change put its tables.
 
-    Entity tables of a load are stored as their checked records,
+    Each entity table is a complete Parquet table of its checked records,
     partitioned by ``_status`` (``accepted`` or ``rejected``); reading a
     table keeps the accepted partition (partition pruning skips the other)
-    and the stored columns (column pruning skips the rest).  Tables written
-    later by table changes are plain and are read as they are.
+    and the stored columns (column pruning skips the rest).
     """
 
     store: SnapshotStore
@@ -65,17 +63,20 @@ class StoredLoad:
         self.store.commit(sid, paths)
         return StoredLoad(self.store, sid, dict(self.sizes), newest=self.newest)
 
+    def _records(self, name: str) -> DataFrame:
+        # With the schema given, a table without any row can be read as well.
+        kind = ing.checked_schema(name).add(STATUS, "string")
+        return self.store.spark.read.schema(kind).parquet(self.paths()[name])
+
+    def checked(self, name: str) -> DataFrame:
+        """All current records of an entity table, rejected ones included."""
+        return self._records(name).drop(STATUS)
+
     def table(self, name: str) -> DataFrame:
-        """A stored table: its base, plus any deltas published since."""
-        paths = self.paths()
-        df = self.store.spark.read.parquet(paths[name])
-        if STATUS in df.columns:
-            df = df.where(F.col(STATUS) == "accepted")
+        """A stored table; of an entity table, its accepted rows."""
         if name not in schema.STORED:
-            return df
-        cols = schema.STORED[name].fieldNames()
-        deltas = [self.store.spark.read.parquet(paths[n]) for n in delta_names(paths, name)]
-        return merge_layers(df.select(*cols), deltas, KEYS[name], cols)
+            return self.store.spark.read.parquet(self.paths()[name])
+        return self._records(name).where(F.col(STATUS) == "accepted").select(*schema.STORED[name].fieldNames())
 
     @property
     def ward(self) -> Ward:
@@ -98,69 +99,41 @@ def newest_load(store: SnapshotStore) -> StoredLoad:
 CLUSTER_BY = {"visits": "registration_date", "prescriptions": "end_date"}
 
 
-# A table with this many deltas is folded into a new base by the next change.
-COMPACT_AFTER = 8
+def write_checked(store: SnapshotStore, sid: str, table: str, checked: DataFrame) -> str:
+    """Write an entity table in one go, split by status; returns its path.
 
-
-def delta_names(paths: dict, table: str) -> list:
-    """Names of the deltas of ``table`` in a snapshot, oldest first."""
-    return sorted(n for n in paths if n.startswith(f"{table}@delta:"))
+    Fact tables are sorted within each task (status first, as the partitioned
+    writer needs) so that row-group statistics on their date column are tight.
+    """
+    ok = (F.size(ing.REASONS) == 0) & F.col(KEYS[table]).isNotNull()
+    checked = checked.withColumn(STATUS, F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")))
+    if table in CLUSTER_BY:
+        checked = checked.sortWithinPartitions(STATUS, CLUSTER_BY[table])
+    path = store.path(sid, table)
+    checked.write.mode("overwrite").partitionBy(STATUS).parquet(path)
+    return path
 
 
-def stage_change(stored: StoredLoad, table: str, delta: DataFrame, sid: str, paths: dict) -> StoredLoad:
-    """Write a change of ``table`` for snapshot ``sid`` without publishing it.
+def stage_change(stored: StoredLoad, table: str, rows: DataFrame, sid: str, paths: dict) -> StoredLoad:
+    """Write ``table`` anew for snapshot ``sid``, with ``rows`` in place of those with the same key.
 
-    ``delta`` holds the table's columns plus ``_deleted``, one row per
-    changed key; ``paths`` (the new snapshot's table paths) is updated in
-    place.  Once a table has :data:`COMPACT_AFTER` deltas, the change writes
-    the merged table as a new base instead.  Returns a view of the staged
-    snapshot for reading the changed tables before the commit.
+    ``rows`` are accepted and have the table's stored columns; all other records are
+    copied.  ``paths`` (the new snapshot's table paths) is updated in place.
+    Returns a view of the staged snapshot for reading the changed tables before the commit.
     """
-    store = stored.store
-    existing = delta_names(paths, table)
-    delta_path = store.write(sid, f"{table}_delta", delta)
-    if len(existing) + 1 >= COMPACT_AFTER:
-        cols = schema.STORED[table].fieldNames()
-        current = StoredLoad(store, sid, staged=dict(paths)).table(table)
-        new = merge_layers(current, [store.spark.read.parquet(delta_path)], KEYS[table], cols)
-        paths[table] = store.write(sid, table, new)
-        for n in existing:
-            paths.pop(n)
-    else:
-        paths[f"{table}@delta:{sid}"] = delta_path
+    store, key, old = stored.store, KEYS[table], stored.checked(table)
+    if "received_at" in old.columns:
+        rows = rows.join(old.select(key, "received_at"), key, "left")
+    whole = old.join(rows.select(key), key, "left_anti").unionByName(ing.as_checked(rows, table))
+    paths[table] = write_checked(store, sid, table, whole)
     return StoredLoad(store, sid, dict(stored.sizes), staged=paths)
 
 
-def publish_change(stored: StoredLoad, table: str, delta: DataFrame, extra: dict | None = None) -> StoredLoad:
-    """Publish a change of ``table`` as a delta on top of ``stored``, with the
-    ``extra`` tables (written under the ``_sid`` snapshot id it names)."""
-    extra = dict(extra or {})
-    store = stored.store
-    sid = extra.pop("_sid", None) or store.new_id()
-    paths = dict(stored.paths())
-    stage_change(stored, table, delta, sid, paths)
-    paths.update(extra)
-    return stored.publish(sid, paths)
-
-
-def _ingest_one(spark, store: SnapshotStore, sid: str, result: ing.Ingested) -> tuple:
-    """Store one feed's checked records in one write, split by status.
-
-    Returns the re-read outcome and the stored path.  Accepted rows are then
-    read back from the stored files, so children are checked against stored
-    parents and nothing upstream is recomputed.  Fact tables are sorted
-    within each task (status first, as the partitioned writer needs) so that
-    row-group statistics on their date column are tight.
-    """
-    ok = (F.size(ing.REASONS) == 0) & F.col(result.key).isNotNull()
-    status = F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected"))
-    path = store.path(sid, result.table)
-    checked = result.checked.withColumn(STATUS, status)
-    if result.table in CLUSTER_BY:
-        checked = checked.sortWithinPartitions(STATUS, CLUSTER_BY[result.table])
-    checked.write.mode("overwrite").partitionBy(STATUS).parquet(path)
-    stored = ing.Ingested(result.table, spark.read.schema(checked.schema).parquet(path).drop(STATUS), result.notice_rules)
-    return stored, path
+def write_reports(staged: StoredLoad) -> None:
+    """Write every current rejected record, with its reasons, and every repair of a staged snapshot."""
+    current = [ing.Ingested(t, staged.checked(t)) for t in TABLES]
+    staged.staged["rejected"] = staged.store.write(staged.snapshot_id, "rejected", _union([c.rejected for c in current]))
+    staged.staged["notices"] = staged.store.write(staged.snapshot_id, "notices", _union([c.notices for c in current]))
 
 
 def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[StoredLoad, DataFrame]:
@@ -171,15 +144,15 @@ def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[S
     table, then commits.  Returns the stored load and a per-table summary:
     input rows, current keys, accepted and rejected keys.
     """
-    spark = store.spark
     sid = store.new_id()
     paths, done = {}, {}
+    staged = StoredLoad(store, sid, staged=paths)
 
     def run(result):
-        stored, p = _ingest_one(spark, store, sid, result)
-        paths[result.table] = p
-        done[result.table] = stored
-        return stored.accepted
+        # Read back, so that children are checked against stored parents and nothing is worked out again.
+        paths[result.table] = write_checked(store, sid, result.table, result.checked)
+        done[result.table] = ing.Ingested(result.table, staged.checked(result.table))
+        return staged.table(result.table)
 
     specs = run(ing.ingest_specializations(feeds.specializations))
     drugs = run(ing.ingest_drugs(feeds.drugs))
@@ -188,8 +161,7 @@ def ingest_all_feeds(feeds: Feeds, store: SnapshotStore, as_of=AS_OF) -> tuple[S
     visits = run(ing.ingest_visits(feeds.visits, doctors, patients, as_of))
     run(ing.ingest_prescriptions(feeds.prescriptions, drugs, visits))
 
-    paths["rejected"] = store.write(sid, "rejected", _union([done[t].rejected for t in TABLES]))
-    paths["notices"] = store.write(sid, "notices", _union([done[t].notices for t in TABLES]))
+    write_reports(staged)
     store.commit(sid, paths)
 
     sizes = {t: done[t].accepted.count() for t in ("specializations", "drugs")}
@@ -282,9 +254,8 @@ def close_ongoing_visits(stored: StoredLoad, cutoff=_dt.date(2024, 1, 1), as_of=
     """Discharge every open stay registered before ``cutoff`` on ``cutoff``.
 
     Changed rows go through the visit-date repair again; other rows are
-    untouched.  Only the changed rows are written, as a delta of the visits
-    table, and published as a new snapshot (other tables carried over) only
-    when complete; the previous snapshot stays readable meanwhile.
+    copied.  The new visits table is published as a new snapshot (other tables carried
+    over) only when complete; the previous snapshot stays readable meanwhile.
     """
     hit = F.col("discharge_date").isNull() & (F.col("registration_date") < as_date(cutoff))
     changed = update_where(
@@ -293,7 +264,88 @@ def close_ongoing_visits(stored: StoredLoad, cutoff=_dt.date(2024, 1, 1), as_of=
         {"discharge_date": as_date(cutoff)},
         repair=lambda: visit_date_columns(as_of),
     )
-    return publish_change(stored, "visits", delta_rows(changed)).table("visits")
+    sid, paths = stored.store.new_id(), dict(stored.paths())
+    stage_change(stored, "visits", changed, sid, paths)
+    return stored.publish(sid, paths).table("visits")
+
+
+def merge_received(stored: StoredLoad, table: str, received: DataFrame, ingest, sid: str, paths: dict, parents=()) -> tuple[ing.Ingested, DataFrame]:
+    """Merge newly received rows into a stored table and write it anew.
+
+    Checked again are the keys among ``received`` and the records that refer to a changed
+    parent: ``parents`` lists (column, keys of changed parents).  Their stored versions, as they were
+    received, go through the load job ``ingest`` together with the new rows, which
+    keeps the newest version of each; all other records are copied.  So it does not matter
+    in which order versions arrive, and merging the same rows again changes nothing.
+
+    Returns the records checked again, and the keys of accepted rows that differ now (see :func:`row_changes`).
+    """
+    store, key, old = stored.store, KEYS[table], stored.checked(table)
+
+    def written(name, df):
+        return store.spark.read.schema(df.schema).parquet(store.write(sid, f"_{name}_{table}", df))
+
+    new_keys = normalise(received, table).select(key)
+    affected = [old.join(changed, column, "left_semi").select(key) for column, changed in parents]
+    keys = written("keys", _union([new_keys, *affected]).where(F.col(key).isNotNull()).distinct())
+    # Records without a key take part each time, so that copies of them are found.
+    again = old.join(keys, key, "left_semi").unionByName(old.where(F.col(key).isNull()))
+    given = ing.as_received(again, table)
+    if table in schema.VERSIONED:
+        given = given.unionByName(received)
+    else:  # without versions, a received row takes the place of the stored one
+        given = given.join(new_keys, key, "left_anti").unionByName(received).distinct()
+    fresh = ing.Ingested(table, written("checked", ingest(given).checked))
+    others = old.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    paths[table] = write_checked(store, sid, table, others.unionByName(fresh.checked))
+    return fresh, written("changes", row_changes(ing.Ingested(table, again).accepted, fresh.accepted, key))
+
+
+def merge_feeds(stored: StoredLoad, received: dict, as_of=AS_OF) -> tuple[StoredLoad, DataFrame]:
+    """A regular delivery: merge newly received rows of any feeds into the stored tables.
+
+    ``received`` maps a table to its new rows.  Tables are merged parents first.  What changed in
+    one is passed down its references, so only children of changed parents are checked again: a record
+    rejected for a missing parent is accepted once the parent is, and a stored record leaves when its parent does.  The tables
+    then equal those of a full load of all rows ever received.
+
+    Publishes the six tables, all current rejected records and all notices together.  Returns the new
+    snapshot and per table the accepted rows before and after, and how many were added, changed and removed.
+    """
+    store, sid = stored.store, stored.store.new_id()
+    paths = dict(stored.paths())
+    staged = StoredLoad(store, sid, staged=paths)
+    found, changes = {}, {}
+    for table in TABLES:
+        parents = [(column, changes[parent]) for child, column, parent in REFERENCES if child == table and parent in changes]
+        rows = received.get(table)
+        if rows is None and not parents:
+            continue
+        if rows is None:
+            rows = store.spark.createDataFrame([], schema.FEED[table])
+        _, found[table] = merge_received(stored, table, rows, _ingest_for(table, staged.ward, as_of), sid, paths, parents)
+        # A doctor's salary depends on the band; all other children only ask whether their parent is there.
+        matters = found[table] if table == "specializations" else found[table].where("was_there <> is_there")
+        changes[table] = matters.select(KEYS[table])
+    write_reports(staged)
+    new = stored.publish(sid, paths)
+    for t in new.sizes:
+        new.sizes[t] = new.table(t).count()
+    nothing = store.spark.createDataFrame([], "was_there boolean, is_there boolean")
+    counted = [
+        found.get(t, nothing).agg(
+            F.count_if(~F.col("was_there")).alias("added"),
+            F.count_if(F.col("was_there") & F.col("is_there")).alias("changed"),
+            F.count_if(~F.col("is_there")).alias("removed"),
+        ).select(
+            F.lit(t).alias("table_name"),
+            stored.table(t).select(F.count("*")).scalar().alias("stored_before"),
+            "added", "changed", "removed",
+            new.table(t).select(F.count("*")).scalar().alias("stored_after"),
+        )
+        for t in TABLES
+    ]
+    return new, _union(counted)
 
 
 def upsert_increment(
@@ -308,25 +360,22 @@ def upsert_increment(
     ``ingest(rows)`` must return an :class:`Ingested` for a slice of the feed.
     A key with new rows takes its newest version, repaired and checked, and
     leaves the table if that version is rejected; other stored rows stay.
-    Both the initial table and the merged one are published as snapshots;
-    the merge writes only the increment's keys, as a delta, with the
-    increment's rejected rows.
+    Both the initial table and the merged one are published as snapshots, each
+    with all records that are rejected in it.
     """
-    key = KEYS[table]
     received = F.col("received_at")
-    first = ingest(feed.where(received < F.lit(cutoff)))
-    sid0 = store.new_id()
-    base = store.write(sid0, table, first.accepted)
-    store.commit(sid0, {table: base, "rejected": store.write(sid0, "rejected", first.rejected)})
-
-    later_rows = feed.where(received >= F.lit(cutoff))
-    later = ingest(later_rows)
-    new_keys = normalise(later_rows, table).select(key).where(F.col(key).isNotNull()).distinct()
-    accepted = later.accepted
-    removed = new_keys.join(accepted.select(key), key, "left_anti")
-    sid1 = store.new_id()
-    rejected = {"rejected": store.write(sid1, "rejected", later.rejected), "_sid": sid1}
-    merged = publish_change(StoredLoad(store, sid0), table, delta_rows(accepted, removed), rejected)
+
+    def publish(load: StoredLoad) -> None:
+        rejected = ing.Ingested(table, load.checked(table)).rejected
+        load.staged["rejected"] = store.write(load.snapshot_id, "rejected", rejected)
+        store.commit(load.snapshot_id, load.staged)
+
+    first = StoredLoad(store, store.new_id(), staged={})
+    first.staged[table] = write_checked(store, first.snapshot_id, table, ingest(feed.where(received < F.lit(cutoff))).checked)
+    publish(first)
+    merged = StoredLoad(store, store.new_id(), staged={})
+    merge_received(first, table, feed.where(received >= F.lit(cutoff)), ingest, merged.snapshot_id, merged.staged)
+    publish(merged)
     return merged.table(table)
 
 
@@ -338,7 +387,7 @@ def create_tables(store: SnapshotStore) -> StoredLoad:
     storage.
     """
     sid = store.new_id()
-    paths = {t: store.write(sid, t, store.spark.createDataFrame([], schema.STORED[t])) for t in TABLES}
+    paths = {t: write_checked(store, sid, t, store.spark.createDataFrame([], ing.checked_schema(t))) for t in TABLES}
     store.commit(sid, paths)
     return StoredLoad(store, sid, {t: 0 for t in ("specializations", "drugs")})
 
@@ -363,30 +412,21 @@ def ingest_batch(
     The batch is coerced to the declared schema (omitted columns become
     NULL, text is parsed), repaired and checked against the stored accepted
     parents; each key in the batch takes its newest version, or leaves the
-    table when that version is rejected.  Other rows stay.  The new table,
-    the batch's rejected rows and its notices are published as one
-    snapshot; the other tables are carried over.  Returns the new stored
+    table when that version is rejected.  Other rows stay, also children of changed
+    rows (see :func:`merge_feeds` for those).  The new table, all rejected records
+    and the batch's notices are published as one snapshot; the other tables are carried over.  Returns the new stored
     load and the batch's checked outcome.
     """
     if received_at is None:
         received_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    store = stored.store
-    spark = store.spark
-    key = KEYS[table]
-    sid = store.new_id()
-    rows = coerce(batch, table, received_at)
-    staged = spark.read.parquet(store.write(sid, f"_batch_{table}", rows))
-    result = _ingest_for(table, stored.ward, as_of)(staged)
-    checked_path = store.write(sid, f"_checked_{table}", result.checked)
-    result = ing.Ingested(table, spark.read.parquet(checked_path), result.notice_rules)
-    new_keys = normalise(staged, table).select(key).where(F.col(key).isNotNull()).distinct()
-    removed = new_keys.join(result.accepted.select(key), key, "left_anti")
-    extra = {
-        "rejected": store.write(sid, "rejected", result.rejected),
-        "notices": store.write(sid, "notices", result.notices),
-        "_sid": sid,
-    }
-    new = publish_change(stored, table, delta_rows(result.accepted, removed), extra)
+    store, sid, paths = stored.store, stored.store.new_id(), dict(stored.paths())
+    batch_path = store.write(sid, f"_batch_{table}", coerce(batch, table, received_at))
+    rows = store.spark.read.parquet(batch_path)
+    result, _ = merge_received(stored, table, rows, _ingest_for(table, stored.ward, as_of), sid, paths)
+    staged = StoredLoad(store, sid, staged=paths)
+    write_reports(staged)
+    paths["notices"] = store.write(sid, "batch_notices", result.notices)
+    new = stored.publish(sid, paths)
     if table in new.sizes:
         new.sizes[table] = new.table(table).count()
     return new, result
@@ -395,8 +435,7 @@ def ingest_batch(
 def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) -> tuple[StoredLoad, DataFrame]:
     """Apply a batch of raise orders and publish doctors and bands together.
 
-    Only the doctors of the raised specialties (and, with ``widen``, the
-    lifted bands) are written, as deltas.  Also stores one preview line per
+    The doctors table (and, with ``widen``, that of specialties) is written anew.  Also stores one preview line per
     affected doctor and a notice per order that reaches no doctor.  With
     ``widen``, an order that would take a salary beyond what the column holds
     is refused.  Returns the new snapshot and one outcome row per order.
@@ -411,10 +450,10 @@ def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) ->
     new_doctors = payroll.salary_raise_apply(ward, orders, widen).join(raised, "specialization_id", "left_semi")
     sid = store.new_id()
     paths = dict(stored.paths())
-    staged = stage_change(stored, "doctors", delta_rows(new_doctors), sid, paths)
+    staged = stage_change(stored, "doctors", new_doctors, sid, paths)
     if widen:
         bands = payroll.salary_band_widen(ward, orders).join(raised, "specialization_id", "left_semi")
-        staged = stage_change(stored, "specializations", delta_rows(bands), sid, paths)
+        staged = stage_change(stored, "specializations", bands, sid, paths)
     outcomes = payroll.raise_outcomes(ward, orders, staged.table("doctors"))
     if refused is not None:
         outcomes = outcomes.unionByName(
@@ -437,8 +476,7 @@ def raise_salary(stored: StoredLoad, orders: DataFrame, widen: bool = False) ->
 def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF, match: str = "running") -> tuple[StoredLoad, DataFrame]:
     """Apply a batch of renewal orders and publish the new prescriptions table.
 
-    Only the closed and added courses are written, as a delta of the
-    prescriptions table; ``match`` says which courses an order ends (see
+    The prescriptions table is written anew, with the closed and added courses in it; ``match`` says which courses an order ends (see
     :func:`prescribing.renewal_changes`).  Stores a notice per refused order
     and per closed course.  Returns the new snapshot and one outcome row per
     order (status, new prescription id, courses closed).
@@ -453,7 +491,7 @@ def renew_prescriptions(stored: StoredLoad, orders: DataFrame, as_of=AS_OF, matc
     checked = written("_renewal_checked", prescribing.prescription_requests_check(ward, orders))
     changes = written("_renewal_changes", prescribing.renewal_changes(ward, checked, as_of, match))
     paths = dict(stored.paths())
-    stage_change(stored, "prescriptions", delta_rows(changes.drop("closed")), sid, paths)
+    stage_change(stored, "prescriptions", changes.drop("closed"), sid, paths)
     outcomes = written("renewal_outcomes", prescribing.visit_outcome(ward, checked, as_of, match))
     refused = outcomes.where(F.col("status") != "ok").select(
         F.lit("renewal_requests").alias("table_name"),
@@ -490,7 +528,7 @@ def update_records(stored: StoredLoad, updates: dict, as_of=AS_OF) -> DataFrame:
 
     ``updates`` maps a table to (condition, {column: new value}).  The rows
     that meet the condition, and no others, are changed and then repaired as
-    on load, and are written as a delta.  Stores a notice per discharge that
+    on load, and each table is written anew.  Stores a notice per discharge that
     the repair moved.  Returns one row per record and column whose value
     differs afterwards, with both values as text.
     """
@@ -508,7 +546,7 @@ def update_records(stored: StoredLoad, updates: dict, as_of=AS_OF) -> DataFrame:
             rows = rows.join(ward.small("specializations", bands), "specialization_id", "left")
         repaired = store.spark.read.parquet(store.write(sid, f"_updated_{table}", rows.withColumns(_repairs(table, as_of))))
         new = repaired.select(*cols)
-        stage_change(stored, table, delta_rows(new), sid, paths)
+        stage_change(stored, table, new, sid, paths)
         if table == "visits":
             moved = repaired.where("discharge_moved").select(
                 F.lit(table).alias("table_name"),

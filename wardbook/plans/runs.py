@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import schema
-from wardbook.config import AS_OF
+from wardbook.config import AS_OF, TABLES
 from wardbook.operators import analytics, checks, history, metrics, payroll, prescribing, reports, safety
 from wardbook.operators import ingest as ing
 from wardbook.operators import repairs as rep
-from wardbook.plans import jobs
+from wardbook.plans import jobs, sql_functions
 from wardbook.plans.ward import requests as _requests
 from wardbook.session import work_root
-from wardbook.sources.feeds import Feeds, feed_path, read_feed
+from wardbook.sources.feeds import Feeds, feed_path, feeds_version, read_feed
 from wardbook.sources.snapshots import SnapshotStore
 from wardbook.streaming import live
 from wardbook.streaming.feeds import read_feed_stream
@@ -281,6 +281,18 @@ def ingest_all_feeds(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
     return summary
 
 
+def ingest_all_feeds_increment(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Load the catalogues and what had arrived before July 2024, then merge the rest as one delivery.
+
+    Returns per table the accepted rows before and after the delivery, and how many it added, changed and removed.
+    """
+    feeds, start = Feeds.read(spark, folder), F.lit(_dt.datetime(2024, 7, 1))
+    earlier = Feeds(*[feeds.table(t).where(F.col("received_at") < start) if t in schema.VERSIONED else feeds.table(t) for t in TABLES])
+    stored, _ = jobs.ingest_all_feeds(earlier, _store(spark, "deliveries"), as_of)
+    later = {t: feeds.table(t).where(F.col("received_at") >= start) for t in schema.VERSIONED}
+    return jobs.merge_feeds(stored, later, as_of)[1]
+
+
 def rejected_records(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Every current record the full load rejects, with all of its failing rules.
 
@@ -469,12 +481,28 @@ def prescription_overlaps(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
     return safety.prescription_overlaps(accepted_ward(spark, folder, as_of))
 
 
+def register_sql_functions(spark: SparkSession, folder: str, as_of=AS_OF) -> None:
+    """Make ``average_dose_for_ages`` and ``average_stay`` callable in the session's SQL queries."""
+    sql_functions.register(accepted_ward(spark, folder, as_of), _store(spark, "sql_functions"), as_of)
+
+
+def unusual_doses(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Running courses with more than twice the average dose for patients of similar age."""
+    register_sql_functions(spark, folder, as_of)
+    return safety.unusual_doses(accepted_ward(spark, folder, as_of), as_of)
+
+
 # --- streams ----------------------------------------------------------------
 
 
 def _stream_root(spark: SparkSession, folder: str, name: str, as_of=AS_OF) -> str:
-    """The folder of a stream's checkpoint and tables; the same for every run over a feed, so a stopped stream goes on."""
-    feed = hashlib.sha256(f"{folder.rstrip('/')} {as_of}".encode()).hexdigest()[:16]
+    """The folder of a stream's checkpoint and tables.
+
+    It is the same for every run over the same files, so a stopped stream goes on. Feeds that were
+    delivered again, parents included, are loaded from the start, because a stream does not notice that a file
+    with a known name has new content.
+    """
+    feed = hashlib.sha256(f"{folder.rstrip('/')} {as_of} {feeds_version(spark, folder)}".encode()).hexdigest()[:16]
     return f"{work_root(spark)}/wardbook/streams/{name}-{feed}"
 
 

@@ -80,37 +80,15 @@ class SnapshotStore:
                 raise
             return None  # nothing has been committed yet
 
-    def latest_before(self, snapshot_id: str) -> str | None:
-        """The newest committed snapshot id that sorts before ``snapshot_id``."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.where(F.col("snapshot_id") < snapshot_id).agg(F.max("snapshot_id")).first()[0]
-
-    def latest_id(self, table: str | None = None, upto: str | None = None) -> str | None:
-        """Largest committed snapshot id (that names ``table``, at or before
-        ``upto``), or None."""
+    def latest_id(self, table: str | None = None) -> str | None:
+        """Largest committed snapshot id (that names ``table``), or None."""
         log = self._log()
         if log is None:
             return None
         if table is not None:
             log = log.where(F.col("table_name") == table)
-        if upto is not None:
-            log = log.where(F.col("snapshot_id") <= upto)
         return log.agg(F.max("snapshot_id")).first()[0]
 
-    def paths_between(self, table: str, after: str | None, upto: str) -> list:
-        """Paths of ``table`` committed after ``after`` and up to ``upto``, in
-        snapshot order.  Callers keep the range short (by compacting)."""
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.where((F.col("table_name") == table) & (F.col("snapshot_id") <= upto))
-        if after is not None:
-            rows = rows.where(F.col("snapshot_id") > after)
-        found = rows.select("snapshot_id", "path").distinct().collect()
-        return [r[1] for r in sorted(found)]
-
     def tables(self, snapshot_id: str | None = None) -> dict:
         """table -> path of a committed snapshot (the latest by default).
 

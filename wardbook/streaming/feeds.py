@@ -4,31 +4,20 @@ The stream keeps, in Spark's state store, the newest version of every key
 seen so far (a streaming ``max`` over ``(received_at, columns)``, so an
 older version never replaces a newer one however late it arrives, and a
 resend changes nothing).  Each micro-batch emits the keys whose newest
-version changed; ``foreachBatch`` validates them against the accepted
-parents and merges them into the accepted table:
-
-    table = newest row per key over (base, delta 1, ..., delta n),
-            where a delta holds the changed keys' accepted versions or a
-            deletion marker for keys whose newest version is rejected
-
-Each batch writes a delta of its changed keys to a folder named for the
-batch id and publishes it through a :class:`SnapshotStore` commit; the
-accepted table is read by merging the deltas over a periodically compacted
-base.  A replayed batch reads what was published *before* its id and
-rewrites its own folders with the same content, so replays change nothing.
-Progress lives in the query's checkpoint, so a stopped stream resumes where
-it left off.
+version changed.  ``foreachBatch`` checks them against the accepted parents and
+appends the checked records to a plain Parquet table, in a partition named for the batch; the
+accepted table is the latest record of each key in it, if accepted.  A replayed
+batch writes its own partition again with the same content.
+Progress lives in the query's checkpoint, so a stopped stream resumes where it left off.
 
 Live aggregates (:class:`LiveAggregate`) are maintained from the same
-changes: the old accepted versions of the changed keys are subtracted and
-the new ones added, so each batch costs work proportional to the batch,
-and the aggregate table stays as small as its number of groups.
+changes: each batch appends what its changed keys no longer contribute and what they
+contribute now, already summed per group, and the aggregate is the sum over all batches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook import schema
 from wardbook.config import KEYS
-from wardbook.operators.ingest import Ingested
+from wardbook.operators.ingest import Ingested, checked_schema
 from wardbook.sources.feeds import normalise
-from wardbook.sources.layers import delta_rows, merge_layers
-from wardbook.sources.snapshots import SnapshotStore
 
 
 def read_feed_stream(
@@ -92,15 +79,10 @@ class LiveAggregate:
             *[(F.lit(sign) * c).alias(n) for n, c in self.measures.items()],
         )
 
-    def apply(self, previous: DataFrame | None, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-        parts = [self.contributions(old_rows, -1), self.contributions(new_rows, 1)]
-        if previous is not None:
-            parts.append(previous)
-        merged = reduce(lambda a, b: a.unionByName(b), parts)
+    def sums(self, contributions: DataFrame) -> DataFrame:
         return (
-            merged.groupBy(*self.groups)
+            contributions.groupBy(*self.groups)
             .agg(F.sum("_count").alias("_count"), *[F.sum(n).alias(n) for n in self.measures])
-            .where(F.col("_count") != 0)
         )
 
 
@@ -110,15 +92,6 @@ class FeedStreamJob:
     ``validate(rows)`` turns a batch of newest versions into an
     :class:`Ingested`; it closes over the accepted parent tables, which
     should be stored tables, not lineage back to the raw feeds.
-
-    Storage is merge-on-read.  Batch ``n`` writes only a delta: one row per
-    changed key, the accepted version or a deletion marker when the newest
-    version is rejected.  The table is the newest delta row per key on top
-    of the latest compacted base; every ``compact_every`` batches the merged
-    table is written as a new base, so a read never merges more than that
-    many deltas.  Each batch's files live in folders named for its id and
-    are published by one commit row set, so a replayed batch rewrites the
-    same content and readers never see half a batch.
     """
 
     def __init__(
@@ -128,7 +101,6 @@ class FeedStreamJob:
         root: str,
         validate: Callable[[DataFrame], Ingested],
         aggregates: tuple = (),
-        compact_every: int = 20,
     ):
         self.spark = spark
         self.table = table
@@ -136,62 +108,32 @@ class FeedStreamJob:
         self.root = root.rstrip("/")
         self.validate = validate
         self.aggregates = list(aggregates)
-        self.compact_every = compact_every
-        self.store = SnapshotStore(spark, f"{self.root}/tables")
-
-    @staticmethod
-    def snapshot_id(batch_id: int) -> str:
-        return f"batch-{batch_id:012d}"
-
-    def _layers(self, upto: str | None) -> tuple:
-        """(base path or None, delta paths) committed at or before ``upto``.
-
-        Only deltas after the newest base are listed, at most
-        ``compact_every`` of them.
-        """
-        if upto is None:
-            return None, []
-        base_sid = self.store.latest_id("base", upto)
-        base = self.store.tables(base_sid)["base"] if base_sid else None
-        return base, self.store.paths_between("delta", base_sid, upto)
-
-    def _merged(self, base: str | None, deltas: list, keys: DataFrame | None = None) -> DataFrame:
-        """The table over the base and the deltas (see :mod:`wardbook.sources.layers`).
-
-        With ``keys``, only those keys are read through (a semi-join before
-        any shuffle).
-        """
-        stored = schema.STORED[self.table]
-        if base is None and not deltas:
-            return self.spark.createDataFrame([], stored)
-        base_df = self.spark.read.parquet(base) if base else None
-        delta_dfs = [self.spark.read.parquet(p) for p in deltas]
-        return merge_layers(base_df, delta_dfs, self.key, stored.fieldNames(), keys)
+
+    def _append(self, name: str, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+
+    def _latest(self, before: int | None = None, keys: DataFrame | None = None) -> Ingested:
+        """The latest checked record of each key, over all batches or those before one; ``keys`` limits them."""
+        kind = checked_schema(self.table)
+        rows = self.spark.read.schema(kind.add("batch", "long")).parquet(f"{self.root}/checked")
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        others = [c for c in kind.fieldNames() if c not in (self.key, "batch")]
+        latest = rows.groupBy(self.key).agg(F.max(F.struct("batch", *others)).alias("_v"))
+        return Ingested(self.table, latest.select(self.key, *[F.col(f"_v.{c}").alias(c) for c in others]))
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of changed newest versions (idempotent)."""
-        key = self.key
-        spark = self.spark
-        sid = self.snapshot_id(batch_id)
-        before = self.store.latest_before(sid)
-        base, deltas = self._layers(before)
-        changed = spark.read.parquet(self.store.write(sid, "_changed", changed))
-        result = self.validate(changed)
-        keys = changed.select(key).distinct()
-        new_rows = result.accepted
-        removed = keys.join(new_rows.select(key), key, "left_anti")
-        paths = {"delta": self.store.write(sid, "delta", delta_rows(new_rows, removed))}
-        paths["rejected"] = self.store.write(sid, "rejected", result.rejected)
-        paths["notices"] = self.store.write(sid, "notices", result.notices)
-        if self.aggregates:
-            old_rows = self._merged(base, deltas, keys)
-            prior = self.store.tables(before) if before else {}
-            for agg in self.aggregates:
-                prev = spark.read.parquet(prior[agg.name]) if agg.name in prior else None
-                paths[agg.name] = self.store.write(sid, agg.name, agg.apply(prev, old_rows, new_rows))
-        if len(deltas) + 1 >= self.compact_every:
-            paths["base"] = self.store.write(sid, "base", self._merged(base, [*deltas, paths["delta"]]))
-        self.store.commit(sid, paths)
+        self._append("checked", batch_id, self.validate(changed).checked)
+        if not self.aggregates:
+            return
+        mine = self.spark.read.schema(checked_schema(self.table)).parquet(f"{self.root}/checked/batch={batch_id}")
+        old = self._latest(batch_id, mine.select(self.key)).accepted
+        for agg in self.aggregates:
+            differences = agg.contributions(old, -1).unionByName(agg.contributions(Ingested(self.table, mine).accepted, 1))
+            self._append(agg.name, batch_id, agg.sums(differences))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True, **trigger) -> StreamingQuery:
         """Start the query; ``available_now`` processes what has arrived and stops."""
@@ -205,12 +147,9 @@ class FeedStreamJob:
         return writer.start()
 
     def current(self, name: str | None = None) -> DataFrame:
-        """The latest published table (the accepted table by default)."""
-        name = name or self.table
-        latest = self.store.latest_id()
+        """What has been loaded so far: the accepted table, ``rejected``, ``notices`` or a live aggregate."""
         for agg in self.aggregates:
             if agg.name == name:
-                return agg.finish(self.store.read(name, latest))
-        if name == self.table:
-            return self._merged(*self._layers(latest))
-        return self.store.read(name, latest)
+                return agg.finish(agg.sums(self.spark.read.parquet(f"{self.root}/{name}")).where("_count <> 0"))
+        latest = self._latest()
+        return {"rejected": latest.rejected, "notices": latest.notices}[name] if name in ("rejected", "notices") else latest.accepted
