@@ -192,3 +192,40 @@ def approx_stay_quantiles_by_specialization(ward: Ward, accuracy: int = 10000) -
             F.col("_q")[1].cast("int").alias("p90_stay"),
         )
     )
+
+
+# Lengths of the periods that patients are counted for, in months.
+PERIOD_MONTHS = (1, 3, 12)
+# A sketch of 2**14 cells estimates within 5% with six standard deviations to spare, merged ones included.
+SKETCH_SIZE = 14
+
+
+def monthly_patient_sketches(ward: Ward) -> DataFrame:
+    """A mergeable summary of the patients seen, one per registration month and specialty name."""
+    per_month = visits_with_specialty(ward).groupBy("specialization_name", month_start(F.col("registration_date")).alias("month"))
+    return per_month.agg(F.hll_sketch_agg("patient_id", F.lit(SKETCH_SIZE)).alias("patients"))
+
+
+def patients_by_period(sketches: DataFrame, first=CENSUS_FIRST, last=CENSUS_LAST) -> DataFrame:
+    """Estimated distinct patients per specialty name for periods that end with each month from ``first`` to ``last``.
+
+    Answered from :func:`monthly_patient_sketches` alone: each period merges the summaries of its months,
+    so a patient seen in several of them counts once.  Periods without a visit are left out.
+    """
+    longest = max(PERIOD_MONTHS)
+    begin, end = month_start(as_date(first)), month_start(as_date(last))
+    months = F.explode(F.sequence(F.add_months(begin, 1 - longest), end, F.expr("interval 1 month"))).alias("month")
+    grid = sketches.select("specialization_name").distinct().select("specialization_name", months)
+    filled = grid.join(sketches, ["specialization_name", "month"], "left")
+    ending = Window.partitionBy("specialization_name").orderBy("month")
+    merged = [
+        F.struct(
+            F.lit(n).alias("months"),
+            F.count("patients").over(ending.rowsBetween(1 - n, 0)).alias("seen"),
+            F.hll_union_agg("patients").over(ending.rowsBetween(1 - n, 0)).alias("patients"),
+        )
+        for n in PERIOD_MONTHS
+    ]
+    periods = filled.select("specialization_name", F.col("month").alias("last_month"), F.array(*merged).alias("p")).where(F.col("last_month") >= begin)
+    each = periods.select("last_month", "specialization_name", F.explode("p").alias("p")).where("p.seen > 0")
+    return each.select("last_month", "p.months", "specialization_name", F.hll_sketch_estimate("p.patients").cast("double").alias("patients_estimate"))

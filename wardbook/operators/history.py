@@ -192,3 +192,24 @@ def show_patient_history(ward: Ward, requests: DataFrame) -> DataFrame:
         .unionByName(messages)
         .orderBy("request_id", "section", "position", "registration_date", "visit_id", "prescription_id")
     )
+
+
+def visits_with_doctor_version(ward: Ward, versions: DataFrame, spread: int = 16) -> DataFrame:
+    """Each visit with the specialty and salary its doctor had on the day of registration.
+
+    ``versions`` are those of :func:`wardbook.operators.payroll.doctor_salary_history`.  A doctor's
+    versions, a few each year, are kept in one row, from which a visit takes the latest that had been
+    received by its registration day; so the join never multiplies visits.  That row is copied ``spread`` times, which
+    splits the visits of a busy doctor over as many tasks.  A visit before the first version keeps NULLs.
+    """
+    names = ward.small("specializations", ward.specializations.select("specialization_id", "specialization_name"))
+    named = versions.join(names, "specialization_id", "left")
+    version = F.struct(F.col("received_at").alias("version_received_at"), "specialization_id", "specialization_name", "salary")
+    part = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    known = named.groupBy("doctor_id").agg(F.collect_list(version).alias("_versions")).withColumn("_part", part)
+    visits = ward.visits.select("visit_id", "doctor_id", "registration_date")
+    visits = visits.withColumn("_part", F.pmod(F.xxhash64("visit_id"), F.lit(spread)).cast("int"))
+    valid = F.filter("_versions", lambda v: F.to_date(v["version_received_at"]) <= F.col("registration_date"))
+    found = visits.join(known, ["doctor_id", "_part"], "left").withColumn("_version", F.array_max(valid))
+    columns = ("version_received_at", "specialization_id", "specialization_name", "salary")
+    return found.select("visit_id", "doctor_id", "registration_date", *[F.col(f"_version.{c}").alias(c) for c in columns])

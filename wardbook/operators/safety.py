@@ -54,6 +54,16 @@ def readmissions_within_days(ward: Ward, days: int = 30) -> DataFrame:
     return counted.withColumn("readmission_rate", F.col("readmissions") / F.col("discharges"))
 
 
+def dated_courses(ward: Ward) -> DataFrame:
+    """Courses that last at least a day, with their patient and drug name."""
+    return (
+        ward.prescriptions.where(F.col("end_date") > F.col("start_date"))
+        .join(ward.visits.select("visit_id", "patient_id"), "visit_id")
+        .join(ward.small("drugs", ward.drugs.select("drug_id", "drug_name")), "drug_id")
+        .select("patient_id", "drug_name", "prescription_id", "start_date", "end_date")
+    )
+
+
 def prescription_overlaps(ward: Ward) -> DataFrame:
     """Pairs of courses of one drug name that a patient takes on the same days.
 
@@ -64,12 +74,7 @@ def prescription_overlaps(ward: Ward) -> DataFrame:
     """
     day = lambda name: F.unix_date(F.col(name))
     period = lambda d: F.floor(d / PERIOD_DAYS)
-    courses = (
-        ward.prescriptions.where(F.col("end_date") > F.col("start_date"))
-        .join(ward.visits.select("visit_id", "patient_id"), "visit_id")
-        .join(ward.small("drugs", ward.drugs.select("drug_id", "drug_name")), "drug_id")
-        .select("patient_id", "drug_name", "prescription_id", "start_date", "end_date")
-    )
+    courses = dated_courses(ward)
     running = courses.withColumn("period", F.explode(F.sequence(period(day("start_date")), period(day("end_date") - 1))))
     begun = courses.select(
         "patient_id",
@@ -108,3 +113,20 @@ def unusual_doses(ward: Ward, as_of=AS_OF, span: int = 5, factor: int = 2) -> Da
         "drug_name", "age", f"average_dose_for_ages({bounds}) AS average_dose", f"dose_status_for_ages({bounds}) AS status")
     found = courses.join(averages.where("status = 'ok'").drop("status"), ["drug_name", "age"])
     return found.where(F.col("daily_amount") > factor * F.col("average_dose")).select("prescription_id", "patient_id", "drug_name", "age", "daily_amount", "average_dose")
+
+
+def treatment_episodes(ward: Ward) -> DataFrame:
+    """How long each patient took a drug without a break: courses that overlap or touch, merged.
+
+    Courses that begin on the same day are combined first, so at most one row per day of a patient and
+    drug is put in order.  An episode begins where a course starts after all earlier ones have ended.
+    """
+    starts = dated_courses(ward).groupBy("patient_id", "drug_name", "start_date").agg(F.max("end_date").alias("end_date"), F.count("*").alias("courses"))
+    in_order = Window.partitionBy("patient_id", "drug_name").orderBy("start_date")
+    last_end = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(last_end.isNull() | (F.col("start_date") > last_end), 1).otherwise(0)
+    numbered = starts.withColumn("_begins", begins).withColumn("_episode", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    episodes = numbered.groupBy("patient_id", "drug_name", "_episode").agg(
+        F.min("start_date").alias("episode_start"), F.max("end_date").alias("episode_end"), F.sum("courses").alias("courses")
+    )
+    return episodes.drop("_episode").withColumn("days", days_between(F.col("episode_end"), F.col("episode_start")))

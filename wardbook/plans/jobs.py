@@ -323,7 +323,7 @@ def merge_feeds(stored: StoredLoad, received: dict, as_of=AS_OF) -> tuple[Stored
             continue
         if rows is None:
             rows = store.spark.createDataFrame([], schema.FEED[table])
-        _, found[table] = merge_received(stored, table, rows, _ingest_for(table, staged.ward, as_of), sid, paths, parents)
+        _, found[table] = merge_received(stored, table, rows, _ingest_for(table, staged, as_of), sid, paths, parents)
         # A doctor's salary depends on the band; all other children only ask whether their parent is there.
         matters = found[table] if table == "specializations" else found[table].where("was_there <> is_there")
         changes[table] = matters.select(KEYS[table])
@@ -392,15 +392,16 @@ def create_tables(store: SnapshotStore) -> StoredLoad:
     return StoredLoad(store, sid, {t: 0 for t in ("specializations", "drugs")})
 
 
-def _ingest_for(table: str, ward: Ward, as_of):
+def _ingest_for(table: str, parents: StoredLoad, as_of):
     """The load job for ``table``, checking against the stored parents."""
+    stored = parents.table
     return {
         "specializations": ing.ingest_specializations,
         "drugs": ing.ingest_drugs,
-        "doctors": lambda rows: ing.ingest_doctors(rows, ward.specializations),
+        "doctors": lambda rows: ing.ingest_doctors(rows, stored("specializations")),
         "patients": ing.ingest_patients,
-        "visits": lambda rows: ing.ingest_visits(rows, ward.doctors, ward.patients, as_of),
-        "prescriptions": lambda rows: ing.ingest_prescriptions(rows, ward.drugs, ward.visits),
+        "visits": lambda rows: ing.ingest_visits(rows, stored("doctors"), stored("patients"), as_of),
+        "prescriptions": lambda rows: ing.ingest_prescriptions(rows, stored("drugs"), stored("visits")),
     }[table]
 
 
@@ -422,7 +423,7 @@ def ingest_batch(
     store, sid, paths = stored.store, stored.store.new_id(), dict(stored.paths())
     batch_path = store.write(sid, f"_batch_{table}", coerce(batch, table, received_at))
     rows = store.spark.read.parquet(batch_path)
-    result, _ = merge_received(stored, table, rows, _ingest_for(table, stored.ward, as_of), sid, paths)
+    result, _ = merge_received(stored, table, rows, _ingest_for(table, stored, as_of), sid, paths)
     staged = StoredLoad(store, sid, staged=paths)
     write_reports(staged)
     paths["notices"] = store.write(sid, "batch_notices", result.notices)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardbook import schema
 from wardbook.config import AS_OF, TABLES
-from wardbook.operators import analytics, checks, history, metrics, payroll, prescribing, reports, safety
+from wardbook.operators import analytics, checks, combinations, duplicates, history, metrics, payroll, prescribing, reports, safety
 from wardbook.operators import ingest as ing
 from wardbook.operators import repairs as rep
 from wardbook.plans import jobs, sql_functions
@@ -25,6 +25,7 @@ from wardbook.session import work_root
 from wardbook.sources.feeds import Feeds, feed_path, feeds_version, read_feed
 from wardbook.sources.snapshots import SnapshotStore
 from wardbook.streaming import live
+from wardbook.streaming.deliveries import DeliveryStream, read_feeds_stream
 from wardbook.streaming.feeds import read_feed_stream
 
 
@@ -492,6 +493,35 @@ def unusual_doses(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return safety.unusual_doses(accepted_ward(spark, folder, as_of), as_of)
 
 
+def treatment_episodes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Unbroken treatments of each patient with each drug name."""
+    return safety.treatment_episodes(accepted_ward(spark, folder, as_of))
+
+
+def visits_with_doctor_version(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Each visit with the specialty and salary its doctor had on the day of registration."""
+    return history.visits_with_doctor_version(accepted_ward(spark, folder, as_of), doctor_salary_history(spark, folder))
+
+
+def patients_by_period(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Estimated patients per specialty name for every month, quarter and year, from stored monthly summaries."""
+    store = _store(spark, "patient_sketches")
+    sid = store.new_id()
+    path = store.write(sid, "monthly_patients", analytics.monthly_patient_sketches(accepted_ward(spark, folder, as_of)))
+    store.commit(sid, {"monthly_patients": path})
+    return analytics.patients_by_period(store.read("monthly_patients", sid))
+
+
+def drug_combinations(spark: SparkSession, folder: str, least: int = 20, as_of=AS_OF) -> DataFrame:
+    """Sets of drug names that occur together in at least ``least`` visits."""
+    return combinations.drug_combinations(accepted_ward(spark, folder, as_of), _store(spark, "drug_combinations"), least)
+
+
+def duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """People registered under several patient ids."""
+    return duplicates.duplicate_patients(Feeds.read(spark, folder).current("patients"))
+
+
 # --- streams ----------------------------------------------------------------
 
 
@@ -506,9 +536,13 @@ def _stream_root(spark: SparkSession, folder: str, name: str, as_of=AS_OF) -> st
     return f"{work_root(spark)}/wardbook/streams/{name}-{feed}"
 
 
+def _stream_path(folder: str, table: str) -> str:
+    """A pattern that only this feed matches: it may be one file or a folder of part files."""
+    return f"{folder}/[{table[0]}]{table[1:]}.parquet"
+
+
 def _run_stream(spark: SparkSession, folder: str, table: str, job, root: str, output: str | None = None) -> DataFrame:
-    # A pattern that only this feed matches: it may be one file or a folder of part files.
-    stream = read_feed_stream(spark, f"{folder}/[{table[0]}]{table[1:]}.parquet", table)
+    stream = read_feed_stream(spark, _stream_path(folder, table), table)
     query = job.start(stream, f"{root}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
@@ -536,6 +570,17 @@ def ingest_patients_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _run_stream(spark, folder, "patients", live.patient_stream_job(spark, root), root)
 
 
+def ingest_all_feeds_stream(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Load four feeds as one stream until all rows have arrived; every record with its status."""
+    feeds = Feeds.read(spark, folder)
+    stream = DeliveryStream(spark, _stream_root(spark, folder, "all_feeds", as_of), feeds.specializations, feeds.drugs, as_of)
+    query = stream.start(read_feeds_stream(spark, {t: _stream_path(folder, t) for t in schema.VERSIONED}))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return stream.states()
+
+
 def _live_report(spark: SparkSession, folder: str, report: str, as_of=AS_OF) -> DataFrame:
     root = _stream_root(spark, folder, report, as_of)
     job = live.visit_stream_job(spark, accepted_ward(spark, folder, as_of), root, as_of, (report,))
