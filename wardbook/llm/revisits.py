@@ -9,10 +9,14 @@ rules allow.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wardbook.session import work_root
+
 # Headers that describe the stored content or one connection: a 304 must not change them.
 STORED_ONLY = [
     "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive", "proxy-authenticate",
@@ -97,8 +101,11 @@ def resolve(records: DataFrame) -> DataFrame:
     dates do), 'unchecked' (no validator to compare), 'changed' (validators
     differ) and 'missing' (no earlier full response, address or date).  The last
     two have null content and keep their own headers.  Record ids are taken to be unique; a repeated revisit is answered as
-    often as it occurs.
+    often as it occurs.  The records are stored in the session's shared folder first, so each is parsed once.
     """
+    folder = f"{work_root(records.sparkSession)}/wardbook/revisits/{uuid.uuid4().hex}"
+    records.write.parquet(folder)
+    records = records.sparkSession.read.schema(records.schema).parquet(folder)
     full = F.coalesce((F.col("kind") == "response") & (F.col("status") == 200), F.lit(False))
     revisit = (F.col("kind") == "revisit") & (F.col("status") == 304)
     slim = records.where(full | revisit).select(canonical_url(F.col("url")).alias("page"), "date", "record_id", full.alias("full"), _validators(F.col("headers")).alias("checks"))
