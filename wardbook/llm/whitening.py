@@ -52,6 +52,7 @@ def _secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         low[-1], high[-1] = middle[-1], end[-1] - poles[-1]
     x = (low + high) / 2
     ahead = end - origin
+    least = np.where(near_end, -1, 1) * EPS * EPS * (end - poles)  # a root never quite meets a pole
     for _ in range(60):
         gaps = apart - x[:, None]
         terms = weights / gaps
@@ -70,6 +71,7 @@ def _secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         root = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
         step = np.where(a <= 0, (a - root) / np.where(c == 0, 1, 2 * c), 2 * b / np.where(a + root == 0, 1, a + root))
         x = np.where((x + step >= low) & (x + step <= high), x + step, (low + high) / 2)
+        x = np.where(np.abs(x) < np.abs(least), least, x)
     return apart - x[:, None]
 
 
