@@ -49,12 +49,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # From 2**53 on this may be one bit too many, which costs room but no id.
     bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
     selector = np.zeros(n, np.uint8)
+    # The most bits of any id in the next so many, for as many as each selector packs.
+    most, seen = np.concatenate([bits, np.zeros(PAYLOAD, np.uint8)]), 1
     for s in range(len(WIDTHS) - 1, 0, -1):  # wider ones first, so the fullest that fits remains
-        count = PAYLOAD // WIDTHS[s]
-        too_wide = np.zeros(n + count, np.int32)
-        np.cumsum(bits[: n - 1] > WIDTHS[s], out=too_wide[1:n])
-        too_wide[n:] = too_wide[n - 1] + (bits[-1] > WIDTHS[s]) if n else 0
-        np.copyto(selector, s, where=too_wide[count:] == too_wide[:n])
+        further = int(COUNTS[s]) - seen
+        most, seen = np.maximum(most[: len(most) - further], most[further:]), seen + further
+        np.copyto(selector, s, where=most[:n] <= WIDTHS[s])
     at, first = 0, []
     steps = COUNTS[selector].tolist()
     while at < n:
@@ -137,7 +137,7 @@ def encode_texts(texts: pa.Array, memory: WordIds, end_id: int, alike: bool = Fa
     """
     lines = pc.replace_substring(texts.fill_null("").cast(pa.large_string()), "\n", " ")
     if alike:
-        lines = pc.ascii_lower(pc.replace_substring_regex(lines, r"(\pL)([.,])", r"\1 \2"))
+        lines = pc.ascii_lower(pc.replace_substring_regex(lines, r"(\pL)([^\s\pL\pN\pM'<|>])", r"\1 \2"))
     split = pc.split_pattern(lines, " ")
     words = split.flatten().dictionary_encode()
     place = memory.look_up(words.dictionary.to_pylist())[words.indices.to_numpy()]
@@ -153,7 +153,7 @@ def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     """Encode ``text`` and store the ids under ``folder`` in ascending order of ``key``.
 
     ``tokenizer`` is a JSON file of the tokenizers library whose tokens never
-    span white space.  With ``alike``, it also has to fold case and to cut stops and commas off words;
+    span white space.  With ``alike``, it also has to fold case and to cut signs off letters (other than ' < | >, which contractions and special tokens have);
     "Word" and "word." then share the work of encoding "word".  A null or empty text is stored as ``end_id`` alone.  Rows with a null
     key come first; rows with the same key are kept, ordered by text.
     """
