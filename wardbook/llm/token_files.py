@@ -117,7 +117,7 @@ class WordIds:
             self.bounds = np.concatenate([[0], np.cumsum(sizes)])
             self.place = {word: i for i, word in enumerate(known)}
         new = [word for word in words if word not in self.place]
-        found = [each.ids for each in self.model.encode_batch(new, add_special_tokens=False)]
+        found = [each.ids for each in self.model.encode_batch_fast(new, add_special_tokens=False)]
         self.place.update((word, i) for i, word in enumerate(new, len(self.place)))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
