@@ -135,3 +135,25 @@ def test_articles_keep_what_is_around_their_longest_part():
     whole = f"On rivers\nOne\n{PROSE * 8}\nTwo\n{PROSE}"
     assert html_text.main_text(f"<body>{menu}<main>{sections}</main>") == whole
     assert html_text.main_text(f"<body>{menu}<div>{sections}</div>") == whole
+
+
+def test_articles_are_found_without_their_tag():
+    # The pages are made up for the test.
+    menu = '<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul>'
+    links = "<ul><li><a href=c>First source</a></li><li><a href=d>Second source</a></li></ul>"
+    body = f'<header><h1>On rivers</h1></header><p>{PROSE}</p>{links}<div class="related-work"><p>{PROSE * 2}</p></div><p>End.</p>'
+    whole = f"On rivers\n{PROSE}\nFirst source\nSecond source\n{PROSE * 2}\nEnd."
+    for tag in ("article", "div"):
+        page = f'<body><header><h2>The Site</h2>{menu}</header>{menu}<div class="ad">{PROSE}</div><{tag}>{body}</{tag}><footer>Imprint</footer></body>'
+        assert html_text.main_text(page) == whole
+        short = f'<body>{menu}<div class="ad">{PROSE}</div><{tag}><h1>Rivers</h1><p>Run.</p></{tag}></body>'
+        assert html_text.main_text(short) == "Rivers\nRun."
+
+
+def test_malformed_and_deep_pages():
+    # The pages are made up for the test.
+    for odd in ("<![foo bar]>", "<![CDATA[ x ]]", "<!-- open", f"&#{'9' * 5000};", "</p></div>", "<", "<!", "<a href='"):
+        assert PROSE in html_text.main_text(f"<body><div><h1>On rivers</h1><p>{PROSE}</p>{odd}")
+    assert html_text.main_text(f"<p>&#{'0' * 5000}65; river</p>") == "A river"
+    assert html_text.main_text("<div>" * 50_000 + PROSE) == PROSE
+    assert html_text.main_text(f"<div><p>{PROSE}</p>" * 20_000).count("\n") == 19_999
