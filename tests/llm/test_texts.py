@@ -52,6 +52,15 @@ def test_quality_votes(spark):
     assert 0 <= found[90][0] <= 1
 
 
+def test_spam_is_told_by_its_words(spark):
+    # Both kinds of text are made up for the test; they differ in their words only.
+    good, spam = "river weather garden letter winter village bridge morning".split(), "casino jackpot bonus credit lottery discount viagra voucher".split()
+    texts = [" ".join(words[(k * j + j // 3) % 8] for j in range(1, 60)) + "." for k in range(1, 41) for words in (good, spam)]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], SCHEMA)
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(50)], "doc_id long, label int")
+    assert all(r.predicted == 1 - r.doc_id % 2 for r in quality.rate(docs, quality.fit(docs, labels)).collect())
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = [w for w in "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").replace("\n", " ").split(" ") if w]
     shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []

@@ -1,8 +1,8 @@
 """Text quality by nearest-neighbour voting in a latent semantic space.
 
-The terms of a text are patterns of three neighbouring character kinds (lower
-case, upper case, digit, separator, ...) and words that repeat one, two or
-three places later; they show shouting, symbol noise, tables and loops in any
+The terms of a text are its words, hashed into a fixed number of places, patterns of three
+neighbouring character kinds (lower case, upper case, digit, separator, ...) and words that repeat
+one, two or three places later.  Words show what a text is about; the others show shouting, symbol noise, tables and loops in any
 language.  Weighted term frequencies of a bounded sample of labelled texts are
 reduced by a singular value decomposition.  Every text of a table is then
 compared with all labelled vectors by exact cosine, in blocks, and its nearest
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,12 @@ from wardbook.llm.text_bytes import blocks_of_bytes, in_small_batches, utf8_slic
 
 KINDS = 16
 LAGS = (1, 2, 3)
-TERMS = KINDS**3 + len(LAGS)
+SHAPES = KINDS**3 + len(LAGS)
+WORDS = 2048  # places for hashed words
+TERMS = SHAPES + WORDS
+WORD_WEIGHT = 0.5  # of a word against a shape
+# Upper case becomes lower case, and marks become blanks.
+PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
 
 
 def _kinds() -> np.ndarray:
@@ -49,7 +55,10 @@ def term_counts(texts: pa.Array):
         for i in range(first, last):
             a, b = offsets[i], offsets[i + 1]
             row = np.bincount(codes[a - start : max(a, b - 2) - start], minlength=TERMS)
-            words = data[a:b].tobytes().split()
+            whole = data[a:b].tobytes()
+            words = whole.translate(PLAIN).split()
+            row[SHAPES:] = np.bincount(np.fromiter(map(crc32, words), np.int64, len(words)) % WORDS, minlength=WORDS)
+            words = whole.split()
             for k, lag in enumerate(LAGS):
                 row[KINDS**3 + k] = sum(map(eq, words, words[lag:]))
             yield row
@@ -67,9 +76,14 @@ class LabelledSpace:
 
     def place(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors of rows of term counts; a text without known terms gets the zero vector."""
-        known = counts[:, self.terms].astype(np.float32)
-        known = np.sqrt(known / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * self.weights
-        return _unit(known @ self.axes)
+        return _unit(self.weigh(counts) @ self.axes)
+
+    def weigh(self, counts: np.ndarray) -> np.ndarray:
+        """Roots of the terms' shares, words and shapes apart, times their weights."""
+        shares = np.empty(counts.shape, np.float32)
+        for part in (slice(SHAPES), slice(SHAPES, None)):
+            shares[:, part] = counts[:, part] / np.maximum(counts[:, part].sum(axis=1, keepdims=True), 1)
+        return np.sqrt(shares[:, self.terms]) * self.weights
 
     def vote(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
         """The mean label of the nearest labelled vectors, weighted by cosine similarity."""
@@ -86,6 +100,16 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def leading_axes(rows: np.ndarray, count: int, turns: int = 12) -> np.ndarray:
+    """The leading right singular vectors of ``rows``, by subspace iteration: columns of length 1."""
+    count = min(count, *rows.shape)
+    axes = np.random.default_rng(3).normal(size=(rows.shape[1], min(2 * count, *rows.shape))).astype(np.float32)
+    for _ in range(turns):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turned = np.linalg.svd(rows @ axes, full_matrices=False)
+    return np.ascontiguousarray((axes @ turned.T)[:, :count])
+
+
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, dimensions: int = 32, text: str = "text", key: str = "doc_id") -> LabelledSpace | None:
     """Build the space from at most ``per_class`` texts of each label; None without labels.
 
@@ -107,13 +131,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, dimensions: i
         row[terms["term"]] = terms["n"]
     seen = (counts > 0).sum(axis=0)
     terms = np.flatnonzero(seen)
-    weights = (1 + np.log(len(rows) / seen[terms])).astype(np.float32)
+    weights = (1 + np.log(len(rows) / seen[terms])).astype(np.float32) * np.where(terms < SHAPES, 1, WORD_WEIGHT).astype(np.float32)
     labels = np.array([r[0] for r in rows], np.float64)
-    space = LabelledSpace(terms, weights, np.eye(len(terms), dtype=np.float32), np.zeros((0, 0), np.float32), labels)
-    # The leading right singular vectors, from the terms' own products.
-    plain = space.place(counts)
-    _, axes = np.linalg.eigh(plain.T @ plain)
-    space.axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions])
+    space = LabelledSpace(terms, weights, np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32), labels)
+    space.axes = leading_axes(_unit(space.weigh(counts)), dimensions)
     space.vectors = space.place(counts)
     return space
 
@@ -132,7 +153,7 @@ def rate(docs: DataFrame, space: LabelledSpace | None, neighbours: int = 15, thr
         out, block = [], []
         for row in term_counts(texts):
             block.append(row)
-            if len(block) == 500:
+            if len(block) == 200:
                 out.append(space.vote(space.place(np.array(block)), neighbours))
                 block = []
         if block:
