@@ -24,6 +24,8 @@ WINDOW = 240  # bytes; a multiple of every filter width
 WIDTHS = (2, 3, 5)
 FILTERS = 16  # per width
 BYTE_DIMS = 8
+# First letter and number of letters of a part of Unicode: Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, Hiragana, Chinese, Korean.
+ALPHABETS = [(0x61, 26), (0x3B1, 25), (0x430, 32), (0x5D0, 27), (0x627, 36), (0x905, 53), (0xE01, 46), (0x3042, 80), (0x4E00, 5000), (0xAC00, 5000)]  # first letter, letters
 UNKNOWN = "und"
 
 
@@ -147,6 +149,22 @@ def sample_labelled(docs: DataFrame, per_language: int, pieces: int, text: str =
     return sorted((r[0], part) for r in rows for part in r[1] if part)
 
 
+def strangers(examples: list[tuple[str, str]], seed: int = 11) -> list[tuple[str, str]]:
+    """A text of no learned language for each example, labelled 'und', so that a network can learn to reject.
+
+    Each letter of the example becomes another one throughout, of the same or of another alphabet.
+    """
+    rng, out = np.random.default_rng(seed), []
+    for k, (_, part) in enumerate(examples):
+        letters = sorted({c for c in part.lower() if c.isalpha()})
+        first, size = ALPHABETS[k // 2 % len(ALPHABETS)] if k % 2 else ALPHABETS[0]
+        drawn = [chr(first + n) for n in rng.permutation(max(size, len(letters)))]
+        cipher = dict(zip(letters, drawn))
+        cipher |= {c.upper(): new.upper() for c, new in cipher.items()}
+        out.append((UNKNOWN, "".join(cipher.get(c, c) for c in part)))
+    return out
+
+
 def train(examples: list[tuple[str, str]], steps: int = 500, batch: int = 96, rate: float = 0.01, seed: int = 7) -> ByteNet | None:
     """Fit the network to (language, text part) pairs; None if there are none.
 

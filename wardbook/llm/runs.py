@@ -34,9 +34,11 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold, F.lit(False))
 
 
-def language_model(docs: DataFrame) -> language_id.ByteNet | None:
+def language_model(docs: DataFrame, reject: bool = False) -> language_id.ByteNet | None:
+    """Learned from the labelled documents outside the test fold; with ``reject``, 'und' is an answer for texts of other languages."""
     known = docs.select("doc_id", "text", "lang").where(~held_out(4, 2))
-    return language_id.train(language_id.sample_labelled(known, LANGUAGE_SAMPLE, pieces=3))
+    examples = language_id.sample_labelled(known, LANGUAGE_SAMPLE, pieces=3)
+    return language_id.train(examples + language_id.strangers(examples) if reject else examples)
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
