@@ -109,6 +109,19 @@ def test_pieces_equal_the_library(spark, docs):
         assert r.ids == (None if r.text is None else library.encode(r.text))
 
 
+def test_long_pieces_and_forgotten_words(monkeypatch):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces, library = sentencepiece_codec.load_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    longest = [p.decode() for p in pieces.text if len(p.decode("utf-8", "replace")) >= 14]
+    monkeypatch.setattr(sentencepiece_codec, "WORDS_KEPT", 20)
+    for k in range(0, len(longest), 15):
+        text = ENGLISH + "".join(longest[k : k + 15]) + GERMAN
+        assert pieces.encode_batch([text, None, text])[2].tolist() == library.encode(text)
+        assert len(pieces.index) < 20 + 60
+
+
 def test_main_text_of_a_page(spark):
     # The page is made up for the test.
     page = """<html><head><title>T</title></head><body><ul class="menu"><li><a href=a>Home</a></li></ul><article><h1>On rivers &amp; lakes</h1>

@@ -26,7 +26,8 @@ SPACE = "▁"
 LONGEST = 16
 BYTES_AT_ONCE = 2_000_000  # of text whose new words are collected
 WORDS_KEPT = 200_000  # with their pieces, for the texts that follow
-LETTERS_AT_ONCE = 250_000  # of distinct words in one suffix array
+LETTERS_AT_ONCE = 400_000  # of distinct words in one suffix array
+PAIRS_KEPT = 1 << 20  # pairs of pieces of which is remembered whether they fit together; a power of two
 NEVER = np.float64(np.inf)
 
 
@@ -88,8 +89,22 @@ class PieceTable:
             row[: len(piece)] = np.searchsorted(self.letters, [ord(c) for c in piece]) + 2
         apart = "\n" if "\n" not in inner else ""
         self.index = None
+        self.pairs = None
         self.words = re.compile(f" ?[^ {apart}]+| |{apart}" if apart else " ?[^ ]+| ")
 
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``fit_together``, with a memory: each pair has one place in it, which it may lose to another pair."""
+        if self.pairs is None:
+            self.pairs = np.full(PAIRS_KEPT, -1, np.int64)  # twice the pair's number, plus 1 if it fits
+        pair = left * self.count + right
+        place = (pair * 0x9E3779B97F4A7C1 >> 20) & (PAIRS_KEPT - 1)
+        seen = self.pairs[place]
+        new = np.flatnonzero(seen >> 1 != pair)
+        if len(new):
+            seen[new] = 2 * pair[new] + self.fit_together(left[new], right[new])
+            self.pairs[place[new]] = seen[new]
+        return (seen & 1).astype(bool)
+
     def fit_together(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether byte-pair encoding of each two pieces' joined text keeps the border between them.
 
@@ -138,7 +153,7 @@ class PieceTable:
         for a, b in zip(steps, [*steps[1:], len(start)]):
             own, at = piece[a:b], start[a:b]
             if a:
-                keep = self.fit_together(reached[at], own)
+                keep = self.fit(reached[at], own)
                 own, at = own[keep], at[keep]
             reached[at + self.lengths[own]] = own
 
@@ -183,12 +198,17 @@ class PieceTable:
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Piece ids of every text; None stays None, an empty text has no pieces.
 
-        Words are remembered from call to call, up to a limit.
+        Words are remembered from call to call; beyond a limit, those used most stay.
         """
-        if self.index is None or len(self.index) > WORDS_KEPT:
-            self.index, self.flat, self.size_of = defaultdict(count().__next__), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        if self.index is None:
+            self.index, self.flat, self.size_of, self.uses = defaultdict(count().__next__), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        elif len(self.index) > WORDS_KEPT:
+            self.forget_rare_words(WORDS_KEPT // 2)
         index, known = self.index, len(self.index)
         number = [None if t is None else np.array([*map(index.__getitem__, self.words.findall(" " + t))] if t else [], np.int64) for t in texts]
+        uses = np.zeros(len(index), np.int64)
+        uses[:known] = self.uses
+        self.uses = uses + np.bincount(np.concatenate([np.zeros(0, np.int64), *(own for own in number if own is not None)]), minlength=len(index))
         parts, lengths = [self.flat], [self.size_of]
         for some in _runs_of_words([*islice(index, known, None)], LETTERS_AT_ONCE):
             ids, bounds = self.encode_words(some)
@@ -205,6 +225,17 @@ class PieceTable:
             out.append(self.join_spaces(flat[np.arange(n.sum()) + np.repeat(first[own] - (np.cumsum(n) - n), n)]))
         return out
 
+    def forget_rare_words(self, most: int) -> None:
+        """Keep words that were used more than once, at most ``most`` of them, and their pieces."""
+        often = np.flatnonzero(self.uses > 1)
+        if len(often) > most:
+            often = np.sort(often[np.argpartition(-self.uses[often], most)[:most]])
+        words = [*self.index]
+        self.index = defaultdict(count(len(often)).__next__, zip(map(words.__getitem__, often.tolist()), range(len(often))))
+        first, size = (np.cumsum(self.size_of) - self.size_of)[often], self.size_of[often]
+        self.flat = self.flat[np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)]
+        self.size_of, self.uses = size, self.uses[often] // 2  # old uses count less and less
+
     def decode(self, ids) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
@@ -258,23 +289,17 @@ def _order(keys: np.ndarray) -> np.ndarray:
 
 
 def occurrences(codes: np.ndarray, order: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each zero-padded row of ``pieces``, the range of ``order`` whose suffixes begin with it."""
-    padded = np.concatenate([codes, np.zeros(LONGEST, codes.dtype)])
-    windows = np.lib.stride_tricks.sliding_window_view(padded, LONGEST)
-    inside, rows = pieces > 0, np.arange(len(pieces))
+    """For each zero-padded row of ``pieces``, the range of ``order`` whose suffixes begin with it.
 
-    def search(after_equal: bool) -> np.ndarray:
-        low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(order))
-        while (open_ := low < high).any():
-            middle = np.minimum((low + high) // 2, len(order) - 1)
-            seen = windows[order[middle]]
-            differs = (seen != pieces) & inside
-            first = differs.argmax(axis=1)
-            less = (seen[rows, first] < pieces[rows, first]) | (after_equal & ~differs[rows, first])
-            low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        return low
-
-    return search(False), search(True)
+    Codes are written with their high byte first, so that rows of them can be compared as byte strings.
+    """
+    kind = np.dtype(">u2" if max(codes.max(initial=0), pieces.max(initial=0)) < 0xFFFF else ">u4")
+    padded = np.concatenate([codes, np.zeros(LONGEST, codes.dtype)]).astype(kind)
+    text = f"S{LONGEST * kind.itemsize}"
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, LONGEST)[order].view(text).ravel()
+    lowest = pieces.astype(kind)
+    highest = np.where(pieces > 0, lowest, np.iinfo(kind).max).astype(kind)
+    return np.searchsorted(suffixes, lowest.view(text).ravel()), np.searchsorted(suffixes, highest.view(text).ravel(), side="right")
 
 
 def load_pieces(path: str) -> PieceTable:
@@ -285,7 +310,7 @@ def load_pieces(path: str) -> PieceTable:
 
 def encode(docs: DataFrame, pieces: PieceTable, text: str = "text") -> DataFrame:
     """Add ``ids``, the piece ids of every whole text; null for a null text.  A column of that name is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(pieces.__dict__ | {"index": None})
+    shared = docs.sparkSession.sparkContext.broadcast(pieces.__dict__ | {"index": None, "pairs": None})
     task: list[PieceTable] = []  # filled once in each task
 
     def ids(texts: pa.Array) -> pa.Array:
