@@ -52,11 +52,12 @@ def _offers(batches):
         ids, reach, fresh = (parts.field(n).to_numpy(zero_copy_only=False) for n in ("id", "reach", "fresh"))
         lengths = parts.field("vector").value_lengths().to_numpy(zero_copy_only=False)
         begins = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        numbers = parts.field("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float32)
+        numbers = parts.field("vector").flatten().to_numpy(zero_copy_only=False)
         found, a = [], 0
         for n in members.value_lengths().to_numpy(zero_copy_only=False):
             b = a + int(n)
-            rows = numbers[begins[a] : begins[b]].reshape(n, -1)
+            rows = numbers[begins[a] : begins[b]].reshape(n, -1).astype(np.float64)
+            rows -= rows.mean(axis=0)  # far from the origin, squares would hide the distances
             square = (rows * rows).sum(axis=1)
             gap = np.maximum(square[:, None] + square - 2 * (rows @ rows.T), 0)
             new = fresh[a:b]
@@ -69,13 +70,13 @@ def _offers(batches):
             a = b
         node, to, gap = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         _, first = np.unique(np.stack([node, to]), axis=1, return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(x[first], t) for x, t in ((node, pa.int64()), (to, pa.int64()), (gap, pa.float32()))], ["node", "to", "gap"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[first], t) for x, t in ((node, pa.int64()), (to, pa.int64()), (gap, pa.float64()))], ["node", "to", "gap"])
 
 
 def _compare(groups: DataFrame, key: list[str]) -> DataFrame:
     """Offers from all groups; ``groups`` has id, vector, reach, fresh and the group's key."""
     members = groups.groupBy(*key).agg(F.collect_list(F.struct("id", "vector", "reach", "fresh")).alias("members")).where(F.size("members") > 1)
-    return members.select("members").mapInArrow(_offers, "node bigint, to bigint, gap float").withColumn("fresh", F.lit(True))
+    return members.select("members").mapInArrow(_offers, "node bigint, to bigint, gap double").withColumn("fresh", F.lit(True))
 
 
 def _closest(links: DataFrame) -> DataFrame:
@@ -87,6 +88,9 @@ def _closest(links: DataFrame) -> DataFrame:
 def _first_links(nodes: DataFrame, count: int) -> DataFrame:
     """Compare vectors on the same side of random planes, in cells of limited size."""
     planes = max(0, int(np.log2(max(1, count / CELL))) + 1)
+    # The planes go through the middle of a thousand vectors, by length.
+    some = [np.array(r[0], np.float64) for r in nodes.select("vector").orderBy(F.xxhash64("id"), "id").limit(1000).collect()]
+    middles = {n: np.mean([v for v in some if len(v) == n], axis=0) for n in {len(v) for v in some}}
 
     def sides(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
@@ -95,7 +99,7 @@ def _first_links(nodes: DataFrame, count: int) -> DataFrame:
             at = np.flatnonzero(lengths == n)
             rows = vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(len(at), n)
             normals = np.random.default_rng(5).normal(size=(n, PLANTED * planes))
-            side = (rows @ normals > 0).reshape(len(at), PLANTED, planes)
+            side = ((rows - middles.get(n, 0.0)) @ normals > 0).reshape(len(at), PLANTED, planes)
             for i, code in zip(at, (side * (1 << np.arange(planes, dtype=np.int64))).sum(axis=2, dtype=np.int64)):
                 out[i] = code
         return pa.array(out, pa.list_(pa.int64()))
