@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -96,3 +97,19 @@ def test_delivery_over_the_feeds_equals_a_full_load(spark, scratch_dir):
         both = before.keys() & after.keys()
         changed = sum(before[k] != after[k] for k in both)
         assert got[t] == (len(before), len(after) - len(both), changed, len(before) - len(both), len(after)), t
+
+
+def test_reports_load_only_the_tables_they_read(spark, scratch_dir):
+    """A report on visits leaves the prescriptions alone; the full load then takes over what is there."""
+    folder = os.path.join(data_dir(), "sf0.001")
+    store = SnapshotStore(spark, f"{scratch_dir}/on_demand")
+    visits = rows_of(jobs.ward_on_demand(spark, folder, store).visits.collect())
+    written = {os.path.basename(p) for p in glob.glob(f"{store.root}/snapshots/*/*")}
+    assert written == {"specializations", "doctors", "patients", "visits"}
+    assert store.latest_id() is None
+    whole = jobs.stored_load(spark, folder, store)
+    assert len(glob.glob(f"{store.root}/snapshots/*/visits")) == 1
+    assert rows_of(whole.table("visits").collect()) == visits
+    alone, _ = jobs.ingest_all_feeds(Feeds.read(spark, folder), SnapshotStore(spark, f"{scratch_dir}/alone"))
+    for table in (*TABLES, "rejected", "notices"):
+        assert rows_of(whole.table(table).collect()) == rows_of(alone.table(table).collect()), table
