@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 from tests.conftest import data_dir
-from tests.helpers import T0, duckdb_rows, rows_of
+from tests.helpers import T0, duckdb_rows, rows_of, write_tables
 from wardbook import schema
 from wardbook.config import TABLES
 from wardbook.operators.reference_sql import reference_sql
@@ -113,3 +113,23 @@ def test_reports_load_only_the_tables_they_read(spark, scratch_dir):
     alone, _ = jobs.ingest_all_feeds(Feeds.read(spark, folder), SnapshotStore(spark, f"{scratch_dir}/alone"))
     for table in (*TABLES, "rejected", "notices"):
         assert rows_of(whole.table(table).collect()) == rows_of(alone.table(table).collect()), table
+
+
+def _small_ward(spark, folder: str) -> str:
+    # Made-up patient.
+    return write_tables(spark, folder, {
+        "specializations": [("A", "Alpha", None, None)],
+        "doctors": [(1, "A", "Ann", "Lee", "F", D(1980, 1, 1), None, D(2010, 1, 1), None, T0)],
+        "patients": [("85010212340", "Eva", "Nowak", "F", D(1985, 1, 2), None, T0)],
+        "visits": [(1, 1, "85010212340", D(2020, 1, 1), D(2020, 1, 4), T0), (2, 1, "85010212340", D(2021, 1, 1), None, T0)],
+    })
+
+
+def _loaded(spark, folder: str) -> set:
+    return set(jobs.ward_on_demand(spark, folder, runs._store(spark, "ward"))._begun.staged)
+
+
+def test_stay_by_doctor_needs_no_prescriptions(spark, scratch_dir):
+    folder = _small_ward(spark, f"{scratch_dir}/feeds")
+    assert [tuple(r) for r in runs.stay_by_doctor(spark, folder).collect()] == [(1, 1, 3.0)]
+    assert _loaded(spark, folder) == {"specializations", "doctors", "patients", "visits"}
