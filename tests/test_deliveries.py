@@ -133,3 +133,9 @@ def test_stay_by_doctor_needs_no_prescriptions(spark, scratch_dir):
     folder = _small_ward(spark, f"{scratch_dir}/feeds")
     assert [tuple(r) for r in runs.stay_by_doctor(spark, folder).collect()] == [(1, 1, 3.0)]
     assert _loaded(spark, folder) == {"specializations", "doctors", "patients", "visits"}
+
+
+def test_live_report_loads_only_the_parents_of_visits(spark, scratch_dir):
+    folder = _small_ward(spark, f"{scratch_dir}/feeds")
+    assert [tuple(r) for r in runs.visits_by_specialization_stream(spark, folder).collect()] == [("Alpha", 2)]
+    assert _loaded(spark, folder) == {"specializations", "doctors", "patients"}
