@@ -11,6 +11,7 @@ from wardbook.functions.dates import age_years, days_between
 from wardbook.operators.analytics import active_prescriptions_as_of
 from wardbook.operators.metrics import AGE_MAX, AGE_MIN
 from wardbook.plans.ward import Ward
+from wardbook.sources.snapshots import SnapshotStore
 
 # Courses are matched within periods of this many days, so that one patient's
 # courses of a drug are compared only with those of the same time.
@@ -98,7 +99,7 @@ def prescription_overlaps(ward: Ward) -> DataFrame:
     )
 
 
-def unusual_doses(ward: Ward, as_of=AS_OF, span: int = 5, factor: int = 2) -> DataFrame:
+def unusual_doses(ward: Ward, store: SnapshotStore, as_of=AS_OF, span: int = 5, factor: int = 2) -> DataFrame:
     """Running courses with a daily dose of more than ``factor`` times the average for patients of similar age.
 
     Similar means at most ``span`` years younger or older.  Averages come from the SQL function
@@ -107,9 +108,15 @@ def unusual_doses(ward: Ward, as_of=AS_OF, span: int = 5, factor: int = 2) -> Da
     """
     active = active_prescriptions_as_of(ward, as_of).where("daily_amount IS NOT NULL").select("prescription_id", "patient_id", "drug_name", "daily_amount")
     age = F.floor(age_years(as_of, F.col("date_of_birth"))).cast("int")
-    courses = active.join(ward.patients.select("patient_id", age.alias("age")), "patient_id")
+    sid = store.new_id()
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        return store.spark.read.parquet(store.write(sid, name, df))
+
+    courses = written("dose_courses", active.join(ward.patients.select("patient_id", age.alias("age")), "patient_id"))
     bounds = f"drug_name, CAST(greatest(age - {span}, {AGE_MIN}) AS DOUBLE), CAST(least(age + {span}, {AGE_MAX}) AS DOUBLE)"
-    averages = courses.select("drug_name", "age").distinct().selectExpr(
+    # Stored before the averages are asked for, because Spark would else join every course with all totals of its drug.
+    averages = written("dose_ages", courses.select("drug_name", "age").distinct()).selectExpr(
         "drug_name", "age", f"average_dose_for_ages({bounds}) AS average_dose", f"dose_status_for_ages({bounds}) AS status")
     found = courses.join(averages.where("status = 'ok'").drop("status"), ["drug_name", "age"])
     return found.where(F.col("daily_amount") > factor * F.col("average_dose")).select("prescription_id", "patient_id", "drug_name", "age", "daily_amount", "average_dose")

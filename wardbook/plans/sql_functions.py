@@ -13,6 +13,7 @@ the totals, not as a call per row.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.config import AS_OF
@@ -33,25 +34,29 @@ FUNCTIONS = (
         "DOUBLE",
         f"IF(ward_dose_status(totals, read, min_age, max_age) = 'ok', {metrics.AVERAGE_DOSE}, 0D)",
     ),
+    # Each function below looks a drug's totals up once and hands them on, because every lookup is a join.
     (
-        f"average_dose_for_ages({RANGE})",
+        f"ward_average_dose(totals {metrics.DOSE_TOTALS}, min_age DOUBLE, max_age DOUBLE)",
         "DOUBLE",
-        "ward_dose_answer(ward_dose_totals(drug_name), ward_read_totals(ward_dose_totals(drug_name), min_age, max_age), min_age, max_age)",
+        "ward_dose_answer(totals, ward_read_totals(totals, min_age, max_age), min_age, max_age)",
     ),
     (
-        f"dose_status_for_ages({RANGE})",
+        f"ward_age_status(totals {metrics.DOSE_TOTALS}, min_age DOUBLE, max_age DOUBLE)",
         "STRING",
-        "ward_dose_status(ward_dose_totals(drug_name), ward_read_totals(ward_dose_totals(drug_name), min_age, max_age), min_age, max_age)",
+        "ward_dose_status(totals, ward_read_totals(totals, min_age, max_age), min_age, max_age)",
     ),
+    (f"average_dose_for_ages({RANGE})", "DOUBLE", "ward_average_dose(ward_dose_totals(drug_name), min_age, max_age)"),
+    (f"dose_status_for_ages({RANGE})", "STRING", "ward_age_status(ward_dose_totals(drug_name), min_age, max_age)"),
     ("average_stay(name STRING)", "DOUBLE", "coalesce((SELECT any_value(average_stay) FROM ward_stay_by_name WHERE specialization_name = name), 0D)"),
     ("stay_status(name STRING)", "STRING", "coalesce((SELECT any_value(status) FROM ward_stay_by_name WHERE specialization_name = name), 'unknown_specialization')"),
 )
 
 
-def register(ward: Ward, store: SnapshotStore, as_of=AS_OF) -> None:
+def register(ward: Ward, store: SnapshotStore, as_of=AS_OF) -> DataFrame:
     """Store the ward's totals as of now and create the functions in the store's session.
 
     The functions go on answering from these totals; register them again after a load.
+    Returns the names of the functions that are not Spark's own.
     """
     names = ward.specializations.select("specialization_name").distinct().withColumn("request_id", F.lit(0).cast("bigint"))
     tables = {
@@ -65,3 +70,4 @@ def register(ward: Ward, store: SnapshotStore, as_of=AS_OF) -> None:
         store.spark.read.parquet(path).createOrReplaceTempView(name)
     for signature, kind, body in FUNCTIONS:
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {kind} RETURN {body}")
+    return store.spark.sql("SHOW USER FUNCTIONS")
