@@ -11,10 +11,12 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import duckdb_rows
+from wardbook.operators.combinations import drug_combinations
 from wardbook.operators.duplicates import duplicate_patients
 from wardbook.operators.reference_sql import reference_sql
 from wardbook.plans import runs
 from wardbook.sources.feeds import Feeds
+from wardbook.sources.snapshots import SnapshotStore
 
 
 def test_drug_combinations_equal_counting_all_sets(spark, small_folder):
@@ -30,6 +32,12 @@ def test_drug_combinations_equal_counting_all_sets(spark, small_folder):
     assert want and max(map(len, want)) > 1 and got == want
 
 
+def test_drug_sets_are_counted_by_number(spark, small_folder, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    drug_combinations(runs.accepted_ward(spark, small_folder), store, 5)
+    assert dict(spark.read.parquet(f"{scratch_dir}/snapshots/*/level_0").dtypes)["set"] == "array<bigint>"
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
