@@ -86,6 +86,16 @@ def test_delivery_settles_children_of_changed_parents(spark, scratch_dir):
     assert rows_of(again.table("rejected").collect()) == rows_of(merged.table("rejected").collect())
 
 
+def test_delivery_sets_apart_what_it_checks_again(spark, scratch_dir):
+    """One pass over a stored table tells records that stay from those to check again, which are then current no more."""
+    stored, _ = jobs.ingest_all_feeds(Feeds(**_feeds(spark, FIRST)), SnapshotStore(spark, scratch_dir))
+    merged, _ = jobs.merge_feeds(stored, _feeds(spark, {"visits": [_visit(1, 2, P1, day=1), _visit(9, 1, P1)]}))
+    apart = spark.read.parquet(f"{merged.paths()['visits']}/_status=replaced")
+    assert rows_of(apart.select("visit_id", "doctor_id").collect()) == rows_of([(1, 1), (None, 1)])
+    current = merged.checked("visits").select("visit_id", "doctor_id").collect()
+    assert rows_of(current) == rows_of([(1, 2), (2, 2), (3, 3), (4, 1), (9, 1), (None, 1)])
+
+
 def test_delivery_over_the_feeds_equals_a_full_load(spark, scratch_dir):
     folder = os.path.join(data_dir(), "sf0.001")
     got = {r[0]: tuple(r[1:]) for r in runs.ingest_all_feeds_increment(spark, folder).collect()}
