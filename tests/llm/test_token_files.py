@@ -69,3 +69,20 @@ def test_forgetting_rare_words_changes_no_id(monkeypatch):
         memory = token_files.WordIds(file.read())
     once = [token_files.encode_texts(pa.array([text]), memory, 2)[0].tolist() for text in ("a b c d e", "c x y", "a c z", "a b c d e")]
     assert once[0] == once[3] and len(memory.place) <= 8
+
+
+def test_new_words_reach_the_tokenizer_in_few_texts(monkeypatch):
+    """The ids are those of each word alone, also where a word has the sign between words; words already known are not encoded again."""
+    with open(MODEL, encoding="utf-8") as file:
+        text = file.read()
+    memory, given = token_files.WordIds(text), []
+    encode = memory.encode
+    monkeypatch.setattr(memory, "encode", lambda texts: given.extend(texts) or encode(texts))
+    plain = [f"word{i}" for i in range(1000)]
+    odd = ["", "|", "a|b", "<|endoftext|>", "\t", "don't", "́x", "12-7"]
+    for words, most in ((plain, 10), (plain, 0), (odd, 1 + len(odd))):
+        given.clear()
+        places = memory.look_up(words)
+        assert len(given) <= most
+        assert [memory.ids[memory.bounds[p] : memory.bounds[p + 1]].tolist() for p in places] == encode(words)
+    assert token_files.word_ids(text) is token_files.word_ids(text)

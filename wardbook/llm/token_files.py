@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,9 @@ WIDTHS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 PAYLOAD = 60
 COUNTS = np.array([1, *(PAYLOAD // width for width in WIDTHS[1:])])  # ids in a word, by selector
 TEXT_IN_BLOCK = 1 << 22  # bytes of text that one block takes, unless a single document is longer
-WORDS_KEPT = 300_000  # words whose ids a task remembers
+WORDS_KEPT = 800_000  # words whose ids a Python worker remembers
+WORDS_AT_ONCE = 100  # new words that the tokenizer gets in one text
+BETWEEN = "|"  # stands between them there
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +59,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         further = int(COUNTS[s]) - seen
         most, seen = np.maximum(most[: len(most) - further], most[further:]), seen + further
         np.copyto(selector, s, where=most[:n] <= WIDTHS[s])
-    at, first = 0, []
-    steps = COUNTS[selector].tolist()
-    while at < n:
-        first.append(at)
-        at += steps[at]
-    first = np.array(first, np.int64)
+    first = _stops(COUNTS[selector])
     chosen = selector[first]
     words = np.zeros(len(first), np.uint64)
     padded = np.concatenate([ids, np.zeros(PAYLOAD, np.int64)]).astype(np.uint64)
@@ -75,6 +74,26 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words, ids[first[chosen == 0]]
 
 
+def _stops(steps: np.ndarray) -> np.ndarray:
+    """Where one comes by, from place 0 on, if place i leads to i + steps[i].
+
+    Strides of two, four, ... steps are worked out for all places at once, so only long ones are taken one by one.
+    """
+    n = len(steps)
+    strides = [np.append(np.minimum(np.arange(n) + steps, n), n)]
+    for _ in range(5):
+        strides.append(strides[-1][strides[-1]])
+    at, stops = 0, []
+    long = strides.pop()
+    while at < n:
+        stops.append(at)
+        at = int(long[at])
+    stops = np.array(stops, np.int64)
+    for stride in reversed(strides):
+        stops = np.stack([stops, stride[stops]], axis=1).ravel()
+    return stops[stops < n]
+
+
 def unpack(words: np.ndarray, wide: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ids that :func:`pack` put into a block."""
     selector = (words >> np.uint64(PAYLOAD)).astype(np.int64)
@@ -104,7 +123,9 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(tokenizer)
-        self.place: dict[str, int] = {}
+        mark = self.encode([BETWEEN])[0]
+        self.between = mark[0] if len(mark) == 1 else -1  # without an id of its own, it separates nothing
+        self.place: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next place
         self.ids, self.bounds = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
     def look_up(self, words: list[str]) -> np.ndarray:
@@ -115,13 +136,43 @@ class WordIds:
             sizes = np.diff(self.bounds)[kept]
             self.ids = self.ids[runs(self.bounds[kept], sizes)]
             self.bounds = np.concatenate([[0], np.cumsum(sizes)])
-            self.place = {word: i for i, word in enumerate(known)}
-        new = [word for word in words if word not in self.place]
-        found = [each.ids for each in self.model.encode_batch_fast(new, add_special_tokens=False)]
-        self.place.update((word, i) for i, word in enumerate(new, len(self.place)))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+            self.place = defaultdict(count(len(known)).__next__, zip(known, range(len(known))))
+        before = len(self.place)
+        places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        if len(self.place) > before:
+            ids, sizes = self.encode_words([*islice(self.place, before, None)])
+            self.ids = np.concatenate([self.ids, ids])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        return places
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        A text of many words takes the tokenizer less time than as many texts.  Where a word
+        has the id of the sign between them, the words of its text are encoded one by one.
+        """
+        parts, sizes = [], []
+        groups = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        for group, found in zip(groups, self.encode([f" {BETWEEN} ".join(group) for group in groups])):
+            ids = np.array(found, np.int64)
+            marks = np.flatnonzero(ids == self.between)
+            if len(marks) == len(group) - 1:
+                parts.append(np.delete(ids, marks))
+                sizes.append(np.diff(marks, prepend=-1, append=len(ids)) - 1)
+            else:
+                single = self.encode(group)
+                parts.append(np.fromiter(chain.from_iterable(single), np.int64))
+                sizes.append(np.array([len(own) for own in single], np.int64))
+        return np.concatenate(parts), np.concatenate(sizes)
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The memory of this Python worker, which the tasks that it runs one after another share."""
+    return WordIds(tokenizer)
 
 
 def runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -140,7 +191,7 @@ def encode_texts(texts: pa.Array, memory: WordIds, end_id: int, alike: bool = Fa
         lines = pc.ascii_lower(pc.replace_substring_regex(lines, r"(\pL)([^\s\pL\pN\pM'<|>])", r"\1 \2"))
     split = pc.split_pattern(lines, " ")
     words = split.flatten().dictionary_encode()
-    place = memory.look_up(words.dictionary.to_pylist())[words.indices.to_numpy()]
+    place = memory.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
     sizes = np.diff(memory.bounds)[place]
     ids = memory.ids[runs(memory.bounds[place], sizes)]
     last_word = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
@@ -162,7 +213,7 @@ def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
         shared = spark.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, start, part = WordIds(shared.value), 0, TaskContext.get().partitionId()
+        memory, start, part = word_ids(shared.value), 0, TaskContext.get().partitionId()
         for batch in batches:
             keys, texts = batch.columns
             for a, b in blocks_of_bytes(utf8_slices(texts)[1], TEXT_IN_BLOCK):
