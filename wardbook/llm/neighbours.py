@@ -10,11 +10,13 @@ nodes towards ever closer ones.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,6 +38,25 @@ class Graph:
     copies: DataFrame
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as soon as it has ended.
+
+    Every round is checkpointed, so none needs the shuffles of the rounds before.  Otherwise they
+    stay on the executors' disks until the driver happens to collect its garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def _smallest(rows: DataFrame, by: list[str], order: list[str], most: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
@@ -119,24 +140,25 @@ def build_graph(rows: DataFrame, vector: str = "embedding", key: str = "vec_id")
     checkpointed in the shared folder.  Rounds go on until hardly any link is new.
     """
     work_root(rows.sparkSession)
-    valid = rows.select(F.col(key).alias("member"), F.col(vector).alias("vector")).where(usable(F.col("vector")) & F.col("member").isNotNull())
-    nodes = valid.groupBy("vector").agg(F.min("member").alias("id")).select("id", "vector").checkpoint()
-    copies = valid.join(nodes, "vector").select("id", "member")
-    count = nodes.count()
-    links = _closest(_first_links(nodes, count))
-    for turn in itertools.count():
-        # Of the links that lead to a node, as many as it has itself are drawn: a popular node stays small.
-        draw = F.xxhash64("node", "to", F.lit(turn))
-        drawn = _smallest(links.withColumn("_draw", draw), ["to"], ["_draw"], DEGREE)
-        reach = links.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.max("gap")).otherwise(float("inf")).alias("reach"))
-        near = drawn.select(F.col("to").alias("centre"), "node", "fresh").unionByName(links.select(F.col("node").alias("centre"), F.col("to").alias("node"), "fresh"))
-        near = near.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
-        known = nodes.join(reach, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach"))
-        offers = _compare(near.join(known, F.col("node") == F.col("id")), ["centre"])
-        links = _closest(links.withColumn("fresh", F.lit(False)).unionByName(offers))
-        new, total = links.agg(F.count_if("fresh"), F.count("*")).first()
-        if new <= SETTLED * total:
-            break
+    with shuffles_dropped(rows.sparkSession):
+        valid = rows.select(F.col(key).alias("member"), F.col(vector).alias("vector")).where(usable(F.col("vector")) & F.col("member").isNotNull())
+        nodes = valid.groupBy("vector").agg(F.min("member").alias("id")).select("id", "vector").checkpoint()
+        copies = valid.join(nodes, "vector").select("id", "member")
+        count = nodes.count()
+        links = _closest(_first_links(nodes, count))
+        for turn in itertools.count():
+            # Of the links that lead to a node, as many as it has itself are drawn: a popular node stays small.
+            draw = F.xxhash64("node", "to", F.lit(turn))
+            drawn = _smallest(links.withColumn("_draw", draw), ["to"], ["_draw"], DEGREE)
+            reach = links.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.max("gap")).otherwise(float("inf")).alias("reach"))
+            near = drawn.select(F.col("to").alias("centre"), "node", "fresh").unionByName(links.select(F.col("node").alias("centre"), F.col("to").alias("node"), "fresh"))
+            near = near.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
+            known = nodes.join(reach, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach"))
+            offers = _compare(near.join(known, F.col("node") == F.col("id")), ["centre"])
+            links = _closest(links.withColumn("fresh", F.lit(False)).unionByName(offers))
+            new, total = links.agg(F.count_if("fresh"), F.count("*")).first()
+            if new <= SETTLED * total:
+                break
     return Graph(nodes, links.select("node", "to"), copies)
 
 
@@ -155,21 +177,22 @@ def search(graph: Graph, queries: DataFrame, k: int = 10, width: int = 320) -> D
     smaller key.  Every row with a found node's vector is a result of its own.
     """
     drawn = _smallest(graph.links.withColumn("_draw", F.xxhash64("node", "to")), ["to"], ["_draw"], DEGREE)
-    roads = graph.links.unionByName(drawn.select(F.col("to").alias("node"), F.col("node").alias("to"))).distinct().checkpoint()
     asked = queries.select("query_id", F.col("vector").alias("asked"))
 
     def measured(seen: DataFrame) -> DataFrame:
         near = seen.join(graph.nodes, seen.node == graph.nodes.id).join(asked, "query_id").where(F.size("asked") == F.size("vector"))
         return near.select("query_id", "node", distance(F.col("asked"), F.col("vector")).alias("score"), F.lit(False).alias("visited"))
 
-    pool = measured(queries.select("query_id", F.explode("entries").alias("node")).distinct())
-    pool = _smallest(pool, ["query_id"], ["score", "node"], width).checkpoint()
-    while True:
-        ahead = pool.where("NOT visited").join(roads, "node").select("query_id", F.col("to").alias("node")).distinct()
-        ahead = ahead.join(pool, ["query_id", "node"], "left_anti")
-        pool = _smallest(pool.withColumn("visited", F.lit(True)).unionByName(measured(ahead)), ["query_id"], ["score", "node"], width).checkpoint()
-        if pool.where("NOT visited").isEmpty():
-            break
+    with shuffles_dropped(queries.sparkSession):
+        roads = graph.links.unionByName(drawn.select(F.col("to").alias("node"), F.col("node").alias("to"))).distinct().checkpoint()
+        pool = measured(queries.select("query_id", F.explode("entries").alias("node")).distinct())
+        pool = _smallest(pool, ["query_id"], ["score", "node"], width).checkpoint()
+        while True:
+            ahead = pool.where("NOT visited").join(roads, "node").select("query_id", F.col("to").alias("node")).distinct()
+            ahead = ahead.join(pool, ["query_id", "node"], "left_anti")
+            pool = _smallest(pool.withColumn("visited", F.lit(True)).unionByName(measured(ahead)), ["query_id"], ["score", "node"], width).checkpoint()
+            if pool.where("NOT visited").isEmpty():
+                break
     # Of rows with equal vectors, only the smallest keys can be among the nearest.
     copies = _smallest(graph.copies, ["id"], ["member"], k + 1)
     found = _smallest(pool, ["query_id"], ["score", "node"], k + 1).join(copies, F.col("node") == F.col("id")).where("member <> query_id")
