@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wardbook.llm import html_text, language_id, mixing, quality, sentencepiece_codec, simhash
+from wardbook.llm import html_text, language_id, mixing, quality, sentencepiece_codec, simhash, text_bytes
 
 ENGLISH = "the old man walked along the river and thought about the weather of that day "
 GERMAN = "der alte Mann ging am Fluss entlang und dachte über das Wetter dieses Tages nach "
@@ -179,3 +179,17 @@ def test_malformed_and_deep_pages():
     assert html_text.main_text(f"<p>&#{'0' * 5000}65; river</p>") == "A river"
     assert html_text.main_text("<div>" * 50_000 + PROSE) == PROSE
     assert html_text.main_text(f"<div><p>{PROSE}</p>" * 20_000).count("\n") == 19_999
+
+
+def test_each_batch_gives_back_freed_memory(monkeypatch):
+    import pyarrow as pa
+
+    returned = []
+
+    class Pool:
+        def release_unused(self):
+            returned.append(True)
+
+    monkeypatch.setattr(text_bytes.pa, "default_memory_pool", Pool)
+    data, offsets = text_bytes.utf8_slices(pa.array(["ab", None, "c"]))
+    assert returned and data[: offsets[-1]].tobytes() == b"abc" and offsets.tolist() == [0, 2, 2, 3]

@@ -28,7 +28,11 @@ def utf8_slices(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Text i is ``data[offsets[i]:offsets[i + 1]]``.  Arrow keeps a column's
     text in one buffer, so this copies nothing unless a null hides bytes.
+
+    Arrow first gives back what earlier batches have freed.  It would keep it otherwise, also while
+    the Python worker waits for its next task, and that memory counts for the executor.
     """
+    pa.default_memory_pool().release_unused()
     if texts.null_count:
         texts = texts.fill_null("")
     texts = texts.cast(pa.large_string())
