@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -122,6 +123,37 @@ def test_long_pieces_and_forgotten_words(monkeypatch):
         assert len(pieces.index) < 20 + 60
 
 
+def test_parts_of_words_are_matched_once(monkeypatch):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces, library = sentencepiece_codec.load_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    matched, match = [], pieces.match
+    monkeypatch.setattr(pieces, "match", lambda parts: matched.extend(parts) or match(parts))
+    text = "river river, river. river; river\nriver river\u00e9\u65e5"
+    for _ in range(2):
+        assert pieces.encode_batch([text])[0].tolist() == library.encode(text)
+    assert matched.count("\u2581river") == 1
+
+
+def test_short_texts_and_any_number_of_spaces():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert sentencepiece_codec.load_pieces(path).encode_batch(["a"])[0].tolist() == library.encode("a")
+    texts = [text for n in range(1, 50) for text in (" " * n, "a" + " " * n + "b", "a" + " " * n + "\n" + " " * n, " " * n + "\u65e5")]
+    assert [ids.tolist() for ids in sentencepiece_codec.load_pieces(path).encode_batch(texts)] == library.encode(texts)
+
+
+def test_pieces_that_are_no_text():
+    table = pa.array([b"", b" a", b"\xc3", b"\xa9", b" "], pa.large_binary())
+    rows = pa.array([[1, 1], None, [], [2, 3], [1, 2], [0, 4, 4], [3], [0]], pa.list_(pa.int32()))
+    assert sentencepiece_codec.join_pieces(rows, table).to_pylist() == ["a a", None, "", "\u00e9", "a\ufffd", " ", "\ufffd", ""]
+    assert sentencepiece_codec.join_pieces(rows[1:4], table).to_pylist() == [None, "", "\u00e9"]
+    assert sentencepiece_codec.join_pieces(rows[:0], table).to_pylist() == []
+
+
 def test_main_text_of_a_page(spark):
     # The page is made up for the test.
     page = """<html><head><title>T</title></head><body><ul class="menu"><li><a href=a>Home</a></li></ul><article><h1>On rivers &amp; lakes</h1>

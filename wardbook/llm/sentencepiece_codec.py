@@ -1,6 +1,7 @@
 """Encode and decode text with a SentencePiece BPE model by suffix-array matching.
 
-The distinct words of a batch are joined into one text with a suffix array.
+Texts fall apart into words, and words wherever no piece holds the two characters
+side by side.  The distinct parts of a batch are joined into one text with a suffix array.
 Every vocabulary piece is looked up in it by binary search, which gives all
 places where the piece occurs.  Each place is an edge over the text; edges are
 sorted by position and relaxed from left to right.  Byte-pair encoding has one
@@ -11,12 +12,12 @@ one piece per position survives, whose neighbours fit.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +49,10 @@ class PieceTable:
         normal = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == 1}
         self.bytes_at = {int(p.piece[1:-1], 16): i for i, p in enumerate(spec.pieces) if p.type == 6}
         self.text = [b"" if p.type in (2, 3) else bytes([int(p.piece[1:-1], 16)]) if p.type == 6 else p.piece.replace(SPACE, " ").encode() for p in spec.pieces]
-        # Runs of spaces have the lowest score of all: they are joined last, from the left.
-        self.runs = {len(p): i for p, i in normal.items() if len(p) > 1 and not p.strip(SPACE)}
         self.space = normal[SPACE]
-        rank = {p: -spec.pieces[i].score for p, i in normal.items() if i not in self.runs.values()}
+        runs = {len(p): i for p, i in normal.items() if not p.strip(SPACE)}
+        self.spaces = _joined_spaces(runs)
+        rank = {p: -spec.pieces[i].score for p, i in normal.items() if i == self.space or i not in runs.values()}
         inner = {c for p in rank if len(p) > 1 for c in p}
         letters = sorted({*inner, *(p for p in rank if len(p) == 1)})
         # Letters without an id of their own get one beyond the vocabulary; they are written as bytes.
@@ -59,7 +60,9 @@ class PieceTable:
         self.beyond = [c for c in letters if c not in normal]
         ids = normal | {c: self.size + 1 + k for k, c in enumerate(self.beyond)}
         self.unknown = self.size  # any other character
-        self.letters = np.array([ord(c) for c in letters], np.uint32)
+        # Numbers of characters, from 2 on in the order of the letters; 1 for any other.
+        self.code_of = np.ones(max(map(ord, letters)) + 2, np.int32)
+        self.code_of[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
 
         self.count = total = self.size + 1 + len(self.beyond)
         self.born = np.full(total, -1.0)  # when the piece comes to be: its rank, -1 for letters
@@ -86,11 +89,17 @@ class PieceTable:
         self.lengths[self.piece_ids] = [len(p) for p, _ in usable]
         self.spelled = np.zeros((len(usable), LONGEST), np.int32)
         for row, (piece, _) in zip(self.spelled, usable, strict=True):
-            row[: len(piece)] = np.searchsorted(self.letters, [ord(c) for c in piece]) + 2
-        apart = "\n" if "\n" not in inner else ""
+            row[: len(piece)] = self.code_of[[ord(c) for c in piece]]
+        self.beside = np.zeros(PAIRS_KEPT, bool)
+        for piece in rank:
+            codes = self.code_of[[ord(c) for c in piece]]
+            self.beside[_pair_place(codes[:-1], codes[1:])] = True
+        self.lines_apart = "\n" not in inner
         self.index = None
         self.pairs = None
-        self.words = re.compile(f" ?[^ {apart}]+| |{apart}" if apart else " ?[^ ]+| ")
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"index": None, "pairs": None}  # what is remembered stays where it is
 
     def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``fit_together``, with a memory: each pair has one place in it, which it may lose to another pair."""
@@ -129,12 +138,30 @@ class PieceTable:
             left, right = np.where(undo_left, self.halves[1, left], left), np.where(undo_left, right, self.halves[0, right])
         return fits
 
+    def letter_codes(self, points: np.ndarray) -> np.ndarray:
+        return self.code_of[np.minimum(points, len(self.code_of) - 1)]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words in a row, and how many each word has.  Parts that words share are matched once."""
+        points = _code_points(words)
+        codes = self.letter_codes(points)
+        ends = np.flatnonzero(points == ord(" "))
+        # Some pairs share a place, so a few cuts are missed, which does no harm.
+        cuts = ~self.beside[_pair_place(codes[:-1], codes[1:])]
+        cuts[ends[:-1]] = cuts[ends - 1] = False
+        cuts = np.flatnonzero(cuts) + 1
+        parts = pc.split_pattern(pa.array([_text(np.insert(points, cuts, ord(" "))[:-1])], pa.large_string()), " ").flatten().dictionary_encode()
+        ids, bounds = self.match(_strings(parts.dictionary))
+        part = parts.indices.to_numpy()
+        size = np.diff(bounds)[part]
+        last = np.searchsorted(cuts, ends) + np.arange(1, len(words) + 1)
+        return ids[_places(bounds[part], size)], np.diff(np.concatenate([[0], np.cumsum(size)])[last], prepend=0)
+
+    def match(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in a row, and the bounds between words."""
-        points = np.frombuffer("\0".join([*words, ""]).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), np.uint32)
-        place = np.minimum(np.searchsorted(self.letters, points), len(self.letters) - 1)
-        codes = np.where(self.letters[place] == points, place + 2, 1).astype(np.int32)
-        ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        points = _code_points(words)
+        codes = self.letter_codes(points)
+        ends = np.flatnonzero(points == ord(" "))
         codes[ends] = 0
         order = suffix_array(codes)
         low, high = occurrences(codes, order, self.spelled)
@@ -179,24 +206,41 @@ class PieceTable:
             own[strange] = [b for s in spelled for b in s]
         return own, np.searchsorted(word, np.arange(words + 1))
 
-    def join_spaces(self, ids: np.ndarray) -> np.ndarray:
-        """Join single spaces in a row into the longest runs, from the left."""
-        if not self.runs or not ((ids[1:] == self.space) & (ids[:-1] == self.space)).any():
-            return ids
-        out, run, most = [], 0, max(self.runs)
-        for i in [*ids.tolist(), -1]:
-            if i == self.space and run < most:
-                run += 1
-                continue
-            if run:
-                out.append(self.runs.get(run, self.space))
-            run = int(i == self.space)
-            if not run:
-                out.append(i)
-        return np.array(out[:-1], np.int32)
+    def join_spaces(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join single spaces in a row into the longest runs, from the left, but none across the bounds between texts."""
+        single = np.flatnonzero(ids == self.space)
+        opens = np.zeros(len(ids) + 1, bool)
+        opens[bounds] = True
+        first = np.flatnonzero((np.diff(single, prepend=-2) > 1) | opens[single])
+        if len(first) == len(single):
+            return ids, bounds
+        length, most = np.diff(first, append=len(single)), self.spaces.shape[1]
+        before = np.arange(len(single)) - np.repeat(first, length)
+        ids[single] = self.spaces[np.minimum(np.repeat(length, length) - before // most * most, most), before % most]
+        kept = ids >= 0
+        return ids[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts in a row, and the bounds between texts; null and empty texts have none."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        # Each word but those that open a line has a space before it.
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n") if self.lines_apart else texts, " ")
+        words = split.flatten().dictionary_encode()
+        number = words.indices.to_numpy()
+        place = self.look_up(_strings(words.dictionary), np.bincount(number, minlength=len(words.dictionary)))[number]
+        size = self.size_of[place]
+        last = np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy())])
+        size[last[:-1][pc.equal(texts, "").to_numpy(zero_copy_only=False)]] = 0
+        first = np.cumsum(self.size_of) - self.size_of
+        return self.join_spaces(self.flat[_places(first[place], size)], np.concatenate([[0], np.cumsum(size)])[last])
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Piece ids of every text; None stays None, an empty text has no pieces.
+        """Piece ids of every text; None stays None, an empty text has no pieces."""
+        ids, bounds = self.encode_texts(pa.array(texts, pa.string()))
+        return [None if text is None else ids[a:b] for text, a, b in zip(texts, bounds, bounds[1:])]
+
+    def look_up(self, words: list[str], uses: np.ndarray) -> np.ndarray:
+        """Places of distinct ``words``, which are used so many times.
 
         Words are remembered from call to call; beyond a limit, those used most stay.
         """
@@ -204,26 +248,18 @@ class PieceTable:
             self.index, self.flat, self.size_of, self.uses = defaultdict(count().__next__), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         elif len(self.index) > WORDS_KEPT:
             self.forget_rare_words(WORDS_KEPT // 2)
-        index, known = self.index, len(self.index)
-        number = [None if t is None else np.array([*map(index.__getitem__, self.words.findall(" " + t))] if t else [], np.int64) for t in texts]
-        uses = np.zeros(len(index), np.int64)
-        uses[:known] = self.uses
-        self.uses = uses + np.bincount(np.concatenate([np.zeros(0, np.int64), *(own for own in number if own is not None)]), minlength=len(index))
-        parts, lengths = [self.flat], [self.size_of]
-        for some in _runs_of_words([*islice(index, known, None)], LETTERS_AT_ONCE):
-            ids, bounds = self.encode_words(some)
+        known = len(self.index)
+        place = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        self.uses = np.append(self.uses, np.zeros(len(self.index) - known, np.int64))
+        self.uses[place] += uses
+        new = [word if self.lines_apart and word[:1] == "\n" else SPACE + word for word in islice(self.index, known, None)]
+        parts, sizes = [self.flat], [self.size_of]
+        for a, b in blocks_of_bytes(np.cumsum([0, *map(len, new)]), LETTERS_AT_ONCE):
+            ids, size = self.encode_words(new[a:b])
             parts.append(ids.astype(np.int32))
-            lengths.append(np.diff(bounds))
-        flat, size = self.flat, self.size_of = np.concatenate(parts), np.concatenate(lengths)
-        first = np.cumsum(size) - size
-        out = []
-        for own in number:
-            if own is None or not len(own):
-                out.append(own)
-                continue
-            n = size[own]
-            out.append(self.join_spaces(flat[np.arange(n.sum()) + np.repeat(first[own] - (np.cumsum(n) - n), n)]))
-        return out
+            sizes.append(size)
+        self.flat, self.size_of = np.concatenate(parts), np.concatenate(sizes)
+        return place
 
     def forget_rare_words(self, most: int) -> None:
         """Keep words that were used more than once, at most ``most`` of them, and their pieces."""
@@ -233,7 +269,7 @@ class PieceTable:
         words = [*self.index]
         self.index = defaultdict(count(len(often)).__next__, zip(map(words.__getitem__, often.tolist()), range(len(often))))
         first, size = (np.cumsum(self.size_of) - self.size_of)[often], self.size_of[often]
-        self.flat = self.flat[np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)]
+        self.flat = self.flat[_places(first, size)]
         self.size_of, self.uses = size, self.uses[often] // 2  # old uses count less and less
 
     def decode(self, ids) -> str:
@@ -241,15 +277,42 @@ class PieceTable:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def _runs_of_words(words: list[str], letters: int):
-    first, held = 0, 0
-    for k, word in enumerate(words):
-        if held and held + len(word) > letters:
-            yield words[first:k]
-            first, held = k, 0
-        held += len(word) + 1
-    if words:
-        yield words[first:]
+def _code_points(words: list[str]) -> np.ndarray:
+    """The characters of all words, with a space after each word."""
+    return np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32)
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+
+
+def _pair_place(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left.astype(np.int64) * 4099 + right) & (PAIRS_KEPT - 1)
+
+
+def _text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
+
+
+def _places(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places from each first one on, ``size`` of them, one row after another."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _joined_spaces(runs: dict[int, int]) -> np.ndarray:
+    """Row n has the pieces of n spaces, then -1.  ``runs`` has the piece of each length.
+
+    Runs have the lowest score of all: they are joined last, from the left.  The last row is the longest run that comes to be.
+    """
+    rows, most = [], 1
+    for n in range(1, max(runs) + 1):
+        parts = [1] * n
+        while (k := next((k for k in range(len(parts) - 1) if parts[k] + parts[k + 1] in runs), None)) is not None:
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        rows.append([runs[length] for length in parts])
+        most = n if len(parts) == 1 else most
+    return np.array([[-1] * most, *([*row, *[-1] * most][:most] for row in rows[:most])], np.int32)
 
 
 def _last_join(piece: str, rank: dict[str, float]) -> tuple[str, str] | None:
@@ -270,7 +333,7 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
     rank, span = codes.astype(np.int64), 1
     while True:
         ahead = np.zeros_like(rank)
-        ahead[: len(rank) - span] = rank[span:]
+        ahead[: max(0, len(rank) - span)] = rank[span:]
         key = rank * (int(rank.max(initial=0)) + 1) + ahead
         order = _order(key)
         span *= 2
@@ -310,28 +373,42 @@ def load_pieces(path: str) -> PieceTable:
 
 def encode(docs: DataFrame, pieces: PieceTable, text: str = "text") -> DataFrame:
     """Add ``ids``, the piece ids of every whole text; null for a null text.  A column of that name is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(pieces.__dict__ | {"index": None, "pairs": None})
-    task: list[PieceTable] = []  # filled once in each task
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def ids(texts: pa.Array) -> pa.Array:
-        if not task:
-            task.append(PieceTable.__new__(PieceTable))
-            task[0].__dict__ = dict(shared.value)
-        table, out = task[0], []
+        table = shared.value  # the same for all tasks of a Python worker, with the words that it remembers
+        parts, bounds = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for first, last in blocks_of_bytes(utf8_slices(texts)[1], BYTES_AT_ONCE):
-            out += [None if own is None else own.astype(np.int32, copy=False) for own in table.encode_batch(texts[first:last].to_pylist())]
-        return pa.array(out, pa.list_(pa.int32()))
+            own, ends = table.encode_texts(texts[first:last])
+            parts.append(own)
+            bounds.append(ends[1:] + bounds[-1][-1])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(np.concatenate(parts)), mask=texts.is_null())
 
     return in_small_batches(docs).withColumn("ids", F.arrow_udf(ids, "array<int>")(F.col(text)))
 
 
 def decode(encoded: DataFrame, pieces: PieceTable, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the text that piece ids stand for; null for null ids.  A column named ``to`` is replaced."""
-    table = pieces.text
+    table = pa.array(pieces.text, pa.large_binary())
 
     def texts(rows: pa.Array) -> pa.Array:
-        flat, bounds = rows.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-        whole = [b"".join(map(table.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
-        return pa.array(whole, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        return join_pieces(rows, table)
 
     return in_small_batches(encoded).withColumn(to, F.arrow_udf(texts, "string")(F.col(ids)))
+
+
+def join_pieces(rows: pa.Array, table: pa.Array) -> pa.Array:
+    """The text of each row of piece ids, without the space before it; bytes that are no UTF-8 become U+FFFD."""
+    bounds = np.cumsum([0, *rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
+    _, offsets, data = table.take(rows.flatten()).buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds] if bounds[-1] else bounds
+    data = np.frombuffer(data, np.uint8) if ends[-1] else np.zeros(0, np.uint8)
+    begins = ends[:-1][ends[:-1] < ends[1:]]
+    spaces = begins[data[begins] == ord(" ")]
+    data, ends = np.delete(data, spaces), ends - np.searchsorted(spaces, ends)
+    whole = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    try:
+        whole = whole.cast(pa.string())
+    except pa.ArrowInvalid:
+        whole = pa.array([text.decode("utf-8", "replace") for text in whole.to_pylist()], pa.string())
+    return pc.if_else(rows.is_valid(), whole, None) if rows.null_count else whole
